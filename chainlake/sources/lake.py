@@ -2,21 +2,45 @@
 
 Writes that replace data use dynamic partition overwrite, so only the
 partitions present in the written DataFrame are replaced and every other
-partition stays byte-identical. Output is range-partitioned on the partition
-and sort columns first: one hot date is spread over several tasks instead of
-one, and each task writes few, sorted files.
+partition stays byte-identical.
+
+Before a partitioned write the rows are clustered so each task writes few
+files (``spread``):
+
+* ``"range"`` for event-level tables (Silver): range partitioning on the
+  partition and sort columns spreads one hot date over several tasks;
+* ``"hash"`` for aggregated tables (Gold, daily facts), where one partition
+  value holds at most one row per supplier or SKU: one task per value, no
+  sampling pass;
+* ``None`` when the input is already clustered (a copy of a staged table).
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _writer(df: DataFrame, partition_by: list[str], sort_by: list[str], spread: bool):
-    if partition_by and spread:
-        df = df.repartitionByRange(*partition_by, *sort_by)
+def _writer(
+    df: DataFrame,
+    partition_by: list[str],
+    sort_by: list[str],
+    spread: str | None,
+    observe: tuple[Observation, list[Column]] | None = None,
+):
+    # An explicit task count: adaptive coalescing would otherwise merge small
+    # inputs into one task that writes every partition folder serially.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partition_by and spread == "range":
+        df = df.repartitionByRange(tasks, *partition_by, *sort_by)
+    elif partition_by and spread == "hash":
+        df = df.repartition(tasks, *partition_by)
+    if observe is not None:
+        # Observed after the range shuffle: the boundary sampling job runs the
+        # plan below it once more, which would count rows twice.
+        observation, metrics = observe
+        df = df.observe(observation, *metrics)
     if partition_by or sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.format("parquet")
@@ -30,30 +54,47 @@ def replace_partitions(
     path: str,
     partition_by: list[str],
     sort_by: list[str] | None = None,
-    spread: bool = True,
+    spread: str | None = "range",
+    observe: tuple[Observation, list[Column]] | None = None,
 ) -> None:
-    """Replace the partitions present in ``df``; leave all others untouched."""
+    """Replace the partitions present in ``df``; leave all others untouched.
+
+    ``observe`` (an observation and its metric columns) gathers counts while
+    the rows are written, without another pass.
+    """
     (
-        _writer(df, partition_by, sort_by or [], spread)
+        _writer(df, partition_by, sort_by or [], spread, observe)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .save(path)
     )
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
+def replace_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
+    observe: tuple[Observation, list[Column]] | None = None,
+    spread: str | None = "range",
+) -> None:
     """Write ``df`` as the whole content of the table at ``path``."""
     (
-        _writer(df, partition_by or [], sort_by or [], spread=bool(partition_by))
+        _writer(df, partition_by or [], sort_by or [], spread, observe)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .save(path)
     )
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def append(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    observe: tuple[Observation, list[Column]] | None = None,
+) -> None:
     """Append ``df`` to the table at ``path``."""
-    _writer(df, partition_by or [], [], spread=False).mode("append").save(path)
+    _writer(df, partition_by or [], [], None, observe).mode("append").save(path)
 
 
 def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
