@@ -140,6 +140,19 @@ def silver_to_gold(silver: DataFrame, dated: bool = False) -> dict[str, DataFram
     return {name: builders[name](silver) for name in available_metrics(silver)}
 
 
+def dated_gold(psilver: DataFrame) -> dict[str, DataFrame]:
+    """The three dated Gold tables a warehouse load needs, from pipeline Silver.
+
+    The delay table carries the sum and count of delays besides the mean, so
+    a stored mean can be rounded exactly.
+    """
+    return {
+        "gold_orders_created": orders_created(psilver),
+        "gold_orders_delayed": orders_delayed_daily(psilver, with_parts=True),
+        "gold_inventory_alerts": inventory_alerts_daily(psilver),
+    }
+
+
 def supplier_daily_overview(silver: DataFrame) -> DataFrame:
     """Created orders, units and delays per named supplier and event date.
 

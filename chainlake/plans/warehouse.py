@@ -73,6 +73,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return lake.read(self.spark, self.path(name), SCHEMAS[name])
 
+    def create(self) -> Warehouse:
+        """Create all five tables empty (a new warehouse)."""
+        for name, schema in SCHEMAS.items():
+            lake.create_empty(self.spark, self.path(name), schema, ["day"] if name in FACTS else None)
+        return self
+
     def import_tables(self, source_dir: str, names: list[str]) -> Warehouse:
         """Load existing table exports (``<source_dir>/<name>.parquet``) into the warehouse."""
         for name in names:
@@ -123,19 +129,6 @@ class Warehouse:
 # --- Gold loads --------------------------------------------------------------------------
 
 
-def dated_gold(psilver: DataFrame) -> dict[str, DataFrame]:
-    """The three dated Gold tables a warehouse load needs, from pipeline Silver.
-
-    The delay table carries the sum and count of delays besides the mean, so
-    the stored mean can be rounded exactly.
-    """
-    return {
-        "gold_orders_created": gold.orders_created(psilver),
-        "gold_orders_delayed": gold.orders_delayed_daily(psilver, with_parts=True),
-        "gold_inventory_alerts": gold.inventory_alerts_daily(psilver),
-    }
-
-
 def created_load(created: DataFrame, suppliers: DataFrame) -> DataFrame:
     g = created.withColumnRenamed("date", "day")
     return resolve_ids(g, suppliers, "supplier", "name", "supplier_id")
@@ -237,7 +230,7 @@ def _stored_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return store_gold(spark, dated_gold(_stored_silver(spark, root)), work_dir(spark, "gold"))
+    return store_gold(spark, gold.dated_gold(_stored_silver(spark, root)), work_dir(spark, "gold"))
 
 
 def _with_name(facts: DataFrame, dim: DataFrame, key: str, name_col: str, alias: str) -> DataFrame:

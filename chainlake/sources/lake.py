@@ -17,7 +17,6 @@ files (``spread``):
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
@@ -105,10 +104,9 @@ def read(spark: SparkSession, path: str, schema: StructType | None = None) -> Da
     return reader.load(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable table has been written at ``path``."""
-    try:
-        spark.read.format("parquet").load(path).schema
-    except AnalysisException:
-        return False
-    return True
+def create_empty(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
+    """Create an empty table at ``path`` so later reads and merges find it."""
+    writer = spark.createDataFrame([], schema).write.format("parquet").mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
