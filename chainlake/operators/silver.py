@@ -118,14 +118,12 @@ def dedup_first_per_key(landed: DataFrame) -> DataFrame:
             & is_iso_instant("timestamp")
         )
     )
-    order = ["timestamp", "received_at"] + [
-        c for c in EVENT_COLUMNS if c not in ("event_id", "timestamp")
-    ]
+    others = [c for c in valid.columns if c not in ("event_id", "timestamp", "received_at")]
+    order = ["timestamp", "received_at", *others]
     first = valid.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_first"))
     return first.select(
         "event_id",
-        *[F.col(f"_first.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"],
-        F.col("_first.received_at").alias("received_at"),
+        *[F.col(f"_first.{c}").alias(c) for c in valid.columns if c != "event_id"],
     ).withColumn("date", utc_date("timestamp"))
 
 
