@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.timestamps import is_iso_instant
 from chainlake.operators import gold, silver
 from chainlake.plans.warehouse import SCHEMAS, Warehouse, load_time_now, publish
-from chainlake.schemas import REQUIRED_COLUMNS, SILVER_SCHEMA
+from chainlake.schemas import DATED_GOLD_SCHEMAS, REQUIRED_COLUMNS, SILVER_SCHEMA
 from chainlake.session import configure, work_dir
 from chainlake.sources import lake
 from chainlake.sources.tables import landed_events
@@ -40,13 +40,15 @@ class Lake:
     def create(self) -> Lake:
         """Create the empty Silver table of a new lake."""
         lake.create_empty(self.spark, self.path("silver"), SILVER_SCHEMA, ["date"])
+        for name, schema in DATED_GOLD_SCHEMAS.items():
+            lake.create_empty(self.spark, self.path(name), schema, ["date"])
         return self
 
     def silver(self) -> DataFrame:
         return lake.read(self.spark, self.path("silver"), SILVER_SCHEMA)
 
     def gold(self, name: str) -> DataFrame:
-        return lake.read(self.spark, self.path(name))
+        return lake.read(self.spark, self.path(name), DATED_GOLD_SCHEMAS[name])
 
 
 def merge_into_silver(

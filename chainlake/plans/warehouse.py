@@ -33,6 +33,7 @@ from chainlake.operators.warehouse import (
     resolve_ids,
 )
 from chainlake.schemas import (
+    DATED_GOLD_SCHEMAS,
     INVENTORY_ALERTS_DAILY_SCHEMA,
     ORDERS_CREATED_DAILY_SCHEMA,
     ORDERS_DELAYED_DAILY_SCHEMA,
@@ -171,7 +172,7 @@ def store_gold(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
     for name, table in tables.items():
         path = f"{root.rstrip('/')}/{name}"
         lake.replace_partitions(table, path, ["date"], spread="hash")
-        stored[name] = lake.read(spark, path)
+        stored[name] = lake.read(spark, path, DATED_GOLD_SCHEMAS.get(name))
     return stored
 
 

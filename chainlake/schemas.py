@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BinaryType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -115,3 +116,34 @@ INVENTORY_ALERTS_DAILY_SCHEMA = StructType(
         StructField("created_at", TimestampType()),
     ]
 )
+
+# Dated Gold as stored by the pipeline; the delay table keeps the sum and count
+# of delays so the warehouse can round the mean exactly.
+DATED_GOLD_SCHEMAS = {
+    "gold_orders_created": StructType(
+        [
+            StructField("supplier", StringType()),
+            StructField("total_orders", LongType()),
+            StructField("total_qty", LongType()),
+            StructField("date", DateType()),
+        ]
+    ),
+    "gold_orders_delayed": StructType(
+        [
+            StructField("supplier", StringType()),
+            StructField("delayed_orders", LongType()),
+            StructField("avg_delay_days", DoubleType()),
+            StructField("delay_sum", LongType()),
+            StructField("delay_count", LongType()),
+            StructField("date", DateType()),
+        ]
+    ),
+    "gold_inventory_alerts": StructType(
+        [
+            StructField("sku", StringType()),
+            StructField("low_stock_alerts", LongType()),
+            StructField("min_threshold", LongType()),
+            StructField("date", DateType()),
+        ]
+    ),
+}

@@ -28,7 +28,7 @@ from chainlake.functions.timestamps import utc_date
 from chainlake.operators import gold
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
-from chainlake.schemas import EVENT_COLUMNS, SILVER_SCHEMA
+from chainlake.schemas import DATED_GOLD_SCHEMAS, EVENT_COLUMNS, SILVER_SCHEMA
 from chainlake.sources import lake
 from chainlake.streaming.ingest import broker_to_bronze, classify_messages
 
@@ -65,8 +65,13 @@ class EventStore:
         """Create the empty record table and staging log of a new store."""
         lake.create_empty(self.spark, self.records_path, RECORDS_SCHEMA, ["date"])
         lake.create_empty(self.spark, self.commits_path, STAGED_SCHEMA)
+        for name, schema in DATED_GOLD_SCHEMAS.items():
+            lake.create_empty(self.spark, self.gold_path(name), schema, ["date"])
         return self
 
+    def gold(self, name: str) -> DataFrame:
+        return lake.read(self.spark, self.gold_path(name), DATED_GOLD_SCHEMAS[name])
+
     def records(self) -> DataFrame:
         return lake.read(self.spark, self.records_path, RECORDS_SCHEMA)
 
@@ -110,7 +115,7 @@ class EventStore:
         out = {}
         for name, table in gold.dated_gold(records).items():
             lake.replace_partitions(table, self.gold_path(name), ["date"], spread="hash")
-            out[name] = lake.read(self.spark, self.gold_path(name)).where(F.col("date").isin(days))
+            out[name] = self.gold(name).where(F.col("date").isin(days))
         return out
 
 
