@@ -12,6 +12,7 @@ def assign_new_ids(
     start_after: int,
     id_col: str = "id",
     buckets: int = 1024,
+    needs_id: Column | None = None,
 ) -> DataFrame:
     """Give each row (unique on ``key_cols``) an id greater than ``start_after``.
 
@@ -20,18 +21,28 @@ def assign_new_ids(
     group + 1``. Ids are unique, never collide with existing ids up to
     ``start_after``, depend only on the keys (so a recomputed task or a rerun
     yields the same ids), and need no global sort or single-task numbering.
+
+    With ``needs_id``, only rows where it is true are numbered; the others
+    keep their ``id_col`` (one pass over a mix of old and new rows).
     """
+    flag = F.lit(True) if needs_id is None else F.coalesce(needs_id, F.lit(False))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    numbered = rows.withColumn("_id_bucket", bucket).withColumn(
-        "_id_rank",
-        F.row_number().over(Window.partitionBy("_id_bucket").orderBy(*key_cols)),
+    numbered = (
+        rows.withColumn("_id_new", flag)
+        .withColumn("_id_bucket", bucket)
+        .withColumn(
+            "_id_rank",
+            F.row_number().over(Window.partitionBy("_id_bucket", "_id_new").orderBy(*key_cols)),
+        )
     )
     new_id: Column = (
         F.lit(start_after).cast("bigint")
         + (F.col("_id_rank") - 1) * F.lit(buckets)
         + F.col("_id_bucket")
         + 1
-    )
-    return numbered.withColumn(id_col, new_id.cast("bigint")).drop(
-        "_id_bucket", "_id_rank"
-    )
+    ).cast("bigint")
+    if needs_id is None:
+        out = numbered.withColumn(id_col, new_id)
+    else:
+        out = numbered.withColumn(id_col, F.when(F.col("_id_new"), new_id).otherwise(F.col(id_col)))
+    return out.drop("_id_new", "_id_bucket", "_id_rank")

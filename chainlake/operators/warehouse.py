@@ -137,11 +137,7 @@ def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time:
         .otherwise(F.lit(KEEP))
         .alias("_action"),
     )
-    existing = merged.where(F.col("_action") != INSERT)
-    inserted = assign_new_ids(
-        merged.where(F.col("_action") == INSERT).drop("id"), fact.keys, max_id(current)
-    ).select(*merged.columns)
-    return existing.unionByName(inserted)
+    return assign_new_ids(merged, fact.keys, max_id(current), needs_id=F.col("_action") == INSERT)
 
 
 # --- integrity -------------------------------------------------------------------
