@@ -8,7 +8,7 @@ Null group keys are group values of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -175,6 +175,26 @@ def supplier_daily_overview(silver: DataFrame) -> DataFrame:
     )
 
 
+def alert_streaks(alerts_daily: DataFrame) -> DataFrame:
+    """Runs of consecutive event dates on which a SKU raised low-stock alerts.
+
+    Gaps and islands over daily Gold: within a SKU, dates minus their rank
+    are constant along a run. A SKU has at most one Gold row per date, so the
+    window per SKU is bounded by the calendar, not by event volume. Rows with
+    a null SKU or date are left out.
+    """
+    days = alerts_daily.where(F.col("sku").isNotNull() & F.col("date").isNotNull())
+    rank = F.row_number().over(Window.partitionBy("sku").orderBy("date"))
+    islands = days.withColumn("_run", F.date_sub(F.col("date"), rank.cast("int")))
+    return islands.groupBy("sku", "_run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("low_stock_alerts").cast("bigint").alias("alerts"),
+        F.min("min_threshold").cast("bigint").alias("min_threshold"),
+    ).drop("_run")
+
+
 def delay_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of delay days per supplier.
 

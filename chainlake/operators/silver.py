@@ -177,3 +177,40 @@ def touched_days(landed: DataFrame) -> DataFrame:
         utc_date("received_at").alias("ingest_date"),
         utc_date(parse_iso_instant("timestamp")).alias("event_date"),
     ).agg(F.count(F.lit(1)).alias("events"))
+
+
+# Lateness bands of an arrival: received time minus event time.
+LATENESS_BANDS = [
+    ("ahead", None, 0),
+    ("under_1h", 0, 3_600),
+    ("1h_to_1d", 3_600, 86_400),
+    ("1d_to_10d", 86_400, 864_000),
+    ("over_10d", 864_000, None),
+]
+
+
+def arrival_lateness(landed: DataFrame) -> DataFrame:
+    """Arrivals per landing day and lateness band, with the largest lateness.
+
+    Rows need an id, a type and a valid event time. Lateness is
+    ``received_at`` minus the event time: ``ahead`` when the event claims a
+    time after its arrival (clocks disagree), then under an hour, up to a
+    day, up to ten days, and later. It shows how far back an incremental
+    refresh must recompute.
+    """
+    valid = landed.where(
+        F.col("event_id").isNotNull() & F.col("event_type").isNotNull() & is_iso_instant("timestamp")
+    )
+    micros = F.unix_micros("received_at") - F.unix_micros(parse_iso_instant("timestamp"))
+    band = None
+    for name, low, high in LATENESS_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (micros >= F.lit(low * 1_000_000))
+        if high is not None:
+            cond = cond & (micros < F.lit(high * 1_000_000))
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    return valid.groupBy(utc_date("received_at").alias("ingest_date"), band.alias("band")).agg(
+        F.count(F.lit(1)).alias("events"),
+        (F.max(micros) / F.lit(3_600_000_000)).alias("max_hours"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chainlake.functions.timestamps import utc_date
 from chainlake.operators import gold, serving, silver
@@ -20,7 +21,7 @@ from chainlake.plans.reference_sql import (
     delayed_cte,
     iso_instant,
 )
-from chainlake.schemas import SILVER_SCHEMA
+from chainlake.schemas import DATED_GOLD_SCHEMAS, LANDED_SCHEMA, SILVER_SCHEMA
 from chainlake.session import configure, work_dir
 from chainlake.sources import lake
 from chainlake.sources.tables import landed_events
@@ -73,7 +74,7 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     rejects = silver.quarantine(landed_events(spark, root))
     path = work_dir(spark, "rejects") + "/event_rejects"
     lake.append(rejects, path)
-    return lake.read(spark, path)
+    return lake.read(spark, path, StructType(LANDED_SCHEMA.fields + [StructField("reason", StringType())]))
 
 
 QUARANTINE_BAD_EVENTS_SQL = (
@@ -228,7 +229,8 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
         else:
             lake.replace_table(table, f"{base}/{name}")
     created_path = f"{base}/gold_orders_created"
-    return lake.read(spark, created_path).select("supplier", "date", "total_orders", "total_qty")
+    created = lake.read(spark, created_path, DATED_GOLD_SCHEMAS["gold_orders_created"])
+    return created.select("supplier", "date", "total_orders", "total_qty")
 
 
 SILVER_TO_GOLD_SQL = GOLD_ORDERS_CREATED_SQL
@@ -407,3 +409,38 @@ DAILY_DASHBOARD_KPIS_SQL = (
     "coalesce(ik.n, 0)::BIGINT AS low_stock_alerts, ik.t::BIGINT AS min_threshold FROM days "
     "LEFT JOIN ck USING (ingest_date) LEFT JOIN dk USING (ingest_date) LEFT JOIN ik USING (ingest_date)"
 )
+
+
+# --- monitoring and risk reports ------------------------------------------------------
+
+
+def sku_alert_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days with low-stock alerts per SKU (pipeline Silver)."""
+    return gold.alert_streaks(gold.inventory_alerts_daily(_pipeline_silver(spark, root)))
+
+
+SKU_ALERT_STREAKS_SQL = (
+    "WITH " + PIPELINE_SILVER_CTE + ", d AS (SELECT sku, date, count(*) AS n, min(threshold) AS t FROM psilver "
+    "WHERE event_type = 'inventory_low' AND sku IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY sku ORDER BY date) AS INTEGER) AS run FROM d) "
+    "SELECT sku, min(date) AS start_date, max(date) AS end_date, count(*) AS days, sum(n)::BIGINT AS alerts, "
+    "min(t)::BIGINT AS min_threshold FROM r GROUP BY sku, run"
+)
+
+
+def arrival_lateness_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per landing day and lateness band, with the largest lateness in hours."""
+    configure(spark)
+    return silver.arrival_lateness(landed_events(spark, root))
+
+
+_LATE_US = "(epoch_us(received_at) - epoch_us(timestamp))"
+
+ARRIVAL_LATENESS_BY_DAY_SQL = (
+    "SELECT CAST(timezone('UTC', received_at) AS DATE) AS ingest_date, "
+    "CASE WHEN " + _LATE_US + " < 0 THEN 'ahead' WHEN " + _LATE_US + " < 3600000000 THEN 'under_1h' "
+    "WHEN " + _LATE_US + " < 86400000000 THEN '1h_to_1d' WHEN " + _LATE_US + " < 864000000000 THEN '1d_to_10d' "
+    "ELSE 'over_10d' END AS band, count(*) AS events, max(" + _LATE_US + ") / 3600000000.0 AS max_hours "
+    "FROM (" + PARSED_EVENTS_SQL + ") WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND timestamp IS NOT NULL "
+    "GROUP BY ALL"
+)

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.timestamps import is_iso_instant
+from chainlake.functions.timestamps import is_iso_instant, utc_date
 from chainlake.operators import gold, silver
 from chainlake.plans.warehouse import SCHEMAS, Warehouse, load_time_now, publish
 from chainlake.schemas import DATED_GOLD_SCHEMAS, REQUIRED_COLUMNS, SILVER_SCHEMA
@@ -51,6 +51,17 @@ class Lake:
         return lake.read(self.spark, self.path(name), DATED_GOLD_SCHEMAS[name])
 
 
+def touched_dates(batch: DataFrame) -> list[dt.date | None]:
+    """Event dates a landed batch touches in Silver (null for invalid times).
+
+    A scan that only parses the time: no deduplication is needed to know
+    which dates a batch touches. The list is bounded by the calendar.
+    """
+    complete = batch.dropna(how="any", subset=REQUIRED_COLUMNS)
+    dates = silver.parse_event_time(complete.select("timestamp")).select(utc_date("timestamp").alias("date"))
+    return [r.date for r in dates.distinct().collect()]
+
+
 def merge_into_silver(
     lk: Lake, batch: DataFrame, observation: tuple[Observation, list[Column]] | None = None
 ) -> list[dt.date]:
@@ -64,7 +75,7 @@ def merge_into_silver(
     """
     spark = lk.spark
     new_rows = silver.bronze_to_silver(batch)
-    days = [r.date for r in new_rows.select("date").distinct().collect()]
+    days = touched_dates(batch)
     if not days:
         return []
     known = [d for d in days if d is not None]
@@ -72,6 +83,12 @@ def merge_into_silver(
     if None in days:
         touched = touched | F.col("date").isNull()
     stored = lk.silver().where(touched)
+    occupied = stored.select("date").distinct().limit(1).collect()
+    if not occupied:
+        # None of the touched dates holds data yet: nothing can be lost, so
+        # the new rows are written straight into their partitions.
+        lake.replace_partitions(new_rows, lk.path("silver"), ["date"], ["timestamp"], observe=observation)
+        return days
     merged = stored.unionByName(new_rows).dropDuplicates()
     stage = work_dir(spark, "silver-stage")
     lake.replace_table(merged, stage, partition_by=["date"], sort_by=["timestamp"], observe=observation)

@@ -118,7 +118,7 @@ class Warehouse:
         lake.replace_table(
             merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics), spread="hash"
         )
-        staged = lake.read(self.spark, staging).select(*fact.columns)
+        staged = lake.read(self.spark, staging, SCHEMAS[fact.name]).select(*fact.columns)
         lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
         metrics = counts.get
         return int(metrics["inserted"]), int(metrics["updated"])

@@ -18,6 +18,7 @@ files (``spread``):
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -104,9 +105,14 @@ def read(spark: SparkSession, path: str, schema: StructType | None = None) -> Da
     return reader.load(path)
 
 
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, built in the JVM (no Python workers)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def create_empty(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
     """Create an empty table at ``path`` so later reads and merges find it."""
-    writer = spark.createDataFrame([], schema).write.format("parquet").mode("overwrite")
+    writer = empty(spark, schema).write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -5,7 +5,8 @@ are taken by exact name and by JSON type: string fields only from JSON
 strings, ``qty`` and ``threshold`` only from integral JSON numbers (``12`` and
 ``12.0`` give 12; ``"12"``, ``true`` or ``12.5`` give null). Undeclared fields
 are ignored. Everything runs on built-in functions over Spark's variant type,
-so decoding stays inside the JVM.
+so decoding stays inside the JVM: each value is parsed once, into a struct
+whose event fields are variants.
 """
 
 from __future__ import annotations
@@ -25,34 +26,45 @@ NOT_OBJECT = "not_object"
 BAD_TIMESTAMP = "bad_timestamp"
 
 _JSON = "_json"
+_CORRUPT = "_corrupt_record"
+
+# Parse options: strict JSON (no single quotes); text that is not one JSON
+# object lands in the corrupt-record field instead of the event fields.
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+}
+
+# Every event field is parsed as a variant, so its JSON type stays visible.
+_VARIANT_FIELDS = ", ".join(f"`{name}` variant" for name in EVENT_COLUMNS) + f", `{_CORRUPT}` string"
+
+
+def _field(name: str) -> Column:
+    return F.col(f"{_JSON}.`{name}`")
 
 
 def _field_type(name: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get({_JSON}, '$.{name}'))")
+    return F.schema_of_variant(_field(name))
 
 
 def _string_field(name: str) -> Column:
-    return F.when(
-        _field_type(name) == F.lit("STRING"),
-        F.expr(f"variant_get({_JSON}, '$.{name}', 'string')"),
-    )
+    return F.when(_field_type(name) == F.lit("STRING"), _field(name).cast("string"))
 
 
 def _integral_field(name: str) -> Column:
     kind = _field_type(name)
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
-        "DECIMAL"
-    )
-    exact = F.expr(f"try_variant_get({_JSON}, '$.{name}', 'decimal(38,9)')")
+    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    exact = F.try_variant_get(_field(name), "$", "decimal(38,9)")
     return F.when(numeric & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
 def with_json(df: DataFrame, value_col: str) -> DataFrame:
-    """Add the parsed JSON (variant, null when the text is not JSON)."""
+    """Add the parsed value: one struct of variant event fields plus the
+    corrupt-record text, null when the value is null or not UTF-8."""
     text = F.col(value_col).cast("string")
-    return df.withColumn(
-        _JSON, F.when(F.is_valid_utf8(text), F.expr(f"try_parse_json(cast(`{value_col}` as string))"))
-    )
+    parsed = F.from_json(text, _VARIANT_FIELDS, _PARSE_OPTIONS)
+    return df.withColumn(_JSON, F.when(F.is_valid_utf8(text), parsed))
 
 
 def event_fields() -> list[Column]:
@@ -68,7 +80,8 @@ def event_fields() -> list[Column]:
 
 
 def is_object() -> Column:
-    return F.expr(f"startswith(schema_of_variant({_JSON}), 'OBJECT')")
+    """True for one JSON object (null when there is no parse)."""
+    return F.col(_JSON).isNotNull() & F.col(f"{_JSON}.{_CORRUPT}").isNull()
 
 
 def reject_reason(value_col: str) -> Column:
@@ -76,18 +89,19 @@ def reject_reason(value_col: str) -> Column:
 
     Checks in order: null value, empty or white space only, invalid UTF-8,
     not JSON (truncated text included), JSON but not an object, and a
-    present, non-null ``timestamp`` that is not a valid instant string.
+    present, non-null ``timestamp`` that is not a valid instant string. The
+    text is parsed a second time only for the few values that are not
+    objects, to tell bad JSON from other JSON.
     """
     raw = F.col(value_col)
     text = raw.cast("string")
     ts_kind = _field_type("timestamp")
-    ts_text = _string_field("timestamp")
-    ts_bad = F.col(_JSON).isNotNull() & ts_kind.isNotNull() & (ts_kind != F.lit("VOID")) & parse_iso_instant(ts_text).isNull()
+    ts_bad = ts_kind.isNotNull() & (ts_kind != F.lit("VOID")) & parse_iso_instant(_string_field("timestamp")).isNull()
     return (
         F.when(raw.isNull(), F.lit(NULL_VALUE))
         .when(text.rlike(r"^\s*$"), F.lit(EMPTY))
         .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
-        .when(F.col(_JSON).isNull(), F.lit(BAD_JSON))
+        .when(~is_object() & F.try_parse_json(text).isNull(), F.lit(BAD_JSON))
         .when(~is_object(), F.lit(NOT_OBJECT))
         .when(ts_bad, F.lit(BAD_TIMESTAMP))
     )
@@ -100,7 +114,7 @@ def decode_values(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
     ``timestamp`` and the delivery fields stay text.
     """
     parsed = with_json(df, value_col)
-    decoded = F.coalesce(F.col(_JSON).isNotNull() & is_object(), F.lit(False))
+    decoded = F.coalesce(is_object(), F.lit(False))
     fields = [
         F.when(decoded, col).alias(name)
         for col, name in zip(event_fields(), EVENT_COLUMNS)

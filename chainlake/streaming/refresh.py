@@ -23,11 +23,10 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from chainlake.functions.timestamps import utc_date
 from chainlake.operators import gold
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
-
 from chainlake.schemas import DATED_GOLD_SCHEMAS, EVENT_COLUMNS, SILVER_SCHEMA
 from chainlake.sources import lake
 from chainlake.streaming.ingest import broker_to_bronze, classify_messages
@@ -102,7 +101,8 @@ class EventStore:
                 .agg(F.min("first_msg_ts").alias("first_msg_ts"))
             )
             lake.replace_table(merged, stage, partition_by=["date"], sort_by=["timestamp"])
-            lake.append(self.spark.createDataFrame([(batch_id,)], STAGED_SCHEMA), self.commits_path)
+            marker = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+            lake.append(marker, self.commits_path)
         staged = lake.read(self.spark, stage, RECORDS_SCHEMA)
         lake.replace_partitions(staged, self.records_path, ["date"], spread=None)
         return days

@@ -29,6 +29,8 @@ JOBS = [
     (events, "alerts_by_sku"),
     (events, "supplier_daily_overview"),
     (events, "daily_dashboard_kpis"),
+    (events, "sku_alert_streaks"),
+    (events, "arrival_lateness_by_day"),
     (warehouse, "orders_summary"),
     (warehouse, "orders_daily_evolution"),
     (warehouse, "orders_by_supplier"),
