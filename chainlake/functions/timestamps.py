@@ -18,6 +18,9 @@ ISO_INSTANT_REGEX = (
     r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2}|[+-]\d{4})$"
 )
 
+# Shape of a valid instant written in whole seconds (no fraction).
+WHOLE_SECOND_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}|[+-]\d{4})$"
+
 # Parse pattern used after the shape check; strict resolution rejects
 # impossible dates and times, and digits past microseconds are cut.
 _PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
@@ -34,12 +37,15 @@ def is_iso_instant(text: Column | str) -> Column:
     return parse_iso_instant(text).isNotNull()
 
 
-def parse_iso_instant(text: Column | str) -> Column:
-    """The UTC instant of a valid value, else null."""
+def parse_iso_instant(text: Column | str, whole_seconds: bool = False) -> Column:
+    """The UTC instant of a valid value, else null.
+
+    With ``whole_seconds`` only values without a fraction are valid.
+    """
     c = _col(text)
     with_colon = F.regexp_replace(c, r"([+-]\d{2})(\d{2})$", "$1:$2")
     return F.when(
-        c.rlike(ISO_INSTANT_REGEX),
+        c.rlike(WHOLE_SECOND_REGEX if whole_seconds else ISO_INSTANT_REGEX),
         F.try_to_timestamp(with_colon, F.lit(_PARSE_PATTERN)),
     )
 

@@ -30,9 +30,9 @@ def available_metrics(silver: DataFrame) -> list[str]:
     return [m for m, cols in METRIC_COLUMNS.items() if set(cols).issubset(silver.columns)]
 
 
-def _instant(df: DataFrame, column: str) -> Column:
+def _instant(df: DataFrame, column: str, whole_seconds: bool = False) -> Column:
     if isinstance(df.schema[column].dataType, StringType):
-        return parse_iso_instant(column)
+        return parse_iso_instant(column, whole_seconds)
     return F.col(column)
 
 
@@ -56,16 +56,18 @@ def orders_created(silver: DataFrame) -> DataFrame:
     )
 
 
-def delayed_rows(silver: DataFrame) -> DataFrame:
+def delayed_rows(silver: DataFrame, whole_seconds: bool = False) -> DataFrame:
     """Delayed-order records with both delivery instants and ``delay_days``.
 
     Delivery text is parsed like the event time (fractions allowed, offset
-    required); ``delay_days`` is whole 24-hour days truncated toward zero and
-    null when either instant is missing or invalid.
+    required; ``whole_seconds`` accepts only values without a fraction);
+    ``delay_days`` is whole 24-hour days truncated toward zero and null when
+    either instant is missing or invalid. Typed delivery columns are used as
+    they are.
     """
     rows = silver.where(F.col("event_type") == ORDER_DELAYED)
-    rows = rows.withColumn("old_ts", _instant(rows, "old_delivery")).withColumn(
-        "new_ts", _instant(rows, "new_delivery")
+    rows = rows.withColumn("old_ts", _instant(rows, "old_delivery", whole_seconds)).withColumn(
+        "new_ts", _instant(rows, "new_delivery", whole_seconds)
     )
     return rows.withColumn("delay_days", delay_days("old_ts", "new_ts"))
 

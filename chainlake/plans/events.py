@@ -225,7 +225,8 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     tables = gold.silver_to_gold(stored)
     for name, table in tables.items():
         if "date" in table.columns:
-            lake.replace_partitions(table, f"{base}/{name}", ["date"], spread="hash")
+            key = "sku" if "sku" in table.columns else "supplier"
+            lake.replace_partitions(table, f"{base}/{name}", ["date"], [key])
         else:
             lake.replace_table(table, f"{base}/{name}")
     created_path = f"{base}/gold_orders_created"

@@ -50,6 +50,10 @@ class Lake:
     def gold(self, name: str) -> DataFrame:
         return lake.read(self.spark, self.path(name), DATED_GOLD_SCHEMAS[name])
 
+    def gold_of_day(self, day: dt.date) -> dict[str, DataFrame]:
+        """The three Gold tables of one event date (the day prunes partitions)."""
+        return {name: self.gold(name).where(F.col("date") == F.lit(day)) for name in DATED_GOLD_SCHEMAS}
+
 
 def touched_dates(batch: DataFrame) -> list[dt.date | None]:
     """Event dates a landed batch touches in Silver (null for invalid times).
@@ -108,7 +112,11 @@ def refresh_gold(lk: Lake, days: list[dt.date]) -> tuple[dict[str, DataFrame], d
     for name, table in gold.dated_gold(rows).items():
         obs = Observation(f"{name}_rows")
         lake.replace_partitions(
-            table, lk.path(name), ["date"], spread="hash", observe=(obs, [F.count(F.lit(1)).alias("rows")])
+            table,
+            lk.path(name),
+            ["date"],
+            ["sku" if "sku" in table.columns else "supplier"],
+            observe=(obs, [F.count(F.lit(1)).alias("rows")]),
         )
         counts[name] = int(obs.get.get("rows", 0))
         tables[name] = lk.gold(name).where(F.col("date").isin(known))

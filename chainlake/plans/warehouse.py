@@ -85,9 +85,7 @@ class Warehouse:
         for name in names:
             df = _cast_to(read_table(self.spark, source_dir, name), name)
             if name in FACTS:
-                lake.replace_table(
-                    df, self.path(name), partition_by=["day"], sort_by=[FACTS[name].dim_key], spread="hash"
-                )
+                lake.replace_table(df, self.path(name), partition_by=["day"], sort_by=[FACTS[name].dim_key])
             else:
                 lake.replace_table(df, self.path(name))
         return self
@@ -116,7 +114,7 @@ class Warehouse:
         ]
         staging = work_dir(self.spark, f"staging-{fact.name}")
         lake.replace_table(
-            merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics), spread="hash"
+            merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics)
         )
         staged = lake.read(self.spark, staging, SCHEMAS[fact.name]).select(*fact.columns)
         lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
@@ -166,12 +164,16 @@ def load_time_now() -> Column:
     return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
+def _gold_key(table: DataFrame) -> str:
+    return "sku" if "sku" in table.columns else "supplier"
+
+
 def store_gold(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write dated Gold tables (replacing their dates) and return them read back."""
     stored = {}
     for name, table in tables.items():
         path = f"{root.rstrip('/')}/{name}"
-        lake.replace_partitions(table, path, ["date"], spread="hash")
+        lake.replace_partitions(table, path, ["date"], [_gold_key(table)])
         stored[name] = lake.read(spark, path, DATED_GOLD_SCHEMAS.get(name))
     return stored
 

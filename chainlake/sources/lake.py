@@ -7,12 +7,14 @@ partition stays byte-identical.
 Before a partitioned write the rows are clustered so each task writes few
 files (``spread``):
 
-* ``"range"`` for event-level tables (Silver): range partitioning on the
-  partition and sort columns spreads one hot date over several tasks;
-* ``"hash"`` for aggregated tables (Gold, daily facts), where one partition
-  value holds at most one row per supplier or SKU: one task per value, no
-  sampling pass;
+* ``"range"`` (the default): range partitioning on the partition and sort
+  columns spreads one large date over several tasks, whether it holds many
+  events (Silver) or many suppliers (Gold, daily facts);
+* ``"hash"``: one task per partition value, without the sampling pass, for
+  tables whose partitions are known to be small;
 * ``None`` when the input is already clustered (a copy of a staged table).
+
+The task count is ``spark.sql.shuffle.partitions``, which the cluster sizes.
 """
 
 from __future__ import annotations

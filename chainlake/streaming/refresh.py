@@ -114,7 +114,8 @@ class EventStore:
         records = self.records().where(F.col("date").isin(days))
         out = {}
         for name, table in gold.dated_gold(records).items():
-            lake.replace_partitions(table, self.gold_path(name), ["date"], spread="hash")
+            key = "sku" if "sku" in table.columns else "supplier"
+            lake.replace_partitions(table, self.gold_path(name), ["date"], [key])
             out[name] = self.gold(name).where(F.col("date").isin(days))
         return out
 

@@ -236,3 +236,11 @@ def test_kpis_of_empty_gold(spark):
     assert serving.kpi_avg_orders_per_supplier(empty_created).collect()[0][0] is None
     empty_delayed = spark.createDataFrame([], "supplier string, delayed_orders bigint, avg_delay_days double")
     assert tuple(serving.kpi_delays(empty_delayed).collect()[0]) == (0, None)
+
+
+def test_whole_second_option_rejects_fractions(spark):
+    rows = [("EVT-1", "order_delayed", "2025-09-17T10:00:00Z", "B", "2025-09-20T10:00:00.5+00:00", "2025-09-22T10:00:00Z"),
+            ("EVT-2", "order_delayed", "2025-09-17T10:00:00Z", "B", "2025-09-20T10:00:00+00:00", "2025-09-22T10:00:00Z")]
+    s = silver.bronze_to_silver(spark.createDataFrame(rows, DELAYED))
+    got = {r.event_id: r.delay_days for r in gold.delayed_rows(s, whole_seconds=True).collect()}
+    assert got == {"EVT-1": None, "EVT-2": 2}
