@@ -71,13 +71,13 @@ def merge_into_silver(
 ) -> list[dt.date]:
     """Merge a landed batch into Silver; return the event dates it touched.
 
-    The batch's Silver rows are unioned with the stored rows of the same
-    dates and deduplicated again, so Silver equals a clean rebuild over all
-    input. Only touched date partitions are rewritten (staged first, then
-    swapped in); all others stay byte-identical. ``batch`` must already be
-    free of rows without a valid event time when dates must all be known.
+    Only records Silver does not hold yet are appended, found with a
+    null-safe anti-join against the stored rows of the touched dates, so
+    Silver equals a clean rebuild over all input. Files already written are
+    never rewritten: untouched dates stay byte-identical, a busy date costs a
+    load only its new rows, and a replayed batch appends nothing.
+    ``observation`` counts the appended rows.
     """
-    spark = lk.spark
     new_rows = silver.bronze_to_silver(batch)
     days = touched_dates(batch)
     if not days:
@@ -87,17 +87,15 @@ def merge_into_silver(
     if None in days:
         touched = touched | F.col("date").isNull()
     stored = lk.silver().where(touched)
-    occupied = stored.select("date").distinct().limit(1).collect()
-    if not occupied:
-        # None of the touched dates holds data yet: nothing can be lost, so
-        # the new rows are written straight into their partitions.
-        lake.replace_partitions(new_rows, lk.path("silver"), ["date"], ["timestamp"], observe=observation)
-        return days
-    merged = stored.unionByName(new_rows).dropDuplicates()
-    stage = work_dir(spark, "silver-stage")
-    lake.replace_table(merged, stage, partition_by=["date"], sort_by=["timestamp"], observe=observation)
-    staged = lake.read(spark, stage, SILVER_SCHEMA)
-    lake.replace_partitions(staged, lk.path("silver"), ["date"], spread=None)
+    if stored.isEmpty():
+        fresh = new_rows
+    else:
+        cols = new_rows.columns
+        cond = F.col(f"n.{cols[0]}").eqNullSafe(F.col(f"o.{cols[0]}"))
+        for c in cols[1:]:
+            cond = cond & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+        fresh = new_rows.alias("n").join(stored.alias("o"), cond, "left_anti").select(*cols)
+    lake.append_sorted(fresh, lk.path("silver"), ["date"], ["timestamp"], observe=observation)
     return days
 
 

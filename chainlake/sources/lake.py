@@ -99,6 +99,17 @@ def append(
     _writer(df, partition_by or [], [], None, observe).mode("append").save(path)
 
 
+def append_sorted(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str],
+    sort_by: list[str],
+    observe: tuple[Observation, list[Column]] | None = None,
+) -> None:
+    """Append ``df`` clustered like :func:`replace_partitions` writes (few sorted files)."""
+    _writer(df, partition_by, sort_by, "range", observe).mode("append").save(path)
+
+
 def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a lake table; with ``schema``, partition columns keep their types."""
     reader = spark.read.format("parquet")

@@ -9,21 +9,21 @@ on how the stream is split into batches.
 
 The lake tables are the state: there is no watermark and no state store, so
 no copy is ever dropped for lateness and state is not bounded by executor
-memory. Every step is a deterministic function of the tables and the batch,
-and merged partitions are staged per batch id before they replace the live
-ones, so a replayed batch (after a failure or restart) rewrites the same
-rows.
+memory. Records are only appended, and only when unseen, so a replayed batch
+(after a failure or restart) appends nothing; Gold partitions are recomputed
+from the records, so rewriting them again gives the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from chainlake.functions.timestamps import utc_date
 from chainlake.operators import gold
@@ -41,12 +41,19 @@ RECORDS_SCHEMA = StructType(
     [f for f in SILVER_SCHEMA.fields if f.name != "date"]
     + [StructField("first_msg_ts", TimestampType()), StructField("date", DateType())]
 )
-# Batches whose merged partitions have been staged completely.
-STAGED_SCHEMA = StructType([StructField("batch_id", LongType(), False)])
+
 
 
 class EventStore:
-    """Distinct event records by event date, and the dated Gold built from them."""
+    """Distinct event records by event date, and the dated Gold built from them.
+
+    The record table is append-only: a batch appends only records not stored
+    yet (or copies that arrived earlier than the stored one), found with a
+    null-safe anti-join against the touched dates. Nothing already written is
+    rewritten, so a busy date costs each micro-batch only its new rows, and a
+    replayed batch appends nothing. Readers take the earliest message time
+    per record; :meth:`compact` folds superseded copies away.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,14 +63,9 @@ class EventStore:
     def gold_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_staged_batches"
-
     def create(self) -> EventStore:
-        """Create the empty record table and staging log of a new store."""
+        """Create the empty record and Gold tables of a new store."""
         lake.create_empty(self.spark, self.records_path, RECORDS_SCHEMA, ["date"])
-        lake.create_empty(self.spark, self.commits_path, STAGED_SCHEMA)
         for name, schema in DATED_GOLD_SCHEMAS.items():
             lake.create_empty(self.spark, self.gold_path(name), schema, ["date"])
         return self
@@ -71,47 +73,49 @@ class EventStore:
     def gold(self, name: str) -> DataFrame:
         return lake.read(self.spark, self.gold_path(name), DATED_GOLD_SCHEMAS[name])
 
-    def records(self) -> DataFrame:
+    def stored_rows(self) -> DataFrame:
+        """The record table as written (a record may appear with several times)."""
         return lake.read(self.spark, self.records_path, RECORDS_SCHEMA)
 
-    def _staged(self, batch_id: int) -> bool:
-        log_rows = lake.read(self.spark, self.commits_path, STAGED_SCHEMA)
-        return not log_rows.where(F.col("batch_id") == batch_id).isEmpty()
+    def records(self, days: list[dt.date] | None = None) -> DataFrame:
+        """One row per distinct record with its earliest message time."""
+        rows = self.stored_rows()
+        if days is not None:
+            rows = rows.where(F.col("date").isin(days))
+        return _earliest(rows)
 
     def absorb(self, events: DataFrame, batch_id: int) -> list[dt.date]:
-        """Merge a batch of events into the records; return the dates touched.
+        """Append a batch's unseen records; return the event dates it touched.
 
         ``events`` has the eleven event fields (time parsed, non-null) and
         ``first_msg_ts``. Only the list of touched dates reaches the driver.
         """
-        batch = (
-            events.withColumn("date", utc_date("timestamp"))
-            .groupBy(*EVENT_COLUMNS, "date")
-            .agg(F.min("first_msg_ts").alias("first_msg_ts"))
-        )
+        batch = _earliest(events.withColumn("date", utc_date("timestamp")))
         days = sorted(r.date for r in batch.select("date").distinct().collect())
         if not days:
             return []
-        stage = f"{self.root}/_staging/records-batch-{batch_id}"
-        if not self._staged(batch_id):
-            existing = self.records().where(F.col("date").isin(days))
-            merged = (
-                existing.unionByName(batch)
-                .groupBy(*EVENT_COLUMNS, "date")
-                .agg(F.min("first_msg_ts").alias("first_msg_ts"))
-            )
-            lake.replace_table(merged, stage, partition_by=["date"], sort_by=["timestamp"])
-            marker = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-            lake.append(marker, self.commits_path)
+        stored = self.stored_rows().where(F.col("date").isin(days))
+        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*EVENT_COLUMNS, "date")]
+        not_later = F.col("o.first_msg_ts") <= F.col("n.first_msg_ts")
+        cond = same[0]
+        for c in [*same[1:], not_later]:
+            cond = cond & c
+        fresh = batch.alias("n").join(stored.alias("o"), cond, "left_anti")
+        lake.append(fresh.select(*RECORDS_SCHEMA.fieldNames()), self.records_path, ["date"])
+        return days
+
+    def compact(self, days: list[dt.date]) -> None:
+        """Rewrite the given dates with one row per record (staged, then swapped in)."""
+        stage = f"{self.root}/_staging/compact-{uuid.uuid4().hex[:12]}"
+        lake.replace_table(self.records(days), stage, partition_by=["date"], sort_by=["timestamp"])
         staged = lake.read(self.spark, stage, RECORDS_SCHEMA)
         lake.replace_partitions(staged, self.records_path, ["date"], spread=None)
-        return days
 
     def refresh_gold(self, days: list[dt.date]) -> dict[str, DataFrame]:
         """Recompute dated Gold for ``days`` from all their records; return it."""
         if not days:
             return {}
-        records = self.records().where(F.col("date").isin(days))
+        records = self.records(days)
         out = {}
         for name, table in gold.dated_gold(records).items():
             key = "sku" if "sku" in table.columns else "supplier"
@@ -120,6 +124,13 @@ class EventStore:
         return out
 
 
+def _earliest(rows: DataFrame) -> DataFrame:
+    """One row per record (event fields and date) with its earliest message time."""
+    return rows.groupBy(*EVENT_COLUMNS, "date").agg(F.min("first_msg_ts").alias("first_msg_ts")).select(
+        *RECORDS_SCHEMA.fieldNames()
+    )
+
+
 def batch_events(messages: DataFrame) -> DataFrame:
     """Events of a batch of messages: accepted, with id, type and a valid time."""
     classified = classify_messages(messages)
