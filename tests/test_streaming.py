@@ -113,3 +113,22 @@ def test_landing_folder_processes_each_file_once(spark, tmp_path, rows):
                             f"{out}/ck", ONCE))
     assert spark.read.parquet(f"{out}/bronze").count() == len(rows) - 2
     assert [r.reason for r in spark.read.parquet(f"{out}/rejects").collect()] == ["not_object"]
+
+
+def test_compaction_keeps_records_and_folds_copies(spark, tmp_path, rows):
+    topic = str(tmp_path / "topic")
+    store = EventStore(spark, str(tmp_path / "store")).create()
+    # Later copies of earlier messages, made up for the test: same payloads, earlier times.
+    early = [(k, v, t, p, o + 1000, ts - dt.timedelta(days=1)) for k, v, t, p, o, ts in rows[:6]]
+    _feed(spark, rows, topic, 2)
+    drain(continuous_refresh(_stream(spark, topic), store, str(tmp_path / "ck"), ONCE))
+    _feed(spark, early, topic, 1)
+    drain(continuous_refresh(_stream(spark, topic), store, str(tmp_path / "ck"), ONCE))
+    cols = EVENT_COLUMNS + ["first_msg_ts"]
+    before = _sorted(store.records(), cols)
+    assert before == _sorted(_batch_truth(spark, rows + early), cols)
+    days = [r.date for r in store.stored_rows().select("date").distinct().collect()]
+    assert store.stored_rows().count() > store.records().count()
+    store.compact(days)
+    assert _sorted(store.records(), cols) == before
+    assert store.stored_rows().count() == store.records().count()
