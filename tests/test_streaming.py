@@ -132,3 +132,15 @@ def test_compaction_keeps_records_and_folds_copies(spark, tmp_path, rows):
     store.compact(days)
     assert _sorted(store.records(), cols) == before
     assert store.stored_rows().count() == store.records().count()
+
+
+def test_ingest_only_mode_lands_bronze_without_refreshing(spark, tmp_path, rows):
+    topic, out = str(tmp_path / "topic"), str(tmp_path)
+    store = EventStore(spark, str(tmp_path / "store")).create()
+    _feed(spark, rows, topic, 2)
+    queries = continuous_refresh(
+        _stream(spark, topic), store, f"{out}/ck", ONCE, bronze=(f"{out}/bronze", f"{out}/rejects"), ingest_only=True
+    )
+    drain(queries)
+    assert spark.read.parquet(f"{out}/bronze").count() == len(rows) - 2
+    assert store.records().count() == 0
