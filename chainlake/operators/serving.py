@@ -189,6 +189,21 @@ def v_inventory_risk(inventory_alerts_daily: DataFrame, skus: DataFrame) -> Data
     ).orderBy(F.col("day").desc(), F.col("alerts").desc())
 
 
+def supplier_delay_trend(orders_delayed_daily: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier name and ISO week (starting Monday): delayed orders and the
+    plain mean of the stored daily mean delays, to show whether a supplier is
+    getting worse. Ordered by supplier, then week."""
+    week = F.date_trunc("week", F.col("day")).cast("date").alias("week_start")
+    per_id = orders_delayed_daily.groupBy("supplier_id", week).agg(
+        F.sum("delayed_orders").cast("bigint").alias("delayed_orders"),
+        F.avg("avg_delay_days").cast("double").alias("avg_delay_days"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return _named(per_id, suppliers, "supplier_id", "name", "supplier").select(
+        "supplier", "week_start", "days", "delayed_orders", "avg_delay_days"
+    ).orderBy("supplier", "week_start")
+
+
 # --- API lists ---------------------------------------------------------------
 
 

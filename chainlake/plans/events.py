@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from chainlake.functions.timestamps import utc_date
 from chainlake.operators import gold, serving, silver
-from chainlake.plans.reference_sql import (
+from chainlake.plans.expected_sql import (
     EVENT_FIELDS_SQL,
     PARSED_EVENTS_SQL,
     PIPELINE_SILVER_CTE,

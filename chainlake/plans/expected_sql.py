@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL used to test the jobs.
+"""Building blocks of the DuckDB SQL that states the expected rows of the jobs.
 
 DuckDB runs each statement over the same Parquet tables registered as views
 under their names; the statements state the expected results independently

@@ -389,6 +389,19 @@ TOP_DELAYED_SUPPLIERS_SQL = (
 )
 
 
+def supplier_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly delayed orders and mean daily delay per supplier."""
+    return serving.supplier_delay_trend(_t(spark, root, "orders_delayed_daily"), _t(spark, root, "supplier_registry"))
+
+
+SUPPLIER_DELAY_TREND_SQL = (
+    "SELECT s.name AS supplier, CAST(date_trunc('week', f.day) AS DATE) AS week_start, count(*) AS days, "
+    "sum(f.delayed_orders)::BIGINT AS delayed_orders, avg(f.avg_delay_days)::DOUBLE AS avg_delay_days "
+    "FROM orders_delayed_daily f JOIN supplier_registry s ON f.supplier_id = s.id GROUP BY ALL "
+    "ORDER BY supplier, week_start"
+)
+
+
 def inventory_by_sku(spark: SparkSession, root: str) -> DataFrame:
     """Alerts and the lowest threshold per SKU code."""
     return serving.inventory_by_sku(_t(spark, root, "inventory_alerts_daily"), _t(spark, root, "sku_registry"))

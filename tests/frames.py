@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference results as row multisets."""
+"""Comparing Spark results with DuckDB expected results as row multisets."""
 
 from __future__ import annotations
 
@@ -83,6 +83,6 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str
     ea = sorted(only_a.elements(), key=_key)[:limit]
     eb = sorted(only_b.elements(), key=_key)[:limit]
     return (
-        f"spark rows {len(spark_rows)}, reference rows {len(duck_rows)}; "
-        f"only in spark ({sum(only_a.values())}): {ea}; only in reference ({sum(only_b.values())}): {eb}"
+        f"spark rows {len(spark_rows)}, expected rows {len(duck_rows)}; "
+        f"only in spark ({sum(only_a.values())}): {ea}; only in expected ({sum(only_b.values())}): {eb}"
     )

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with expected SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -40,6 +40,7 @@ JOBS = [
     (warehouse, "top_delayed_suppliers"),
     (warehouse, "v_inventory_risk"),
     (warehouse, "inventory_by_sku"),
+    (warehouse, "supplier_delay_trend"),
     (warehouse, "list_suppliers"),
     (warehouse, "list_skus"),
     (warehouse, "check_integrity"),
@@ -48,7 +49,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_job_matches_reference_sql(spark, module, name, scale):
+def test_job_matches_expected_sql(spark, module, name, scale):
     root = data_dir(scale)
     df = getattr(module, name)(spark, root)
     cols, expected = rows_of_duckdb(getattr(module, name.upper() + "_SQL"), root)
@@ -65,11 +66,12 @@ ORDERED = [
     (warehouse, "v_orders_created_daily"),
     (warehouse, "top_delayed_suppliers"),
     (warehouse, "inventory_by_sku"),
+    (warehouse, "supplier_delay_trend"),
 ]
 
 
 @pytest.mark.parametrize("module,name", ORDERED, ids=[n for _, n in ORDERED])
-def test_ordered_jobs_keep_the_reference_order(spark, module, name):
+def test_ordered_jobs_keep_the_expected_order(spark, module, name):
     root = data_dir("sf0.01")
     got = rows_of_spark(getattr(module, name)(spark, root))
     _, expected = rows_of_duckdb(getattr(module, name.upper() + "_SQL"), root)
