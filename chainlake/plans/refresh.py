@@ -161,7 +161,7 @@ def refresh(
         **gold_counts,
     }
     if wh is not None and tables:
-        publish(wh, tables, load_time if load_time is not None else load_time_now())
+        publish(wh, tables, load_time if load_time is not None else load_time_now(), report=False)
     return counts
 
 

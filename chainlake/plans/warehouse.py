@@ -178,15 +178,19 @@ def store_gold(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
     return stored
 
 
-def publish(wh: Warehouse, tables: dict[str, DataFrame], load_time: Column | None = None) -> DataFrame:
+def publish(
+    wh: Warehouse, tables: dict[str, DataFrame], load_time: Column | None = None, report: bool = True
+) -> DataFrame | None:
     """Load dated Gold into the warehouse; report what each table received.
 
     Dimensions are written before facts. Returns ``table_name, rows_before,
-    inserted, updated, rows_after``.
+    inserted, updated, rows_after``; with ``report=False`` the table counts
+    are skipped (as a continuous refresh does each micro-batch) and nothing
+    is returned.
     """
     spark = wh.spark
     load_time = load_time if load_time is not None else load_time_now()
-    before = {name: wh.count(name) for name in SCHEMAS}
+    before = {name: wh.count(name) for name in SCHEMAS} if report else {}
     inserted = {
         SUPPLIERS.name: wh.upsert_dimension(SUPPLIERS, supplier_candidates(tables)),
         SKUS.name: wh.upsert_dimension(SKUS, sku_candidates(tables)),
@@ -200,6 +204,8 @@ def publish(wh: Warehouse, tables: dict[str, DataFrame], load_time: Column | Non
     }
     for fact in FACT_TABLES:
         inserted[fact.name], updated[fact.name] = wh.merge(fact, loads[fact.name], load_time)
+    if not report:
+        return None
     rows = [(name, before[name], inserted[name], updated[name], wh.count(name)) for name in SCHEMAS]
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint"

@@ -160,7 +160,7 @@ def refresh_batch(
     if warehouse is not None and tables:
         from chainlake.plans.warehouse import load_time_now, publish
 
-        publish(warehouse, tables, load_time if load_time is not None else load_time_now())
+        publish(warehouse, tables, load_time if load_time is not None else load_time_now(), report=False)
     log.info("batch %s refreshed %d event dates", batch_id, len(days))
     return days
 
