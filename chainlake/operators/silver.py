@@ -214,3 +214,27 @@ def arrival_lateness(landed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         (F.max(micros) / F.lit(3_600_000_000)).alias("max_hours"),
     )
+
+
+def unseen(batch: DataFrame, stored: DataFrame, cols: list[str], time_col: str | None = None) -> DataFrame:
+    """Rows of ``batch`` with no equal row in ``stored`` (nulls equal to nulls).
+
+    With ``time_col``, a stored row only counts if its time is not later, so
+    an earlier copy of a known record is still new. First the stored rows
+    matching the batch are found with a semi-join, where adaptive execution
+    can broadcast the (small) batch and stream the stored rows without a
+    shuffle; the batch is then anti-joined with those few matches.
+    """
+
+    def same(left: str, right: str):
+        cond = F.col(f"{left}.{cols[0]}").eqNullSafe(F.col(f"{right}.{cols[0]}"))
+        for c in cols[1:]:
+            cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+        return cond
+
+    keep = [*cols, time_col] if time_col else list(cols)
+    matched = stored.select(*keep).alias("o").join(batch.select(*keep).alias("n"), same("o", "n"), "left_semi")
+    cond = same("n", "o")
+    if time_col:
+        cond = cond & (F.col(f"o.{time_col}") <= F.col(f"n.{time_col}"))
+    return batch.alias("n").join(matched.alias("o"), cond, "left_anti").select(*batch.columns)

@@ -87,14 +87,7 @@ def merge_into_silver(
     if None in days:
         touched = touched | F.col("date").isNull()
     stored = lk.silver().where(touched)
-    if stored.isEmpty():
-        fresh = new_rows
-    else:
-        cols = new_rows.columns
-        cond = F.col(f"n.{cols[0]}").eqNullSafe(F.col(f"o.{cols[0]}"))
-        for c in cols[1:]:
-            cond = cond & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        fresh = new_rows.alias("n").join(stored.alias("o"), cond, "left_anti").select(*cols)
+    fresh = new_rows if stored.isEmpty() else silver.unseen(new_rows, stored, new_rows.columns)
     lake.append_sorted(fresh, lk.path("silver"), ["date"], ["timestamp"], observe=observation)
     return days
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from chainlake.functions.timestamps import utc_date
-from chainlake.operators import gold
+from chainlake.operators import gold, silver
 from chainlake.schemas import DATED_GOLD_SCHEMAS, EVENT_COLUMNS, SILVER_SCHEMA
 from chainlake.sources import lake
 from chainlake.streaming.ingest import broker_to_bronze, classify_messages
@@ -95,12 +95,7 @@ class EventStore:
         if not days:
             return []
         stored = self.stored_rows().where(F.col("date").isin(days))
-        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*EVENT_COLUMNS, "date")]
-        not_later = F.col("o.first_msg_ts") <= F.col("n.first_msg_ts")
-        cond = same[0]
-        for c in [*same[1:], not_later]:
-            cond = cond & c
-        fresh = batch.alias("n").join(stored.alias("o"), cond, "left_anti")
+        fresh = silver.unseen(batch, stored, [*EVENT_COLUMNS, "date"], time_col="first_msg_ts")
         lake.append(fresh.select(*RECORDS_SCHEMA.fieldNames()), self.records_path, ["date"])
         return days
 
