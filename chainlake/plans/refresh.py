@@ -50,6 +50,17 @@ class Lake:
     def gold(self, name: str) -> DataFrame:
         return lake.read(self.spark, self.path(name), DATED_GOLD_SCHEMAS[name])
 
+    def compact(self, days: list[dt.date]) -> None:
+        """Rewrite the given Silver dates as few sorted files (staged, then swapped in).
+
+        Merges append files to the dates they touch; compaction folds them
+        together without changing any row.
+        """
+        stage = work_dir(self.spark, "silver-compact")
+        rows = self.silver().where(F.col("date").isin(days))
+        lake.replace_table(rows, stage, partition_by=["date"], sort_by=["timestamp"])
+        lake.replace_partitions(lake.read(self.spark, stage, SILVER_SCHEMA), self.path("silver"), ["date"], spread=None)
+
     def gold_of_day(self, day: dt.date) -> dict[str, DataFrame]:
         """The three Gold tables of one event date (the day prunes partitions)."""
         return {name: self.gold(name).where(F.col("date") == F.lit(day)) for name in DATED_GOLD_SCHEMAS}

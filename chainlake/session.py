@@ -6,16 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. UTC keeps date arithmetic and timestamp display
-# stable; adaptive execution re-plans joins and partition counts from real
-# shuffle sizes and splits skewed join partitions.
+# Settings every job relies on. UTC keeps timestamp display stable (parsing and
+# dates do not depend on it); adaptive execution re-plans joins and partition
+# counts from real shuffle sizes and splits skewed join partitions. Writes set
+# their partition overwrite mode themselves.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.compression.codec": "snappy",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -103,3 +103,19 @@ def test_strict_ingest_fails_on_any_invalid_time(spark):
     bad = _landed(spark, [_row(2, "2026-03-05 10:00:00", dt.datetime(2026, 3, 5, 12))])
     with pytest.raises(ValueError, match="timestamp"):
         fail_on_invalid_times(bad)
+
+
+def test_silver_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
+    lk = Lake(spark, str(tmp_path / "lake")).create()
+    for k in range(3):
+        rows = [_row(10 * k + i, "2026-03-05T10:00:00Z", dt.datetime(2026, 3, 5, 12)) for i in range(4)]
+        merge_into_silver(lk, _landed(spark, rows))
+    before = sorted(map(tuple, lk.silver().collect()), key=repr)
+
+    def files():
+        return lk.silver().select(F.input_file_name()).distinct().count()
+
+    many = files()
+    lk.compact([dt.date(2026, 3, 5)])
+    assert sorted(map(tuple, lk.silver().collect()), key=repr) == before
+    assert files() < many
