@@ -127,12 +127,17 @@ def classify_values(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame
 
     Accepted rows carry the event fields with ``timestamp`` parsed to a UTC
     instant; rejected rows carry the reason of their first failing check.
+
+    The classified row is emitted through a one-element ``inline``: callers
+    filter on ``reason``, and a filter cannot be pushed below a generator, so
+    the JSON is parsed once per value instead of once in the filter and again
+    in the projection.
     """
     parsed = with_json(df, value_col)
-    reason = reject_reason(value_col)
     fields = []
     for col, name in zip(event_fields(), EVENT_COLUMNS):
         if name == "timestamp":
             col = parse_iso_instant(_string_field("timestamp"))
         fields.append(col.alias(name))
-    return parsed.select(*keep, F.col(value_col), reason.alias("reason"), *fields)
+    row = F.struct(F.col(value_col).alias(value_col), reject_reason(value_col).alias("reason"), *fields)
+    return parsed.select(*keep, F.inline(F.array(row)))
