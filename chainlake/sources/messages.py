@@ -55,7 +55,7 @@ def _string_field(name: str) -> Column:
 def _integral_field(name: str) -> Column:
     kind = _field_type(name)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    exact = F.try_variant_get(_field(name), "$", "decimal(38,9)")
+    exact = F.try_variant_get(_field(name), "$", "decimal(38,18)")
     return F.when(numeric & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 

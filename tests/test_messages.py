@@ -140,3 +140,15 @@ def test_jsonl_missing_file_is_an_error_and_empty_file_writes_nothing(spark, tmp
     empty = _write_lines(tmp_path, [b"", b" "])
     land_jsonl(spark, empty, str(tmp_path / "b"), str(tmp_path / "r"))
     assert not (tmp_path / "b").exists()
+
+
+def test_integral_numbers_only(spark):
+    from chainlake.sources.messages import decode_values
+
+    # Made-up payloads for the numeric rules.
+    vals = [b'{"qty": 12.0000000001}', b'{"qty": 12.0}', b'{"qty": 9223372036854775807}',
+            b'{"qty": 9223372036854775808}', b'{"qty": -3}', b'{"qty": 1e2}', b'{"qty": 1.5e1}', b'{"qty": 1e30}',
+            b'{"qty": "12"}', b'{"qty": true}', b'{"qty": [1]}']
+    df = spark.createDataFrame([(v,) for v in vals], "v binary")
+    got = [r.qty for r in decode_values(df, "v", []).collect()]
+    assert got == [_integral(json.loads(v)["qty"]) for v in vals]
