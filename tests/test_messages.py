@@ -52,12 +52,13 @@ def _decode(value: bytes | None):
 
 
 def _integral(x):
+    """An integral JSON number that fits a 64-bit integer column, else None."""
     if isinstance(x, bool) or x is None:
         return None
-    if isinstance(x, int):
-        return x
     if isinstance(x, float) and x.is_integer():
-        return int(x)
+        x = int(x)
+    if isinstance(x, int) and -(2**63) <= x < 2**63:
+        return x
     return None
 
 
