@@ -12,10 +12,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from chainlake.functions.timestamps import utc_date
-from chainlake.schemas import BRONZE_SCHEMA, EVENT_COLUMNS, LANDED_SCHEMA
+from chainlake.schemas import BRONZE_SCHEMA, EVENT_FIELDS, LANDED_SCHEMA
 from chainlake.sources import lake
 from chainlake.sources.messages import classify_values
 
@@ -29,16 +29,21 @@ def ingest_day(day: dt.date | None = None) -> Column:
     return utc_date(F.current_timestamp())
 
 
-def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, keep: list[str] | None = None, fields: list[tuple[str, DataType]] = EVENT_FIELDS
+) -> DataFrame:
     """Classify non-blank text lines (column ``value``) as events or rejects."""
     keep = keep or []
     nonblank = lines.where(~F.col("value").rlike(_BLANK))
-    return classify_values(nonblank, "value", keep)
+    return classify_values(nonblank, "value", keep, fields)
 
 
-def accepted(classified: DataFrame, keep: list[str], day: Column) -> DataFrame:
-    """Bronze rows of the accepted values."""
-    return classified.where(F.col("reason").isNull()).select(*keep, *EVENT_COLUMNS, day.alias("ingest_date"))
+def accepted(
+    classified: DataFrame, keep: list[str], day: Column, fields: list[tuple[str, DataType]] = EVENT_FIELDS
+) -> DataFrame:
+    """Bronze rows of the accepted values: ``keep``, the declared fields, ``ingest_date``."""
+    names = [name for name, _ in fields]
+    return classified.where(F.col("reason").isNull()).select(*keep, *names, day.alias("ingest_date"))
 
 
 def rejected(classified: DataFrame, keep: list[str], value_col: str, day: Column) -> DataFrame:
@@ -60,24 +65,26 @@ def land_jsonl(
     rejects_path: str,
     fail_fast: bool = False,
     day: dt.date | None = None,
+    fields: list[tuple[str, DataType]] = EVENT_FIELDS,
 ) -> None:
     """Append a JSONL file's events to Bronze and its bad lines to rejects.
 
     Blank lines are skipped. With ``fail_fast`` the first rejected line stops
     the load before anything is written. Empty input writes nothing.
+    ``fields`` declares the event fields (the wire record by default).
     """
     lines = read_jsonl(spark, path)
     nonblank = lines.where(~F.col("value").rlike(_BLANK))
     if nonblank.isEmpty():
         return
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, [], fields)
     stamp = ingest_day(day)
     bad = rejected(classified, [], "value", stamp)
     if fail_fast:
         first = bad.limit(1).collect()
         if first:
             raise ValueError(f"rejected line ({first[0].reason}): {first[0].raw_value!r}")
-    lake.append(accepted(classified, [], stamp), bronze_path, ["ingest_date"])
+    lake.append(accepted(classified, [], stamp, fields), bronze_path, ["ingest_date"])
     if not fail_fast:
         lake.append(bad, rejects_path, ["ingest_date"])
 

@@ -4,7 +4,8 @@ A value becomes an event when it is UTF-8 text holding one JSON object. Fields
 are taken by exact name and by JSON type: string fields only from JSON
 strings, ``qty`` and ``threshold`` only from integral JSON numbers (``12`` and
 ``12.0`` give 12; ``"12"``, ``true`` or ``12.5`` give null). Undeclared fields
-are ignored. Everything runs on built-in functions over Spark's variant type,
+are ignored; callers may declare more fields than the eleven of the wire
+record. Everything runs on built-in functions over Spark's variant type,
 so decoding stays inside the JVM: each value is parsed once, into a struct
 whose event fields are variants.
 """
@@ -13,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType
 
 from chainlake.functions.timestamps import parse_iso_instant
-from chainlake.schemas import EVENT_COLUMNS, INTEGER_FIELDS, STRING_FIELDS
+from chainlake.schemas import EVENT_FIELDS
 
 # Reasons a message or line cannot become a Bronze event, in check order.
 NULL_VALUE = "null_value"
@@ -36,8 +38,11 @@ _PARSE_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# Every event field is parsed as a variant, so its JSON type stays visible.
-_VARIANT_FIELDS = ", ".join(f"`{name}` variant" for name in EVENT_COLUMNS) + f", `{_CORRUPT}` string"
+
+
+def _variant_schema(fields: list[tuple[str, DataType]]) -> str:
+    """Every declared field parsed as a variant, so its JSON type stays visible."""
+    return ", ".join(f"`{name}` variant" for name, _ in fields) + f", `{_CORRUPT}` string"
 
 
 def _field(name: str) -> Column:
@@ -59,23 +64,34 @@ def _integral_field(name: str) -> Column:
     return F.when(numeric & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
-def with_json(df: DataFrame, value_col: str) -> DataFrame:
-    """Add the parsed value: one struct of variant event fields plus the
+def with_json(df: DataFrame, value_col: str, fields: list[tuple[str, DataType]] = EVENT_FIELDS) -> DataFrame:
+    """Add the parsed value: one struct of variant fields plus the
     corrupt-record text, null when the value is null or not UTF-8."""
     text = F.col(value_col).cast("string")
-    parsed = F.from_json(text, _VARIANT_FIELDS, _PARSE_OPTIONS)
+    parsed = F.from_json(text, _variant_schema(_with_required(fields)), _PARSE_OPTIONS)
     return df.withColumn(_JSON, F.when(F.is_valid_utf8(text), parsed))
 
 
-def event_fields() -> list[Column]:
-    """The eleven event fields from the parsed JSON, as their wire types."""
+def _with_required(fields: list[tuple[str, DataType]]) -> list[tuple[str, DataType]]:
+    names = {n for n, _ in fields}
+    return fields if "timestamp" in names else [*fields, ("timestamp", StringType())]
+
+
+def event_fields(fields: list[tuple[str, DataType]] = EVENT_FIELDS) -> list[Column]:
+    """The declared fields from the parsed JSON, as their declared types.
+
+    Strings come only from JSON strings and integers only from integral JSON
+    numbers; a field of any other declared type is converted from its JSON
+    value when possible, else null.
+    """
     cols = []
-    for name in EVENT_COLUMNS:
-        if name in STRING_FIELDS:
+    for name, kind in fields:
+        if isinstance(kind, StringType):
             cols.append(_string_field(name).alias(name))
-        else:
-            assert name in INTEGER_FIELDS
+        elif isinstance(kind, LongType):
             cols.append(_integral_field(name).alias(name))
+        else:
+            cols.append(F.try_variant_get(_field(name), "$", kind.simpleString()).alias(name))
     return cols
 
 
@@ -107,22 +123,24 @@ def reject_reason(value_col: str) -> Column:
     )
 
 
-def decode_values(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
-    """Columns ``keep``, a ``decoded`` flag and the eleven event fields.
+def decode_values(
+    df: DataFrame, value_col: str, keep: list[str], fields: list[tuple[str, DataType]] = EVENT_FIELDS
+) -> DataFrame:
+    """Columns ``keep``, a ``decoded`` flag and the declared fields.
 
     ``decoded`` is true for UTF-8 JSON objects; other values get null fields.
-    ``timestamp`` and the delivery fields stay text.
+    ``timestamp`` and the delivery fields stay text. ``fields`` defaults to
+    the eleven wire fields; callers may declare more.
     """
-    parsed = with_json(df, value_col)
+    parsed = with_json(df, value_col, fields)
     decoded = F.coalesce(is_object(), F.lit(False))
-    fields = [
-        F.when(decoded, col).alias(name)
-        for col, name in zip(event_fields(), EVENT_COLUMNS)
-    ]
-    return parsed.select(*keep, decoded.alias("decoded"), *fields)
+    cols = [F.when(decoded, col).alias(name) for col, (name, _) in zip(event_fields(fields), fields)]
+    return parsed.select(*keep, decoded.alias("decoded"), *cols)
 
 
-def classify_values(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
+def classify_values(
+    df: DataFrame, value_col: str, keep: list[str], fields: list[tuple[str, DataType]] = EVENT_FIELDS
+) -> DataFrame:
     """Columns ``keep``, the raw value, ``reason`` (null if accepted) and the fields.
 
     Accepted rows carry the event fields with ``timestamp`` parsed to a UTC
@@ -133,11 +151,11 @@ def classify_values(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame
     the JSON is parsed once per value instead of once in the filter and again
     in the projection.
     """
-    parsed = with_json(df, value_col)
-    fields = []
-    for col, name in zip(event_fields(), EVENT_COLUMNS):
+    parsed = with_json(df, value_col, fields)
+    cols = []
+    for col, (name, _) in zip(event_fields(fields), fields):
         if name == "timestamp":
             col = parse_iso_instant(_string_field("timestamp"))
-        fields.append(col.alias(name))
-    row = F.struct(F.col(value_col).alias(value_col), reject_reason(value_col).alias("reason"), *fields)
+        cols.append(col.alias(name))
+    row = F.struct(F.col(value_col).alias(value_col), reject_reason(value_col).alias("reason"), *cols)
     return parsed.select(*keep, F.inline(F.array(row)))

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DataType
 
 from chainlake.functions.timestamps import utc_date
+from chainlake.schemas import EVENT_FIELDS
 from chainlake.sources.bronze import accepted, rejected
 from chainlake.sources.messages import classify_values
 
@@ -61,10 +63,10 @@ def _ingest_time_date():
     return utc_date(F.current_timestamp())
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, fields: list[tuple[str, DataType]] = EVENT_FIELDS) -> DataFrame:
     """Broker messages with partition, offset and append time, classified."""
     framed = messages.select(*[F.col(k).alias(v) for k, v in _BROKER_RENAMES.items()], F.col("value"))
-    return classify_values(framed, "value", _BROKER_KEEP)
+    return classify_values(framed, "value", _BROKER_KEEP, fields)
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -> DataStreamWriter:
@@ -85,6 +87,7 @@ def broker_to_bronze(
     rejects_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    fields: list[tuple[str, DataType]] = EVENT_FIELDS,
 ) -> list[StreamingQuery]:
     """Start ingesting topic messages into Bronze and rejects.
 
@@ -94,9 +97,9 @@ def broker_to_bronze(
     ``DataStreamWriter.trigger`` (default: every 60 seconds).
     """
     trigger = trigger or {"processingTime": "60 seconds"}
-    classified = classify_messages(messages)
+    classified = classify_messages(messages, fields)
     day = _ingest_time_date()
-    good = accepted(classified, _BROKER_KEEP, day)
+    good = accepted(classified, _BROKER_KEEP, day, fields)
     bad = rejected(classified, ["kafka_partition", "kafka_offset"], "value", day)
     return [
         _sink(good, bronze_path, f"{checkpoint_dir}/bronze", trigger, "broker_bronze").start(),
@@ -110,6 +113,7 @@ def landing_to_bronze(
     rejects_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    fields: list[tuple[str, DataType]] = EVENT_FIELDS,
 ) -> list[StreamingQuery]:
     """Start ingesting landing-folder lines into Bronze and rejects.
 
@@ -117,9 +121,9 @@ def landing_to_bronze(
     """
     trigger = trigger or {"processingTime": "60 seconds"}
     nonblank = lines.where(~F.col("value").rlike(r"^\s*$"))
-    classified = classify_values(nonblank, "value", [])
+    classified = classify_values(nonblank, "value", [], fields)
     day = _ingest_time_date()
-    good = accepted(classified, [], day)
+    good = accepted(classified, [], day, fields)
     bad = rejected(classified, [], "value", day)
     return [
         _sink(good, bronze_path, f"{checkpoint_dir}/bronze", trigger, "landing_bronze").start(),

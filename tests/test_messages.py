@@ -153,3 +153,20 @@ def test_integral_numbers_only(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v binary")
     got = [r.qty for r in decode_values(df, "v", []).collect()]
     assert got == [_integral(json.loads(v)["qty"]) for v in vals]
+
+
+def test_callers_can_declare_more_fields(spark, tmp_path):
+    from pyspark.sql.types import StringType
+
+    from chainlake.schemas import EVENT_FIELDS
+
+    # A made-up event carrying one extra declared field and one undeclared field.
+    line = (b'{"event_id": "EVT-9", "event_type": "order_created", "timestamp": "2026-03-01T10:00:00Z", '
+            b'"region": "south", "undeclared": 1}')
+    path = _write_lines(tmp_path, [line])
+    fields = [*EVENT_FIELDS, ("region", StringType())]
+    land_jsonl(spark, path, str(tmp_path / "bronze"), str(tmp_path / "rejects"), day=dt.date(2026, 3, 2),
+               fields=fields)
+    df = spark.read.parquet(str(tmp_path / "bronze"))
+    assert "region" in df.columns and "undeclared" not in df.columns
+    assert df.collect()[0].region == "south"
