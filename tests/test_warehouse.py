@@ -128,3 +128,29 @@ def test_integrity_counts_shared_values_and_orphans(spark):
     assert got[("orders_created_daily", "missing_dimension")] == 1
     assert got[("inventory_alerts_daily", "missing_dimension")] == 1
     assert len(got) == 18
+
+
+def test_delay_snapshot_replaces_only_that_day_and_those_suppliers(spark, wh):
+    from chainlake.operators.warehouse import ORDERS_DELAYED_DAILY, SUPPLIERS
+    from chainlake.plans.warehouse import publish_delay_snapshot_load
+
+    snap, other = dt.date(2026, 3, 10), dt.date(2026, 3, 11)
+    wh.upsert_dimension(SUPPLIERS, spark.createDataFrame([("Beta",), ("Gamma",)], "name string"))
+    ids = {r.name: r.id for r in wh.read("supplier_registry").collect()}
+    prior = spark.createDataFrame(
+        [(snap, ids["Beta"], 1, 9.0), (snap, ids["Gamma"], 2, 4.0), (other, ids["Beta"], 5, 1.0)],
+        "day date, supplier_id bigint, delayed_orders bigint, avg_delay_days double",
+    ).withColumn("avg_delay_days", F.col("avg_delay_days").cast("decimal(10,4)"))
+    wh.merge(ORDERS_DELAYED_DAILY, prior, load_time(1))
+    before = {(r.day, r.supplier_id): r for r in wh.read("orders_delayed_daily").collect()}
+    # Invented delayed orders for one supplier: delays of 1, 2 and 2 days.
+    rows = [(f"EVT-{i}", "order_delayed", f"2026-03-0{1 + i}T10:00:00Z", "Beta", None, None, None, None,
+             "2026-03-20T00:00:00Z", f"2026-03-2{d}T00:00:00Z", None) for i, d in enumerate([1, 2, 2])]
+    psilver = silver.pipeline_silver(spark.createDataFrame(rows, EVENT_DDL))
+    publish_delay_snapshot_load(wh, psilver, snap, load_time(2))
+    after = {(r.day, r.supplier_id): r for r in wh.read("orders_delayed_daily").collect()}
+    beta = after[(snap, ids["Beta"])]
+    assert (beta.delayed_orders, str(beta.avg_delay_days)) == (3, "1.6667")
+    assert beta.id == before[(snap, ids["Beta"])].id and beta.created_at == before[(snap, ids["Beta"])].created_at
+    assert after[(snap, ids["Gamma"])] == before[(snap, ids["Gamma"])]
+    assert after[(other, ids["Beta"])] == before[(other, ids["Beta"])]
