@@ -143,17 +143,26 @@ def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time:
 # --- integrity -------------------------------------------------------------------
 
 
+def _any_null(df: DataFrame) -> Column:
+    any_null = F.lit(False)
+    for c in df.columns:
+        any_null = any_null | F.col(c).isNull()
+    return any_null
+
+
 def _shared_value_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows whose value in ``cols`` is shared with another row (a pair counts 2)."""
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
 
 
-def _null_rows(df: DataFrame) -> DataFrame:
-    any_null = F.lit(False)
-    for c in df.columns:
-        any_null = any_null | F.col(c).isNull()
-    return df.agg(F.count_if(any_null).alias("violations"))
+def _ids_and_nulls(df: DataFrame) -> DataFrame:
+    """Shared-id rows and rows with a null anywhere, in one aggregation by id."""
+    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.count_if(_any_null(df)).alias("nulls"))
+    return per_id.agg(
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_id"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_value"),
+    )
 
 
 def _missing_dimension(fact: DataFrame, dim: DataFrame, fact_key: str) -> DataFrame:
@@ -172,21 +181,31 @@ def integrity_report(
     with a null anywhere; ``missing_dimension`` counts facts whose dimension
     id has no row. Zero means the check passed.
     """
+    def by_id(table: str, df: DataFrame) -> list[tuple[str, str, DataFrame]]:
+        both = _ids_and_nulls(df)
+        return [
+            (table, "duplicate_id", both.select(F.col("duplicate_id").alias("violations"))),
+            (table, "null_value", both.select(F.col("null_value").alias("violations"))),
+        ]
+
+    sup_id, sup_null = by_id("supplier_registry", suppliers)
+    sku_id, sku_null = by_id("sku_registry", skus)
     parts: list[tuple[str, str, DataFrame]] = [
-        ("supplier_registry", "duplicate_id", _shared_value_rows(suppliers, ["id"])),
+        sup_id,
         ("supplier_registry", "duplicate_name", _shared_value_rows(suppliers, ["name"])),
-        ("supplier_registry", "null_value", _null_rows(suppliers)),
-        ("sku_registry", "duplicate_id", _shared_value_rows(skus, ["id"])),
+        sup_null,
+        sku_id,
         ("sku_registry", "duplicate_code", _shared_value_rows(skus, ["sku_code"])),
-        ("sku_registry", "null_value", _null_rows(skus)),
+        sku_null,
     ]
     for fact in FACT_TABLES:
         df = facts[fact.name]
         dim = suppliers if fact.dim_key == "supplier_id" else skus
+        fact_id, fact_null = by_id(fact.name, df)
         parts += [
-            (fact.name, "duplicate_id", _shared_value_rows(df, ["id"])),
+            fact_id,
             (fact.name, "duplicate_key", _shared_value_rows(df, fact.keys)),
-            (fact.name, "null_value", _null_rows(df)),
+            fact_null,
             (fact.name, "missing_dimension", _missing_dimension(df, dim, fact.dim_key)),
         ]
     rows = [
