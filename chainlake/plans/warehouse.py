@@ -102,22 +102,38 @@ class Warehouse:
     def merge(self, fact: FactTable, load: DataFrame, load_time: Column) -> tuple[int, int]:
         """Merge a keyed load into a fact; return (inserted, updated) key counts.
 
-        The merged days are first written to a staging table, then replace
-        their partitions in the fact, so the fact is never read while its own
-        files are being replaced.
+        When some of the load's days already hold rows, the merged days are
+        first written to a staging table and then replace their partitions in
+        the fact, so the fact is never read while its own files are being
+        replaced. Days that hold no rows yet are written directly.
         """
-        merged = merge_fact(self.read(fact.name), load, fact, load_time)
+        current = self.read(fact.name)
+        merged = merge_fact(current, load, fact, load_time)
         counts = Observation(f"{fact.name}_merge")
         metrics = [
             F.count_if(F.col("_action") == INSERT).alias("inserted"),
             F.count_if(F.col("_action") == UPDATE).alias("updated"),
         ]
-        staging = work_dir(self.spark, f"staging-{fact.name}")
-        lake.replace_table(
-            merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics)
-        )
-        staged = lake.read(self.spark, staging, SCHEMAS[fact.name]).select(*fact.columns)
-        lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
+        days = [r.day for r in load.select("day").distinct().collect()]
+        occupied = not current.where(F.col("day").isin(days)).limit(1).isEmpty() if days else False
+        if not occupied:
+            # None of the load's days holds rows yet: nothing can be lost, so
+            # the merged rows go straight into their partitions.
+            lake.replace_partitions(
+                merged.select(*fact.columns, "_action"),
+                self.path(fact.name),
+                ["day"],
+                [fact.dim_key],
+                observe=(counts, metrics),
+                drop=["_action"],
+            )
+        else:
+            staging = work_dir(self.spark, f"staging-{fact.name}")
+            lake.replace_table(
+                merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics)
+            )
+            staged = lake.read(self.spark, staging, SCHEMAS[fact.name]).select(*fact.columns)
+            lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
         metrics = counts.get
         return int(metrics["inserted"]), int(metrics["updated"])
 

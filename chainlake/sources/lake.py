@@ -30,6 +30,7 @@ def _writer(
     sort_by: list[str],
     spread: str | None,
     observe: tuple[Observation, list[Column]] | None = None,
+    drop: list[str] | None = None,
 ):
     # An explicit task count: adaptive coalescing would otherwise merge small
     # inputs into one task that writes every partition folder serially.
@@ -43,6 +44,9 @@ def _writer(
         # plan below it once more, which would count rows twice.
         observation, metrics = observe
         df = df.observe(observation, *metrics)
+    if drop:
+        # Columns only the metrics need are removed after observing.
+        df = df.drop(*drop)
     if partition_by or sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.format("parquet")
@@ -58,14 +62,16 @@ def replace_partitions(
     sort_by: list[str] | None = None,
     spread: str | None = "range",
     observe: tuple[Observation, list[Column]] | None = None,
+    drop: list[str] | None = None,
 ) -> None:
     """Replace the partitions present in ``df``; leave all others untouched.
 
     ``observe`` (an observation and its metric columns) gathers counts while
-    the rows are written, without another pass.
+    the rows are written, without another pass; ``drop`` names columns that
+    only the metrics use and that are not written.
     """
     (
-        _writer(df, partition_by, sort_by or [], spread, observe)
+        _writer(df, partition_by, sort_by or [], spread, observe, drop)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .save(path)
