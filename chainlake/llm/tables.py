@@ -11,6 +11,9 @@ from chainlake.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
+# Ids of documents are broadcast up to this number, 8 MB; beyond, texts are joined by shuffle.
+BROADCAST_IDS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared work folder and read back: later steps neither recompute them nor
@@ -20,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def among(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Documents whose doc_id is (left_semi), or is not (left_anti), in a stored table of ids."""
+    return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
 def word_count(text: Column) -> Column:
     """Number of words, 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

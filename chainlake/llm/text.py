@@ -74,11 +74,11 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split(column: pa.Array) -> Words:
-    """The words of every row of a string column."""
+def split(column: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
+    """The words of every row of a string column; `in_word` tells for each byte whether words hold it."""
     data, offsets = raw_bytes(column)
     data = _LOWER[data]
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     opens, closes = edge[:-1].copy(), edge[1:].copy()
@@ -88,6 +88,13 @@ def split(column: pa.Array) -> Words:
     return Words(data, offsets, start, np.flatnonzero(inside & closes) + 1, np.searchsorted(start, offsets))
 
 
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of values[bounds[i]:bounds[i + 1]] along the first axis, 0 where that is empty."""
+    total = np.zeros((len(values) + 1, *values.shape[1:]), dtype=np.int64 if values.dtype.kind in "bui" else np.float64)
+    np.cumsum(values, axis=0, out=total[1:])
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads each bit over all others."""
     x = (x ^ (x >> np.uint64(30))) * _MULTIPLY[1]
