@@ -11,16 +11,28 @@ from chainlake.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Ids of documents are broadcast up to this number, 8 MB; beyond, texts are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared work folder and read back: later steps neither recompute them nor
-    depend on an executor that may be lost, and the planner knows their size."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    depend on an executor that may be lost, and the planner knows their size.
+
+    The shuffle files of the write are freed as soon as it ends."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def among(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
