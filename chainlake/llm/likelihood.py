@@ -55,7 +55,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(word, symbol, n) over all texts; a word is named by its hash."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, size=8 << 20):
+        for batch in blocks(batches, size=4 << 20):
             words = split(batch.column("text"))
             keys, at, n = np.unique(hashes(words), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(_groups(words, at).astype(np.int32)), pa.array(n)], names=["word", "symbol", "n"])

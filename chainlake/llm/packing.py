@@ -16,10 +16,10 @@ as needed; repeated rows are packed each; an empty table has no pieces; other co
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ LENGTH = 4096
 OPEN_WINDOWS = 64
 # A window with less room than this is closed with padding, as shorter pieces are of no use.
 LEAST_PIECE = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class WordTokens:
@@ -47,7 +47,7 @@ class WordTokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, bytes] = {}  # ids as 32-bit numbers
 
     def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
         """For every text its ids, then `end`."""
@@ -58,10 +58,10 @@ class WordTokens:
             self.known.clear()
         new = [i for i, k in enumerate(keys) if k not in self.known]
         found = self.tokenizer.encode_batch_fast([words.text(at[i]).decode("utf-8", "replace") for i in new], add_special_tokens=False)
-        self.known.update(zip((keys[i] for i in new), (x.ids for x in found), strict=True))
-        ids = [self.known[k] for k in keys] + [[end]]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        self.known.update(zip((keys[i] for i in new), (array("I", x.ids).tobytes() for x in found), strict=True))
+        ids = [self.known[k] for k in keys] + [array("I", [end]).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         # The end is a word of its own after each text.
         order = np.insert(which, words.first[1:], len(keys))
         length, begin = sizes[order], (np.cumsum(sizes) - sizes)[order]

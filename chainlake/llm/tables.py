@@ -11,7 +11,7 @@ from chainlake.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 # Ids of documents are broadcast up to this number, 8 MB; beyond, texts are joined by shuffle.
 BROADCAST_IDS = 1_000_000
@@ -21,17 +21,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared work folder and read back: later steps neither recompute them nor
     depend on an executor that may be lost, and the planner knows their size.
 
-    The shuffle files of the write are freed as soon as it ends."""
+    During the write, its shuffle files are freed as soon as they are done with, and Python workers get texts
+    in small batches."""
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key, None) for key in WRITE_SETTINGS}
+    for key, value in WRITE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
