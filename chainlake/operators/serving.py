@@ -97,6 +97,11 @@ def orders_daily_evolution(orders_created_daily: DataFrame) -> DataFrame:
     )
 
 
+def _exact_mean(total: Column, count: Column) -> Column:
+    """Mean of decimals in double precision; Spark's own keeps few decimals."""
+    return total.cast("double") / F.when(count > 0, count)
+
+
 def _named(per_id: DataFrame, dim: DataFrame, id_col: str, name_col: str, alias: str) -> DataFrame:
     """Replace a dimension id by its name; ids without a dimension row drop out."""
     names = dim.select(F.col("id").alias(id_col), F.col(name_col).alias(alias))
@@ -109,16 +114,17 @@ def orders_by_supplier(orders_created_daily: DataFrame, suppliers: DataFrame) ->
         F.sum("total_orders").cast("bigint").alias("total_orders"),
         F.sum("total_qty").cast("bigint").alias("total_qty"),
     )
-    return _named(per_id, suppliers, "supplier_id", "name", "supplier").select(
-        "supplier", "total_orders", "total_qty"
-    ).orderBy(F.col("total_orders").desc(), F.col("supplier").asc())
+    named = _named(per_id, suppliers, "supplier_id", "name", "supplier").groupBy("supplier").agg(
+        F.sum("total_orders").alias("total_orders"), F.sum("total_qty").alias("total_qty")
+    )
+    return named.orderBy(F.col("total_orders").desc(), F.col("supplier").asc())
 
 
 def delays_summary(orders_delayed_daily: DataFrame) -> DataFrame:
     """Total delayed orders and the plain mean of stored daily means."""
     return orders_delayed_daily.agg(
         F.coalesce(F.sum("delayed_orders"), F.lit(0)).cast("bigint").alias("delayed_orders"),
-        F.avg("avg_delay_days").cast("double").alias("avg_delay_days"),
+        _exact_mean(F.sum("avg_delay_days"), F.count("avg_delay_days")).alias("avg_delay_days"),
     )
 
 
@@ -130,11 +136,14 @@ def v_delays_top_suppliers(orders_delayed_daily: DataFrame, suppliers: DataFrame
     """
     per_id = orders_delayed_daily.groupBy("supplier_id").agg(
         F.sum("delayed_orders").cast("bigint").alias("delayed_events"),
-        F.avg("avg_delay_days").cast("double").alias("avg_delay_days"),
+        F.sum("avg_delay_days").alias("total"),
+        F.count("avg_delay_days").alias("days"),
     )
-    return _named(per_id, suppliers, "supplier_id", "name", "supplier").select(
-        "supplier", "delayed_events", "avg_delay_days"
-    ).orderBy(F.col("avg_delay_days").desc(), F.col("delayed_events").desc())
+    named = _named(per_id, suppliers, "supplier_id", "name", "supplier").groupBy("supplier").agg(
+        F.sum("delayed_events").alias("delayed_events"),
+        _exact_mean(F.sum("total"), F.sum("days")).alias("avg_delay_days"),
+    )
+    return named.orderBy(F.col("avg_delay_days").desc(), F.col("delayed_events").desc())
 
 
 def top_delayed_suppliers(orders_delayed_daily: DataFrame, suppliers: DataFrame, k: int = 10) -> DataFrame:
@@ -160,9 +169,10 @@ def inventory_by_sku(inventory_alerts_daily: DataFrame, skus: DataFrame) -> Data
         F.sum("low_stock_alerts").cast("bigint").alias("alerts"),
         F.min("min_threshold").cast("bigint").alias("min_threshold"),
     )
-    return _named(per_id, skus, "sku_id", "sku_code", "sku_code").select(
-        "sku_code", "alerts", "min_threshold"
-    ).orderBy(F.col("alerts").desc(), F.col("sku_code").asc())
+    named = _named(per_id, skus, "sku_id", "sku_code", "sku_code").groupBy("sku_code").agg(
+        F.sum("alerts").alias("alerts"), F.min("min_threshold").alias("min_threshold")
+    )
+    return named.orderBy(F.col("alerts").desc(), F.col("sku_code").asc())
 
 
 def v_orders_created_daily(orders_created_daily: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -184,9 +194,10 @@ def v_inventory_risk(inventory_alerts_daily: DataFrame, skus: DataFrame) -> Data
         F.sum("low_stock_alerts").cast("bigint").alias("alerts"),
         F.min("min_threshold").cast("bigint").alias("min_threshold"),
     )
-    return _named(per_id, skus, "sku_id", "sku_code", "sku_code").select(
-        "day", "sku_code", "alerts", "min_threshold"
-    ).orderBy(F.col("day").desc(), F.col("alerts").desc())
+    named = _named(per_id, skus, "sku_id", "sku_code", "sku_code").groupBy("day", "sku_code").agg(
+        F.sum("alerts").alias("alerts"), F.min("min_threshold").alias("min_threshold")
+    )
+    return named.orderBy(F.col("day").desc(), F.col("alerts").desc())
 
 
 def supplier_delay_trend(orders_delayed_daily: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -196,12 +207,15 @@ def supplier_delay_trend(orders_delayed_daily: DataFrame, suppliers: DataFrame)
     week = F.date_trunc("week", F.col("day")).cast("date").alias("week_start")
     per_id = orders_delayed_daily.groupBy("supplier_id", week).agg(
         F.sum("delayed_orders").cast("bigint").alias("delayed_orders"),
-        F.avg("avg_delay_days").cast("double").alias("avg_delay_days"),
+        F.sum("avg_delay_days").alias("total"),
         F.count(F.lit(1)).alias("days"),
     )
-    return _named(per_id, suppliers, "supplier_id", "name", "supplier").select(
-        "supplier", "week_start", "days", "delayed_orders", "avg_delay_days"
-    ).orderBy("supplier", "week_start")
+    named = _named(per_id, suppliers, "supplier_id", "name", "supplier").groupBy("supplier", "week_start").agg(
+        F.sum("days").alias("days"),
+        F.sum("delayed_orders").alias("delayed_orders"),
+        _exact_mean(F.sum("total"), F.sum("days")).alias("avg_delay_days"),
+    )
+    return named.orderBy("supplier", "week_start")
 
 
 # --- API lists ---------------------------------------------------------------

@@ -104,8 +104,8 @@ def _fail_on_duplicate_keys(load: DataFrame, fact: FactTable) -> DataFrame:
     return load.withColumn(first, F.when(seen > 1, F.raise_error(message)).otherwise(F.col(first)))
 
 
-def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time: Column) -> DataFrame:
-    """The touched days of a fact after merging ``load`` into it.
+def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time: Column, days: list) -> DataFrame:
+    """The touched ``days`` of a fact after merging ``load`` into it.
 
     ``load`` has ``day``, the dimension id and the measures. A key in the
     load takes its measures (null stored as 0); an existing key keeps its id
@@ -116,8 +116,7 @@ def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time:
     """
     checked = _fail_on_duplicate_keys(load.select(*fact.keys, *[m for m, _ in fact.measures]), fact)
     incoming = checked.withColumn("_in_load", F.lit(True))
-    days = incoming.select("day").distinct()
-    before = current.join(days, "day", "left_semi")
+    before = current.where(F.col("day").isin(days))  # literal days prune the fact's partitions
     joined = before.alias("o").join(incoming.alias("n"), fact.keys, "full_outer")
     in_load = F.col("n._in_load").isNotNull()
     measures = [

@@ -108,13 +108,13 @@ class Warehouse:
         replaced. Days that hold no rows yet are written directly.
         """
         current = self.read(fact.name)
-        merged = merge_fact(current, load, fact, load_time)
+        days = [r.day for r in load.select("day").distinct().collect()]
+        merged = merge_fact(current, load, fact, load_time, days)
         counts = Observation(f"{fact.name}_merge")
         metrics = [
             F.count_if(F.col("_action") == INSERT).alias("inserted"),
             F.count_if(F.col("_action") == UPDATE).alias("updated"),
         ]
-        days = [r.day for r in load.select("day").distinct().collect()]
         occupied = not current.where(F.col("day").isin(days)).limit(1).isEmpty() if days else False
         if not occupied:
             # None of the load's days holds rows yet: nothing can be lost, so

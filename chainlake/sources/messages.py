@@ -36,10 +36,10 @@ _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
-
 def _variant_schema(fields: list[tuple[str, DataType]]) -> str:
     """Every declared field parsed as a variant, so its JSON type stays visible."""
     return ", ".join(f"`{name}` variant" for name, _ in fields) + f", `{_CORRUPT}` string"
@@ -58,18 +58,27 @@ def _string_field(name: str) -> Column:
 
 
 def _integral_field(name: str) -> Column:
-    kind = _field_type(name)
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    exact = F.try_variant_get(_field(name), "$", "decimal(38,18)")
-    return F.when(numeric & (exact == F.floor(exact)), exact.try_cast("bigint"))
+    kind, field = _field_type(name), _field(name)
+    real = F.try_variant_get(field, "$", "double")
+    digits = F.regexp_extract(F.try_variant_get(field, "$", "string"), r"^(-?\d+)(\.0*)?$", 1)
+    return F.when(kind.isin("DOUBLE", "FLOAT") & (real == F.floor(real)), real.try_cast("bigint")).when(
+        kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL"), digits.try_cast("bigint")
+    )
+
+
+def _one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value: between brackets and before a marker, it must be one element."""
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>", options)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == "#end"), F.lit(False))
 
 
 def with_json(df: DataFrame, value_col: str, fields: list[tuple[str, DataType]] = EVENT_FIELDS) -> DataFrame:
-    """Add the parsed value: one struct of variant fields plus the
-    corrupt-record text, null when the value is null or not UTF-8."""
+    """Add the parsed value: one struct of variant fields, null unless the
+    value is UTF-8 text of exactly one JSON object."""
     text = F.col(value_col).cast("string")
     parsed = F.from_json(text, _variant_schema(_with_required(fields)), _PARSE_OPTIONS)
-    return df.withColumn(_JSON, F.when(F.is_valid_utf8(text), parsed))
+    return df.withColumn(_JSON, F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & _one_value(text), parsed))
 
 
 def _with_required(fields: list[tuple[str, DataType]]) -> list[tuple[str, DataType]]:
@@ -96,8 +105,8 @@ def event_fields(fields: list[tuple[str, DataType]] = EVENT_FIELDS) -> list[Colu
 
 
 def is_object() -> Column:
-    """True for one JSON object (null when there is no parse)."""
-    return F.col(_JSON).isNotNull() & F.col(f"{_JSON}.{_CORRUPT}").isNull()
+    """True for exactly one JSON object."""
+    return F.col(_JSON).isNotNull()
 
 
 def reject_reason(value_col: str) -> Column:
@@ -117,7 +126,7 @@ def reject_reason(value_col: str) -> Column:
         F.when(raw.isNull(), F.lit(NULL_VALUE))
         .when(text.rlike(r"^\s*$"), F.lit(EMPTY))
         .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
-        .when(~is_object() & F.try_parse_json(text).isNull(), F.lit(BAD_JSON))
+        .when(~is_object() & ~_one_value(text), F.lit(BAD_JSON))
         .when(~is_object(), F.lit(NOT_OBJECT))
         .when(ts_bad, F.lit(BAD_TIMESTAMP))
     )
