@@ -81,7 +81,7 @@ class SuffixAutomaton:
             byte = np.where(length[:live] == i, blank, self.symbol[data[at]])
             then = self.step[state[:live], byte]
             ends = then < 0
-            count[:live] += ends
+            count[:live] += ends | (state[:live] == 0)  # an unknown letter is a phrase of its own
             state[:live] = np.where(ends, np.maximum(self.step[0, byte], 0), then)
         out = np.empty_like(count)
         out[order] = count

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ SHINGLE_WORDS = 5
 CELL_BITS = 18
 # A list expected to be longer than this is dealt out in parts, each with a centre of its own.
 LIST_ROWS = 50_000
+VERIFY_ROUNDS = 6
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,17 @@ def _sets(documents: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of the pairs (a, b) those that are linked, by their whole sets."""
+    """Of the pairs (a, b) those that are linked, by their whole sets.
+
+    Sets weigh more than the texts they come from, so that many pairs are compared in rounds: each frees its
+    shuffle files before the next."""
+    pairs = stored(pairs, "pairs")
+    rounds = VERIFY_ROUNDS if pairs.count() > 20_000 else 1
+    part = F.pmod(F.xxhash64("b"), F.lit(rounds))
+    return reduce(DataFrame.union, [stored(_compared(pairs.where(part == i), sets, similarity), "verified") for i in range(rounds)])
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     sides = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     return sides.where(similarity.linked(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b"))).select("a", "b")
 
@@ -190,7 +202,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id")))
     met = (F.col("x.token") == F.col("y.token")) & apart & similarity.linked(left, F.col("x.n") + F.col("y.n"))
     across = x.join(y, met).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    across = verified(stored(across, "across"), sets, similarity)
+    across = verified(across, sets, similarity)
 
     links = across.union(joined.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).where("a <> b"))
     links = links.union(copies.select("doc_id", "first"))
