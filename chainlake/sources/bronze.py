@@ -8,7 +8,6 @@ rejects table with the raw value and the reason of their first failing check.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,35 +94,6 @@ def read_bronze(spark: SparkSession, path: str, extra: StructType | None = None)
     return lake.read(spark, path, schema)
 
 
-def widen_files(spark: SparkSession, paths: list[str], schema: StructType = LANDED_SCHEMA) -> DataFrame:
-    """Read Bronze files whose columns differ by file as one wide table.
-
-    Each file is read with its own columns, which must have the declared
-    types (a conflicting type fails); a declared column absent from a file
-    is null for its rows, and undeclared columns are dropped.
-    """
-    frames = []
-    for p in paths:
-        df = spark.read.parquet(p)
-        for field in schema.fields:
-            if field.name in df.columns and df.schema[field.name].dataType != field.dataType:
-                raise TypeError(
-                    f"column {field.name} is {df.schema[field.name].dataType.simpleString()} in {p}, "
-                    f"expected {field.dataType.simpleString()}"
-                )
-        frames.append(
-            df.select(
-                *[
-                    F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                    for f in schema.fields
-                ]
-            )
-        )
-    if not frames:
-        return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def widen_folder(spark: SparkSession, root: str, schema: StructType = LANDED_SCHEMA) -> DataFrame:
     """Discover every Parquet file under ``root`` and read them as one wide table.
 
