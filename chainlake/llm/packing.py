@@ -35,6 +35,8 @@ OPEN_WINDOWS = 64
 # A window with less room than this is closed with padding, as shorter pieces are of no use.
 LEAST_PIECE = 16
 CACHED_WORDS = 250_000
+# Words tokenised at a time: the tokenizer's own result for a word takes many times the memory of its ids.
+BATCHED_WORDS = 4_000
 
 
 class WordTokens:
@@ -57,8 +59,10 @@ class WordTokens:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [i for i, k in enumerate(keys) if k not in self.known]
-        found = self.tokenizer.encode_batch_fast([words.text(at[i]).decode("utf-8", "replace") for i in new], add_special_tokens=False)
-        self.known.update(zip((keys[i] for i in new), (array("I", x.ids).tobytes() for x in found), strict=True))
+        for i in range(0, len(new), BATCHED_WORDS):
+            some = new[i : i + BATCHED_WORDS]
+            found = self.tokenizer.encode_batch_fast([words.text(at[i]).decode("utf-8", "replace") for i in some], add_special_tokens=False)
+            self.known.update(zip((keys[i] for i in some), (array("I", x.ids).tobytes() for x in found), strict=True))
         ids = [self.known[k] for k in keys] + [array("I", [end]).tobytes()]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .language import held_out
 from .tables import stored
-from .text import blocks, hashes, raw_bytes, split, sums
+from .text import blocks, hashes, raw_bytes, release_memory, split, sums
 
 FEATURES = 256
 KERNEL_WIDTH = 3.0
@@ -99,6 +99,14 @@ class Classifier:
         return np.clip(np.interp(self.raw(rows), self.knots, self.levels), 0, 1)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, as features take far more memory than statistics."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+    release_memory()
+
+
 def _rows(batch: pa.RecordBatch) -> np.ndarray:
     return np.asarray(batch.column("statistics").flatten()).reshape(-1, STATISTICS)
 
@@ -133,7 +141,7 @@ def fit(labelled: DataFrame, seed: int = 7) -> Classifier:
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width + 1))
-        for batch in batches:
+        for batch in _slices(batches):
             x = model.features(_rows(batch))
             total += x.T @ np.column_stack([x, batch.column("label").to_numpy(zero_copy_only=False)])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["cell", "value"])
@@ -147,7 +155,7 @@ def fit(labelled: DataFrame, seed: int = 7) -> Classifier:
     model.weights = np.linalg.solve(equations[:, :-1] + RIDGE * rows / FEATURES * np.eye(width), equations[:, -1])
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             bins = np.clip((model.raw(_rows(batch)) + 0.5) / 2 * BINS, 0, BINS - 1).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(bins), batch.column("label")], names=["bin", "label"])
 
@@ -162,7 +170,7 @@ def scored(measured: DataFrame, model: Classifier) -> DataFrame:
     shared = measured.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.score(_rows(batch)))], names=["doc_id", "score"])
 
     return measured.mapInArrow(score, f"doc_id {measured.schema['doc_id'].dataType.simpleString()}, score double")

@@ -7,6 +7,7 @@ cost a few nanoseconds a byte.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,6 +43,14 @@ class Words:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system: Python workers live on between tasks, beside a JVM that needs it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches whose texts hold about `size` bytes; one longer text is a batch of its own."""
     for batch in batches:
@@ -54,6 +63,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             stop = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+    release_memory()
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
