@@ -197,6 +197,40 @@ def alert_streaks(alerts_daily: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+def delivery_promises(silver: DataFrame) -> DataFrame:
+    """Per created order: its first promised delivery, the one promised now, and the slip in whole days.
+
+    Supplier and first promise come from the earliest created record that has
+    them. Delay notices sent before the order was created do not count; the
+    latest readable new delivery wins. Notices are first aggregated per order
+    and instant, so an order with very many of them stays small in the join.
+    """
+    ordered = silver.where(F.col("order_id").isNotNull())
+    created = ordered.where(F.col("event_type") == ORDER_CREATED)
+    delayed = ordered.where(F.col("event_type") == ORDER_DELAYED)
+
+    def earliest(value: Column) -> Column:
+        return F.min(F.when(value.isNotNull(), F.struct("timestamp", value.alias("value"))))["value"]
+
+    orders = created.groupBy("order_id").agg(
+        F.min("timestamp").alias("created_at"),
+        earliest(F.col("supplier")).alias("supplier"),
+        earliest(_instant(created, "expected_delivery")).alias("first_promise"),
+    )
+    notices = delayed.groupBy("order_id", "timestamp").agg(
+        _count_rows().alias("notices"), F.max(_instant(delayed, "new_delivery")).alias("moved_to")
+    )
+    counts = F.col("timestamp") >= F.col("created_at")
+    latest = F.max(F.when(counts & F.col("moved_to").isNotNull(), F.struct("timestamp", "moved_to")))["moved_to"]
+    followed = orders.join(notices, "order_id", "left").groupBy("order_id", "supplier", "first_promise").agg(
+        F.coalesce(latest, F.col("first_promise")).alias("current_promise"),
+        F.coalesce(F.sum(F.when(counts, F.col("notices"))), F.lit(0)).alias("postponements"),
+    )
+    return followed.withColumn("slip_days", delay_days("first_promise", "current_promise")).select(
+        "order_id", "supplier", "first_promise", "current_promise", "postponements", "slip_days"
+    )
+
+
 def delay_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of delay days per supplier.
 

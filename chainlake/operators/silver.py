@@ -163,6 +163,24 @@ def fail_on_invalid_times(landed: DataFrame) -> None:
         raise ValueError(f"invalid event or delivery times, for example: {shown}")
 
 
+def refused_batches(landed: DataFrame) -> DataFrame:
+    """Unreadable event times of each (supplier, landing day) batch, with their row counts.
+
+    A strict load refuses every batch listed here. A null time is not unreadable.
+    """
+    bad = landed.where(F.col("timestamp").isNotNull() & ~is_iso_instant("timestamp"))
+    return bad.groupBy("supplier", utc_date("received_at").alias("ingest_date"), "timestamp").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+
+
+def accepted_batches(landed: DataFrame, refused: DataFrame) -> DataFrame:
+    """Landed rows whose (supplier, landing day) batch is not refused; a null supplier is one supplier."""
+    batches = refused.select(F.col("supplier").alias("_supplier"), F.col("ingest_date").alias("_day")).distinct()
+    same = F.col("supplier").eqNullSafe(F.col("_supplier")) & (utc_date("received_at") == F.col("_day"))
+    return landed.join(batches, same, "left_anti")
+
+
 def touched_days(landed: DataFrame) -> DataFrame:
     """Event dates each landing day's arrivals touch, with their row counts.
 

@@ -139,6 +139,35 @@ def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time:
     return assign_new_ids(merged, fact.keys, max_id(current), needs_id=F.col("_action") == INSERT)
 
 
+def fact_drift(stored: DataFrame, actual: DataFrame, judged: DataFrame) -> DataFrame:
+    """Keys on which stored and actual daily facts disagree.
+
+    Both inputs have table_name, day, member, events and measure. ``missing``:
+    only actual; ``different``: an unequal measure; ``unsupported``: only
+    stored, on one of the ``judged`` days. Stored rows of other days pass.
+    """
+    keys = ["table_name", "day", "member"]
+    sides = [
+        df.select(*keys, F.col("events").alias(f"{side}_events"), F.col("measure").alias(f"{side}_measure"),
+                  F.lit(True).alias(f"_{side}"))
+        for side, df in (("stored", stored), ("actual", actual))
+    ]
+    both = sides[0].join(sides[1], keys, "full_outer").join(
+        judged.select("day").distinct().withColumn("_judged", F.lit(True)), "day", "left"
+    )
+    equal = F.col("stored_events").eqNullSafe(F.col("actual_events")) & F.col("stored_measure").eqNullSafe(
+        F.col("actual_measure")
+    )
+    status = (
+        F.when(F.col("_stored").isNull(), "missing")
+        .when(F.col("_actual").isNull(), F.when(F.col("_judged"), "unsupported"))
+        .when(~equal, "different")
+    )
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        *keys, "status", "stored_events", "actual_events", "stored_measure", "actual_measure"
+    )
+
+
 # --- integrity -------------------------------------------------------------------
 
 

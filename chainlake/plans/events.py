@@ -445,3 +445,9 @@ ARRIVAL_LATENESS_BY_DAY_SQL = (
     "FROM (" + PARSED_EVENTS_SQL + ") WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND timestamp IS NOT NULL "
     "GROUP BY ALL"
 )
+
+
+def order_delivery_promises(spark: SparkSession, root: str) -> DataFrame:
+    """Every created order's first and current delivery promise, and how far it slipped."""
+    configure(spark)
+    return gold.delivery_promises(silver.pipeline_silver(landed_events(spark, root)))

@@ -224,3 +224,24 @@ def merge_batch_into_silver(spark: SparkSession, silver_root: str, batch: DataFr
     merge_into_silver(lk, batch)
     return lk.silver()
 
+
+def strict_load(spark: SparkSession, landed: DataFrame, silver_path: str, report_path: str) -> DataFrame:
+    """Load only batches whose event times all read; return the refused ones' invalid values.
+
+    A batch is one supplier's rows of one landing day. Refused batches leave
+    no rows in Silver and do not stop the others.
+    """
+    found = silver.refused_batches(landed)
+    lake.replace_table(found, report_path)
+    refused = lake.read(spark, report_path, found.schema)
+    rows = silver.bronze_to_silver(silver.accepted_batches(landed, refused))
+    lake.replace_partitions(rows, silver_path, ["date"], ["timestamp"])
+    return refused
+
+
+def strict_supplier_load(spark: SparkSession, root: str) -> DataFrame:
+    """Silver of all landed events in strict mode."""
+    configure(spark)
+    path = work_dir(spark, "strict-silver")
+    strict_load(spark, landed_events(spark, root), path, work_dir(spark, "refused-batches"))
+    return lake.read(spark, path, SILVER_SCHEMA)

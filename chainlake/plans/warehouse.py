@@ -27,6 +27,7 @@ from chainlake.operators.warehouse import (
     UPDATE,
     DimensionTable,
     FactTable,
+    fact_drift,
     integrity_report,
     merge_fact,
     new_dimension_rows,
@@ -228,12 +229,29 @@ def publish(
     )
 
 
+def _stored_snapshot(wh: Warehouse, totals: DataFrame, snapshot_day: dt.date) -> DataFrame:
+    """Undated totals dated with the snapshot day, written once as several steps of a load read them."""
+    dated, path = totals.withColumn("date", F.lit(snapshot_day)), work_dir(wh.spark, "snapshot")
+    lake.replace_table(dated, path)
+    return lake.read(wh.spark, path, dated.schema)
+
+
+def publish_inventory_snapshot_load(
+    wh: Warehouse, psilver: DataFrame, snapshot_day: dt.date, load_time: Column | None = None
+) -> tuple[int, int]:
+    """Store undated per-SKU low-stock totals as the snapshot of ``snapshot_day``."""
+    load_time = load_time if load_time is not None else load_time_now()
+    alerts = _stored_snapshot(wh, gold.inventory_alerts(psilver), snapshot_day)
+    wh.upsert_dimension(SKUS, alerts.select(F.col("sku").alias("sku_code")))
+    return wh.merge(INVENTORY_ALERTS_DAILY, inventory_load(alerts, wh.read(SKUS.name)), load_time)
+
+
 def publish_delay_snapshot_load(
     wh: Warehouse, psilver: DataFrame, snapshot_day: dt.date, load_time: Column | None = None
 ) -> tuple[int, int]:
     """Store undated per-supplier delay totals as the snapshot of ``snapshot_day``."""
     load_time = load_time if load_time is not None else load_time_now()
-    delays = gold.orders_delayed(psilver, with_parts=True).withColumn("date", F.lit(snapshot_day))
+    delays = _stored_snapshot(wh, gold.orders_delayed(psilver, with_parts=True), snapshot_day)
     wh.upsert_dimension(SUPPLIERS, delays.select(F.col("supplier").alias("name")))
     load = delayed_load(delays, wh.read(SUPPLIERS.name))
     return wh.merge(ORDERS_DELAYED_DAILY, load, load_time)
@@ -319,6 +337,48 @@ def publish_delay_snapshot(spark: SparkSession, root: str, snapshot_day: dt.date
     return out.select("id", "day", "supplier_id", "supplier", "delayed_orders", "avg_delay_days", "created_at")
 
 
+def publish_inventory_snapshot(
+    spark: SparkSession, root: str, snapshot_day: dt.date = dt.date(2026, 3, 10)
+) -> DataFrame:
+    """Publish undated low-stock totals as the snapshot of ``snapshot_day``; return that day."""
+    wh = _new_warehouse(spark, root, [SKUS.name, INVENTORY_ALERTS_DAILY.name])
+    publish_inventory_snapshot_load(wh, _stored_silver(spark, root), snapshot_day)
+    day_rows = wh.read(INVENTORY_ALERTS_DAILY.name).where(F.col("day") == F.lit(snapshot_day))
+    out = _with_name(day_rows, wh.read(SKUS.name), "sku_id", "sku_code", "sku_code")
+    return out.select("id", "day", "sku_id", "sku_code", "low_stock_alerts", "min_threshold", "created_at")
+
+
+def _audited(facts: DataFrame, fact: FactTable, day: str, member: str) -> DataFrame:
+    (events, _), (measure, _) = fact.measures
+    return facts.where(F.col(member).isNotNull()).select(
+        F.lit(fact.name).alias("table_name"),
+        F.col(day).alias("day"),
+        F.col(member).alias("member"),
+        F.col(events).cast("bigint").alias("events"),
+        F.coalesce(F.col(measure).cast("decimal(24,4)"), F.lit(0).cast("decimal(24,4)")).alias("measure"),
+    )
+
+
+def warehouse_drift_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stored daily facts disagree with all landed events; only reads the warehouse."""
+    configure(spark)
+    psilver = _stored_silver(spark, root)
+    tables = gold.dated_gold(psilver)
+    delays = tables["gold_orders_delayed"].withColumn("avg_delay_days", mean_half_away("delay_sum", "delay_count"))
+    actual = (
+        _audited(tables["gold_orders_created"], ORDERS_CREATED_DAILY, "date", "supplier")
+        .unionByName(_audited(delays, ORDERS_DELAYED_DAILY, "date", "supplier"))
+        .unionByName(_audited(tables["gold_inventory_alerts"], INVENTORY_ALERTS_DAILY, "date", "sku"))
+    )
+    stored = None
+    for fact in FACT_TABLES:
+        dim = SUPPLIERS if fact.dim_key == "supplier_id" else SKUS
+        named = _with_name(read_table(spark, root, fact.name), read_table(spark, root, dim.name), fact.dim_key, dim.name_col, "member")
+        rows = _audited(named, fact, "day", "member")
+        stored = rows if stored is None else stored.unionByName(rows)
+    return fact_drift(stored, actual, psilver.select(F.col("date").alias("day")))
+
+
 def gold_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Load the Gold of all landed events into the warehouse; report per table."""
     wh = _new_warehouse(spark, root, list(SCHEMAS))
