@@ -237,12 +237,12 @@ def _by_dimension(
     name: str | None,
     dim_id: int | None,
 ) -> DataFrame:
+    wanted = dim
     if name:
-        wanted = dim.where(F.col(name_col) == F.lit(name)).select(F.col("id").alias(fact_key))
-        facts = facts.join(wanted, fact_key, "left_semi")
-    if dim_id is not None:
-        facts = facts.where(F.col(fact_key) == F.lit(dim_id))
-    return facts
+        wanted = wanted.where(F.col(name_col) == F.lit(name))
+    if dim_id is not None:  # an id stands for its name, which other ids may share
+        wanted = wanted.join(dim.where(F.col("id") == F.lit(dim_id)).select(name_col), name_col, "left_semi")
+    return facts if wanted is dim else facts.join(wanted.select(F.col("id").alias(fact_key)), fact_key, "left_semi")
 
 
 def get_orders_created(

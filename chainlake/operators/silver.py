@@ -62,11 +62,12 @@ def bronze_to_silver(bronze: DataFrame) -> DataFrame:
     (empty strings stay); the time is parsed, an invalid value becoming null
     while the row stays; records equal in every event field (the parsed
     instant, so ``Z``, ``+00:00`` and ``+0000`` agree) count once. Landing
-    metadata such as ``received_at`` is not carried. Text is not altered.
+    metadata such as ``received_at`` is not carried. Text is not altered;
+    numeric ids and types become text.
     """
     require_columns(bronze)
     complete = bronze.dropna(how="any", subset=REQUIRED_COLUMNS)
-    parsed = parse_event_time(complete)
+    parsed = parse_event_time(complete).withColumns({c: F.col(c).cast("string") for c in ("event_id", "event_type")})
     records = parsed.select(*_event_columns(parsed)).dropDuplicates()
     return records.withColumn("date", utc_date("timestamp"))
 

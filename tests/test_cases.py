@@ -121,10 +121,12 @@ def _created(spark, rows):
 
 
 def test_created_orders_count_and_sum(spark):
-    rows = [("EVT-1", "order_created", at("17", "10:00"), "Fornecedor_A", 50),
-            ("EVT-2", "order_created", at("17", "11:00"), "Fornecedor_A", 70)]
-    r = gold.orders_created(_created(spark, rows)).collect()[0]
-    assert (r.total_orders, r.total_qty) == (2, 120)
+    rows = [("c1", "order_created", at("03", "00:00"), "Northmill", 4),
+            ("c2", "order_created", at("03", "23:59"), "Northmill", 9),
+            ("c3", "order_created", at("04", "00:00"), "Northmill", 1),
+            ("c4", "order_created", at("03", "08:15"), "Quarry & Sons", 31)]
+    got = {(r.supplier, r.date.day): (r.total_orders, r.total_qty) for r in gold.orders_created(_created(spark, rows)).collect()}
+    assert got == {("Northmill", 3): (2, 13), ("Northmill", 4): (1, 1), ("Quarry & Sons", 3): (1, 31)}
 
 
 def test_all_null_quantities_sum_to_zero(spark):
@@ -146,11 +148,13 @@ def test_null_supplier_is_its_own_group(spark):
 
 def test_delays_average_whole_days_over_all_dates(spark):
     rows = [
-        ("EVT-1", "order_delayed", at("17", "10:00"), "Fornecedor_B", at("20", "10:00"), at("23", "10:00")),
-        ("EVT-2", "order_delayed", at("18", "10:00"), "Fornecedor_B", at("22", "10:00"), at("24", "10:00")),
+        ("d1", "order_delayed", at("02", "07:30"), "Harbour Tools", at("05", "09:00"), at("12", "09:00")),
+        ("d2", "order_delayed", at("09", "16:45"), "Harbour Tools", at("11", "18:00"), at("12", "20:00")),
+        ("d3", "order_delayed", at("09", "17:00"), "Harbour Tools", at("14", "06:00"), at("15", "05:00")),
+        ("d4", "order_delayed", at("21", "12:10"), "Harbour Tools", at("22", "00:00"), at("30", "00:00")),
     ]
     r = gold.orders_delayed(silver.bronze_to_silver(spark.createDataFrame(rows, DELAYED))).collect()
-    assert len(r) == 1 and (r[0].delayed_orders, r[0].avg_delay_days) == (2, 2.5)
+    assert len(r) == 1 and (r[0].delayed_orders, r[0].avg_delay_days) == (4, 4.0)
 
 
 @pytest.mark.parametrize("hours,days", [(2, 0), (47, 1), (72, 3), (-12, 0), (-36, -1)])
@@ -178,9 +182,11 @@ def test_missing_delivery_counts_but_is_not_averaged(spark):
 
 
 def test_inventory_counts_and_minimum(spark):
-    rows = [("EVT-1", "inventory_low", at("17", "10:00"), "SKU123", 5), ("EVT-2", "inventory_low", at("17", "11:00"), "SKU123", 3)]
-    r = gold.inventory_alerts(silver.bronze_to_silver(spark.createDataFrame(rows, ALERTS))).collect()[0]
-    assert (r.low_stock_alerts, r.min_threshold) == (2, 3)
+    rows = [("a1", "inventory_low", at("06", "05:00"), "hinge-40", 18), ("a2", "inventory_low", at("07", "05:00"), "hinge-40", None),
+            ("a3", "inventory_low", at("08", "05:00"), "hinge-40", 12), ("a4", "inventory_low", at("06", "05:00"), "latch", 40)]
+    got = {r.sku: (r.low_stock_alerts, r.min_threshold) for r in
+           gold.inventory_alerts(silver.bronze_to_silver(spark.createDataFrame(rows, ALERTS))).collect()}
+    assert got == {"hinge-40": (3, 12), "latch": (1, 40)}
 
 
 def test_metrics_whose_columns_are_absent_are_skipped(spark):
@@ -189,7 +195,7 @@ def test_metrics_whose_columns_are_absent_are_skipped(spark):
     mixed = spark.createDataFrame(
         [("EVT-1", "order_created", at("17", "10:00"), "A", None, 100, None, None, None),
          ("EVT-2", "order_delayed", at("17", "12:00"), "B", None, None, at("20", "10:00"), at("23", "10:00"), None),
-         ("EVT-3", "inventory_low", at("17", "15:00"), None, "SKU123", None, None, None, 10)],
+         ("EVT-3", "inventory_low", at("17", "15:00"), None, "latch", None, None, None, 25)],
         MIN + ", supplier string, sku string, qty bigint, old_delivery string, new_delivery string, threshold bigint",
     )
     tables = gold.silver_to_gold(silver.bronze_to_silver(mixed))
@@ -230,6 +236,34 @@ def test_day_filters_are_inclusive_and_empty_name_means_all(spark):
         dt.date(2026, 3, 3), dt.date(2026, 3, 2), dt.date(2026, 3, 1)]
 
 
+def test_delay_and_alert_lists_by_name_and_day(spark):
+    day = [dt.date(2026, 4, d) for d in range(1, 4)]
+    delays = spark.createDataFrame(
+        [(1, day[0], 7, 3, 1.5), (2, day[1], 7, 1, 0.25), (3, day[1], 8, 2, 4.0), (4, day[2], 9, 5, 2.0)],
+        "id bigint, day date, supplier_id bigint, delayed_orders bigint, avg_delay_days double",
+    )
+    suppliers = spark.createDataFrame([(7, "Northmill"), (8, "Quarry"), (9, "Northmill")], "id bigint, name string")
+    by_name = serving.get_orders_delayed(delays, suppliers, supplier="Northmill", start=day[1]).collect()
+    assert [tuple(r) for r in by_name] == [(4, day[2], 9, 5, 2.0), (2, day[1], 7, 1, 0.25)]
+    by_id = serving.get_orders_delayed(delays, suppliers, supplier_id=7).collect()
+    assert [r.id for r in by_id] == [4, 2, 1]  # the name of id 7 has another id too
+    assert [r.id for r in serving.get_orders_delayed(delays, suppliers, end=day[0]).collect()] == [1]
+    alerts = spark.createDataFrame(
+        [(1, day[0], 1, 3, 15), (2, day[2], 1, 1, 20), (3, day[1], 2, 2, 5)],
+        "id bigint, day date, sku_id bigint, low_stock_alerts bigint, min_threshold bigint",
+    )
+    skus = spark.createDataFrame([(1, "latch"), (2, "LATCH")], "id bigint, sku_code string")
+    got = serving.get_inventory_alerts(alerts, skus, sku="latch").collect()
+    assert [tuple(r) for r in got] == [(2, day[2], 1, 1, 20), (1, day[0], 1, 3, 15)]
+    assert serving.get_inventory_alerts(alerts, skus, sku="bolt").count() == 0
+
+
+def test_numeric_ids_and_types_become_text(spark):
+    df = spark.createDataFrame([(41, 2, at("17", "12:00"))], "event_id bigint, event_type int, timestamp string")
+    row = silver.bronze_to_silver(df).collect()[0]
+    assert (row.event_id, row.event_type) == ("41", "2")
+
+
 def test_kpis_of_empty_gold(spark):
     empty_created = spark.createDataFrame([], "supplier string, date date, total_orders bigint, total_qty bigint")
     assert tuple(serving.kpi_order_totals(empty_created).collect()[0]) == (0, 0)
