@@ -4,8 +4,8 @@ The warehouse is a set of Parquet tables: two dimensions (``supplier_registry``
 and ``sku_registry``) and three daily facts partitioned by ``day``. Loads are
 set-based: one anti-join finds unseen names, one full outer join per fact
 merges a load into the days it touches, and dynamic partition overwrite
-rewrites only those days. Ids are deterministic functions of the keys, so a
-replayed load neither duplicates rows nor changes ids.
+rewrites only those days. Ids depend only on the keys, so a replayed load
+neither duplicates rows nor changes ids.
 """
 
 from __future__ import annotations
@@ -62,6 +62,9 @@ class DimensionTable:
 SUPPLIERS = DimensionTable("supplier_registry", "name")
 SKUS = DimensionTable("sku_registry", "sku_code")
 
+# Fact ids hold the day above this many dimension ids.
+MEMBERS = 1 << 33
+
 
 def max_id(table: DataFrame) -> int:
     """Largest id of a table, 0 when it is empty (one scalar to the driver)."""
@@ -104,6 +107,18 @@ def _fail_on_duplicate_keys(load: DataFrame, fact: FactTable) -> DataFrame:
     return load.withColumn(first, F.when(seen > 1, F.raise_error(message)).otherwise(F.col(first)))
 
 
+def new_fact_id(fact: FactTable) -> Column:
+    """The id of a new fact row, computed from its key alone.
+
+    Different keys have different ids, and all exceed the small running
+    numbers of imported rows, so no load needs to look up the ids in use.
+    """
+    member = F.col(fact.dim_key)
+    too_large = F.raise_error(F.concat(F.lit(f"{fact.dim_key} out of range: "), member.cast("string")))
+    days = F.unix_date("day") + 719_163  # 1 for the first day of year 1
+    return days * F.lit(MEMBERS) + F.when(member.between(0, MEMBERS - 1), member).otherwise(too_large)
+
+
 def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time: Column, days: list) -> DataFrame:
     """The touched ``days`` of a fact after merging ``load`` into it.
 
@@ -136,7 +151,7 @@ def merge_fact(current: DataFrame, load: DataFrame, fact: FactTable, load_time:
         .otherwise(F.lit(KEEP))
         .alias("_action"),
     )
-    return assign_new_ids(merged, fact.keys, max_id(current), needs_id=F.col("_action") == INSERT)
+    return merged.withColumn("id", F.coalesce("id", new_fact_id(fact)))
 
 
 def fact_drift(stored: DataFrame, actual: DataFrame, judged: DataFrame) -> DataFrame:

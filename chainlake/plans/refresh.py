@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,7 @@ def refresh(
     lk: Lake,
     wh: Warehouse | None,
     load_time: Column | None = None,
+    load_id: str | None = None,
 ) -> dict[str, int]:
     """Refresh all layers from one landed batch; return the layer row counts.
 
@@ -139,6 +141,8 @@ def refresh(
     for every touched event date; with a warehouse, it is then merged into
     the dimensions and daily facts. Landing counts are observed while the
     rejects are written, Silver and Gold counts while those are written.
+    Rejects are kept by ``load_id``: a load repeated under its id replaces
+    its own; without an id, they are added.
     """
     missing = F.lit(False)
     for c in REQUIRED_COLUMNS:
@@ -152,7 +156,8 @@ def refresh(
         F.count_if(bad_time).alias("rejected"),
     ]
     tagged = landed.withColumn("reason", reason).observe(landing, *metrics)
-    lake.append(tagged.where(F.col("reason").isNotNull()), lk.path("rejects"))
+    rejects = tagged.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id or f"load-{uuid.uuid4().hex}"))
+    lake.replace_partitions(rejects, lk.path("rejects"), ["load_id"], spread=None)
     usable = landed.where(~missing & ~bad_time)
     written = Observation("silver_rows")
     days = merge_into_silver(lk, usable, (written, [F.count(F.lit(1)).alias("rows")]))
@@ -172,11 +177,14 @@ def refresh(
 def refresh_batches(
     spark: SparkSession, batches: dict[str, DataFrame], lk: Lake, wh: Warehouse | None
 ) -> dict[str, dict[str, int] | None]:
-    """Refresh several landed inputs in turn; a failing one is logged and skipped."""
+    """Refresh several landed inputs in turn; a failing one is logged and skipped.
+
+    The name of an input is its load id.
+    """
     results: dict[str, dict[str, int] | None] = {}
     for name, batch in batches.items():
         try:
-            results[name] = refresh(spark, batch, lk, wh)
+            results[name] = refresh(spark, batch, lk, wh, load_id=name)
         except Exception:
             log.exception("refresh of %s failed; continuing with the next input", name)
             results[name] = None
@@ -190,7 +198,9 @@ def _run_full_refresh(spark: SparkSession, root: str, warehouse_tables: list[str
     configure(spark)
     lk = Lake(spark, work_dir(spark, "lake")).create()
     wh = Warehouse(spark, work_dir(spark, "warehouse")).import_tables(root, warehouse_tables)
-    counts = refresh(spark, landed_events(spark, root), lk, wh)
+    counts = refresh_batches(spark, {"supply_events": landed_events(spark, root)}, lk, wh)["supply_events"]
+    if counts is None:
+        raise RuntimeError("the landed events could not be refreshed; the log has the reason")
     return lk, wh, counts
 
 

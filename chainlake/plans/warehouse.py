@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from chainlake.functions.delays import mean_half_away
 from chainlake.operators import gold, serving, silver
@@ -56,6 +58,7 @@ SCHEMAS = {
     "inventory_alerts_daily": INVENTORY_ALERTS_DAILY_SCHEMA,
 }
 FACTS = {f.name: f for f in FACT_TABLES}
+PENDING_SWAP_SCHEMA = StructType().add("staging", StringType())
 
 
 def _cast_to(df: DataFrame, name: str) -> DataFrame:
@@ -106,8 +109,11 @@ class Warehouse:
         When some of the load's days already hold rows, the merged days are
         first written to a staging table and then replace their partitions in
         the fact, so the fact is never read while its own files are being
-        replaced. Days that hold no rows yet are written directly.
+        replaced. A load that dies during the replacement loses nothing: the
+        next one starts by finishing it. Days that hold no rows yet are
+        written directly.
         """
+        self.finish_swap(fact)
         current = self.read(fact.name)
         days = [r.day for r in load.select("day").distinct().collect()]
         merged = merge_fact(current, load, fact, load_time, days)
@@ -133,11 +139,37 @@ class Warehouse:
             lake.replace_table(
                 merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics)
             )
-            staged = lake.read(self.spark, staging, SCHEMAS[fact.name]).select(*fact.columns)
-            lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
+            self._note_swap(fact, staging)
+            self._swap_in(fact, staging)
         metrics = counts.get
         return int(metrics["inserted"]), int(metrics["updated"])
 
+    def _pending_path(self, fact: FactTable) -> str:
+        return self.path(f"pending_swaps/{fact.name}")
+
+    def _note_swap(self, fact: FactTable, staging: str | None) -> None:
+        """Record the staged days that are about to replace those of a fact, or that none are."""
+        note = self.spark.range(0, 1, 1, 1).select(F.lit(staging).cast("string").alias("staging"))
+        lake.replace_table(note, self._pending_path(fact))
+
+    def _swap_in(self, fact: FactTable, staging: str) -> None:
+        staged = lake.read(self.spark, staging, SCHEMAS[fact.name]).select(*fact.columns)
+        lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
+        self._note_swap(fact, None)
+
+    def finish_swap(self, fact: FactTable) -> None:
+        """Complete the replacement of days that an interrupted load left half done, if any."""
+        try:
+            notes = lake.read(self.spark, self._pending_path(fact), PENDING_SWAP_SCHEMA).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        for note in notes:
+            if note.staging is not None:
+                log.warning("finishing the interrupted load of %s from %s", fact.name, note.staging)
+                self._swap_in(fact, note.staging)
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 
@@ -145,22 +177,23 @@ class Warehouse:
 # --- Gold loads --------------------------------------------------------------------------
 
 
+def _by_day(table: DataFrame) -> DataFrame:
+    """Gold keyed by ``day``, from a date or its text; rows without one are no daily facts."""
+    return table.withColumn("date", F.to_date("date")).withColumnRenamed("date", "day").where(F.col("day").isNotNull())
+
+
 def created_load(created: DataFrame, suppliers: DataFrame) -> DataFrame:
-    g = created.withColumnRenamed("date", "day")
-    return resolve_ids(g, suppliers, "supplier", "name", "supplier_id")
+    return resolve_ids(_by_day(created), suppliers, "supplier", "name", "supplier_id")
 
 
 def delayed_load(delays: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Delay Gold (with sum and count of delays) keyed by day and supplier id."""
-    g = delays.withColumnRenamed("date", "day").withColumn(
-        "avg_delay_days", mean_half_away("delay_sum", "delay_count")
-    )
+    g = _by_day(delays).withColumn("avg_delay_days", mean_half_away("delay_sum", "delay_count"))
     return resolve_ids(g, suppliers, "supplier", "name", "supplier_id")
 
 
 def inventory_load(alerts: DataFrame, skus: DataFrame) -> DataFrame:
-    g = alerts.withColumnRenamed("date", "day")
-    return resolve_ids(g, skus, "sku", "sku_code", "sku_id")
+    return resolve_ids(_by_day(alerts), skus, "sku", "sku_code", "sku_id")
 
 
 def supplier_candidates(tables: dict[str, DataFrame]) -> DataFrame:

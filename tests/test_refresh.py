@@ -119,3 +119,21 @@ def test_silver_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     lk.compact([dt.date(2026, 3, 5)])
     assert sorted(map(tuple, lk.silver().collect()), key=repr) == before
     assert files() < many
+
+
+def test_a_repeated_load_replaces_its_own_rejects_only(spark, tmp_path):
+    lk = Lake(spark, str(tmp_path / "lake")).create()
+    received = dt.datetime(2026, 3, 5, 12)
+    for load_id, number in (("monday", 1), ("tuesday", 2), ("monday", 1)):
+        refresh(spark, _landed(spark, [_row(number, "not a time", received)]), lk, None, load_id=load_id)
+    rejects = spark.read.parquet(lk.path("rejects")).collect()
+    assert sorted((r.load_id, r.event_id) for r in rejects) == [("monday", "EVT-1"), ("tuesday", "EVT-2")]
+
+
+def test_gold_of_one_day(spark, tmp_path):
+    lk = Lake(spark, str(tmp_path / "lake")).create()
+    rows = [_row(i, f"2026-03-0{1 + i % 2}T10:00:00Z", dt.datetime(2026, 3, 5, 12)) for i in range(5)]
+    refresh(spark, _landed(spark, rows), lk, None)
+    day = lk.gold_of_day(dt.date(2026, 3, 2))
+    assert [(r.supplier, r.total_orders, r.total_qty) for r in day["gold_orders_created"].collect()] == [("Acme", 2, 4)]
+    assert day["gold_orders_delayed"].count() == 0

@@ -1,6 +1,7 @@
 """Warehouse loads: dimension upserts, key-based merges, replay and integrity."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,47 @@ def test_delay_snapshot_replaces_only_that_day_and_those_suppliers(spark, wh):
     assert beta.id == before[(snap, ids["Beta"])].id and beta.created_at == before[(snap, ids["Beta"])].created_at
     assert after[(snap, ids["Gamma"])] == before[(snap, ids["Gamma"])]
     assert after[(other, ids["Beta"])] == before[(other, ids["Beta"])]
+
+
+def test_a_load_that_died_between_deleting_and_writing_days_loses_no_row(spark, wh, monkeypatch):
+    import shutil
+
+    from chainlake.sources import lake
+
+    wh.merge(ORDERS_CREATED_DAILY, _load(spark, [(DAY, 1, 5, 50), (DAY, 2, 1, 10)]), load_time(1))
+    before, write = _facts(wh), lake.replace_partitions
+
+    def dies(df, path, *args, **kwargs):
+        shutil.rmtree(f"{path}/day={DAY}")
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(lake, "replace_partitions", dies)
+    with pytest.raises(RuntimeError, match="lost"):
+        wh.merge(ORDERS_CREATED_DAILY, _load(spark, [(DAY, 1, 3, 30)]), load_time(2))
+    monkeypatch.setattr(lake, "replace_partitions", write)
+    assert not _facts(wh)
+    assert wh.merge(ORDERS_CREATED_DAILY, _load(spark, [(DAY, 1, 3, 30)]), load_time(3)) == (0, 1)
+    after = _facts(wh)
+    assert after[(DAY, 2)] == before[(DAY, 2)]
+    changed, first = after[(DAY, 1)], before[(DAY, 1)]
+    assert (changed.total_orders, changed.id, changed.created_at) == (3, first.id, first.created_at)
+
+
+def test_loads_take_text_days_and_leave_out_rows_without_a_day(spark):
+    from chainlake.plans.warehouse import created_load
+
+    created = spark.createDataFrame([("A", "2026-03-05", 1, 2), ("A", None, 3, 4)],
+                                    "supplier string, date string, total_orders bigint, total_qty bigint")
+    suppliers = spark.createDataFrame([(7, "A")], "id bigint, name string")
+    assert [(r.day, r.supplier_id, r.total_qty) for r in created_load(created, suppliers).collect()] == [(DAY, 7, 2)]
+
+
+def test_a_merge_reads_only_the_days_of_its_load(spark, wh):
+    from chainlake.operators.warehouse import merge_fact
+
+    other = DAY + dt.timedelta(days=1)
+    wh.merge(ORDERS_CREATED_DAILY, _load(spark, [(DAY, 1, 5, 50), (other, 1, 5, 50)]), load_time(1))
+    merged = merge_fact(wh.read("orders_created_daily"), _load(spark, [(DAY, 1, 5, 50)]), ORDERS_CREATED_DAILY, load_time(1), [DAY])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert len(filters) == 1 and re.search(rf"day#\d+ (=|IN) \(?{DAY}", filters[0]), filters
