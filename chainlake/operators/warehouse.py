@@ -200,12 +200,13 @@ def _shared_value_rows(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _ids_and_nulls(df: DataFrame) -> DataFrame:
-    """Shared-id rows and rows with a null anywhere, in one aggregation by id."""
+    """Two checks from one aggregation by id: rows sharing an id, and rows with a null anywhere."""
     per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.count_if(_any_null(df)).alias("nulls"))
-    return per_id.agg(
+    both = per_id.agg(
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_id"),
         F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_value"),
     )
+    return both.unpivot([], ["duplicate_id", "null_value"], "check_name", "violations")
 
 
 def _missing_dimension(fact: DataFrame, dim: DataFrame, fact_key: str) -> DataFrame:
@@ -224,40 +225,23 @@ def integrity_report(
     with a null anywhere; ``missing_dimension`` counts facts whose dimension
     id has no row. Zero means the check passed.
     """
-    def by_id(table: str, df: DataFrame) -> list[tuple[str, str, DataFrame]]:
-        both = _ids_and_nulls(df)
-        return [
-            (table, "duplicate_id", both.select(F.col("duplicate_id").alias("violations"))),
-            (table, "null_value", both.select(F.col("null_value").alias("violations"))),
-        ]
-
-    sup_id, sup_null = by_id("supplier_registry", suppliers)
-    sku_id, sku_null = by_id("sku_registry", skus)
-    parts: list[tuple[str, str, DataFrame]] = [
-        sup_id,
-        ("supplier_registry", "duplicate_name", _shared_value_rows(suppliers, ["name"])),
-        sup_null,
-        sku_id,
-        ("sku_registry", "duplicate_code", _shared_value_rows(skus, ["sku_code"])),
-        sku_null,
-    ]
+    parts: list[tuple[str, DataFrame]] = []
+    for table, df, check, name in (
+        ("supplier_registry", suppliers, "duplicate_name", "name"),
+        ("sku_registry", skus, "duplicate_code", "sku_code"),
+    ):
+        parts += [(table, _ids_and_nulls(df)), (table, _shared_value_rows(df, [name]).withColumn("check_name", F.lit(check)))]
     for fact in FACT_TABLES:
         df = facts[fact.name]
         dim = suppliers if fact.dim_key == "supplier_id" else skus
-        fact_id, fact_null = by_id(fact.name, df)
         parts += [
-            fact_id,
-            (fact.name, "duplicate_key", _shared_value_rows(df, fact.keys)),
-            fact_null,
-            (fact.name, "missing_dimension", _missing_dimension(df, dim, fact.dim_key)),
+            (fact.name, _ids_and_nulls(df)),
+            (fact.name, _shared_value_rows(df, fact.keys).withColumn("check_name", F.lit("duplicate_key"))),
+            (fact.name, _missing_dimension(df, dim, fact.dim_key).withColumn("check_name", F.lit("missing_dimension"))),
         ]
     rows = [
-        part.select(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.col("violations").cast("bigint").alias("violations"),
-        )
-        for table, check, part in parts
+        part.select(F.lit(table).alias("table_name"), "check_name", F.col("violations").cast("bigint").alias("violations"))
+        for table, part in parts
     ]
     out = rows[0]
     for r in rows[1:]:

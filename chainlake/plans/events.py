@@ -7,11 +7,12 @@ the tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chainlake.functions.timestamps import utc_date
+from chainlake.functions.delays import delay_days
+from chainlake.functions.timestamps import parse_iso_instant, utc_date
 from chainlake.operators import gold, serving, silver
 from chainlake.plans.expected_sql import (
     EVENT_FIELDS_SQL,
@@ -338,45 +339,39 @@ def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def daily_dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard headlines per landing day, from that day's landed rows alone.
 
-    Rows are split by the UTC date of ``received_at``; Silver and the three
-    Gold tables are built per landing day by adding that day to every group
-    key, so all days run in one set of aggregations rather than a loop.
+    Rows are split by the UTC date of ``received_at`` and deduplicated once
+    within it. One aggregation then serves all three kinds of event: created
+    and delayed orders by supplier, low-stock alerts by SKU.
     """
     configure(spark)
     landed = landed_events(spark, root).withColumn("ingest_date", utc_date("received_at"))
-    days = landed.select("ingest_date").distinct()
+    kind = F.col("event_type")
     complete = landed.dropna(how="any", subset=["event_id", "event_type", "timestamp"])
-    parsed = silver.parse_event_time(complete).drop("received_at")
-    day_silver = parsed.dropDuplicates().withColumn("date", utc_date("timestamp"))
-
-    created = day_silver.where(F.col("event_type") == "order_created").groupBy("ingest_date", "supplier", "date").agg(
-        F.count(F.lit(1)).alias("total_orders"), F.coalesce(F.sum("qty"), F.lit(0)).alias("total_qty")
-    )
-    created_kpi = (
-        created.groupBy("ingest_date", "supplier")
-        .agg(F.sum("total_orders").alias("orders"), F.sum("total_qty").alias("qty"))
-        .groupBy("ingest_date")
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            F.sum("qty").alias("total_qty"),
-            F.avg("orders").alias("avg_orders_per_supplier"),
-        )
-    )
-    delayed = gold.delayed_rows(day_silver).groupBy("ingest_date", "supplier").agg(
-        F.count(F.lit(1)).alias("delayed_orders"), F.avg("delay_days").alias("avg_delay_days")
-    )
-    delayed_kpi = delayed.groupBy("ingest_date").agg(
-        F.sum("delayed_orders").alias("delayed_orders"), F.avg("avg_delay_days").alias("avg_delay_days")
+    used = complete.where(kind.isin(gold.ORDER_CREATED, gold.ORDER_DELAYED, gold.INVENTORY_LOW))
+    records = silver.parse_event_time(used).drop("received_at").dropDuplicates()
+    delays = records.withColumns({c: parse_iso_instant(c) for c in ("old_delivery", "new_delivery")})
+    by_member = delays.groupBy(
+        "ingest_date", "event_type", F.when(kind == gold.INVENTORY_LOW, F.col("sku")).otherwise(F.col("supplier")).alias("member")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("qty").alias("qty"),
+        F.avg(delay_days("old_delivery", "new_delivery")).alias("delay"),
+        F.min("threshold").alias("threshold"),
     )
-    alerts = day_silver.where(F.col("event_type") == "inventory_low").groupBy("ingest_date", "sku").agg(
-        F.count(F.lit(1)).alias("low_stock_alerts"), F.min("threshold").alias("min_threshold")
-    )
-    alerts_kpi = alerts.groupBy("ingest_date").agg(
-        F.sum("low_stock_alerts").alias("low_stock_alerts"), F.min("min_threshold").alias("min_threshold")
-    )
-    out = days.join(created_kpi, "ingest_date", "left").join(delayed_kpi, "ingest_date", "left").join(
-        alerts_kpi, "ingest_date", "left"
+
+    def of(event_type: str, column: str) -> Column:
+        return F.when(kind == event_type, F.col(column))
+
+    headlines = by_member.groupBy("ingest_date").agg(
+        F.sum(of(gold.ORDER_CREATED, "events")).alias("total_orders"),
+        F.sum(of(gold.ORDER_CREATED, "qty")).alias("total_qty"),
+        F.avg(of(gold.ORDER_CREATED, "events")).alias("avg_orders_per_supplier"),
+        F.sum(of(gold.ORDER_DELAYED, "events")).alias("delayed_orders"),
+        F.avg(of(gold.ORDER_DELAYED, "delay")).alias("avg_delay_days"),
+        F.sum(of(gold.INVENTORY_LOW, "events")).alias("low_stock_alerts"),
+        F.min(of(gold.INVENTORY_LOW, "threshold")).alias("min_threshold"),
     )
+    out = landed.select("ingest_date").distinct().join(headlines, "ingest_date", "left")
     return out.select(
         "ingest_date",
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),

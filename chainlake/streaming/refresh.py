@@ -96,7 +96,7 @@ class EventStore:
             return []
         stored = self.stored_rows().where(F.col("date").isin(days))
         fresh = silver.unseen(batch, stored, [*EVENT_COLUMNS, "date"], time_col="first_msg_ts")
-        lake.append(fresh.select(*RECORDS_SCHEMA.fieldNames()), self.records_path, ["date"])
+        lake.append_sorted(fresh.select(*RECORDS_SCHEMA.fieldNames()), self.records_path, ["date"], ["timestamp"])
         return days
 
     def compact(self, days: list[dt.date]) -> None:
@@ -110,12 +110,15 @@ class EventStore:
         """Recompute dated Gold for ``days`` from all their records; return it."""
         if not days:
             return {}
-        records = self.records(days)
+        records = self.records(days).persist()  # read and deduplicated once for all tables
         out = {}
-        for name, table in gold.dated_gold(records).items():
-            key = "sku" if "sku" in table.columns else "supplier"
-            lake.replace_partitions(table, self.gold_path(name), ["date"], [key])
-            out[name] = self.gold(name).where(F.col("date").isin(days))
+        try:
+            for name, table in gold.dated_gold(records).items():
+                key = "sku" if "sku" in table.columns else "supplier"
+                lake.replace_partitions(table, self.gold_path(name), ["date"], [key])
+                out[name] = self.gold(name).where(F.col("date").isin(days))
+        finally:
+            records.unpersist()
         return out
 
 
