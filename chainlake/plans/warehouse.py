@@ -82,6 +82,8 @@ class Warehouse:
         """Create all five tables empty (a new warehouse)."""
         for name, schema in SCHEMAS.items():
             lake.create_empty(self.spark, self.path(name), schema, ["day"] if name in FACTS else None)
+            if name in FACTS:
+                self._note_swap(FACTS[name], None)
         return self
 
     def import_tables(self, source_dir: str, names: list[str]) -> Warehouse:
@@ -90,6 +92,7 @@ class Warehouse:
             df = _cast_to(read_table(self.spark, source_dir, name), name)
             if name in FACTS:
                 lake.replace_table(df, self.path(name), partition_by=["day"], sort_by=[FACTS[name].dim_key])
+                self._note_swap(FACTS[name], None)
             else:
                 lake.replace_table(df, self.path(name))
         return self
@@ -162,7 +165,7 @@ class Warehouse:
         try:
             notes = lake.read(self.spark, self._pending_path(fact), PENDING_SWAP_SCHEMA).collect()
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
+            if error.getCondition() != "PATH_NOT_FOUND":  # a warehouse from before loads took notes
                 raise
             return
         for note in notes:
