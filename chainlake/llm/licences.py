@@ -48,6 +48,9 @@ KNOWN = (
 SPELLINGS = (("licenc", "licens"), ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("merchantibility", "merchantability"), ("copyright owner", "copyright holder"))
 
 
+# Up to so many known wordings (about 5 MB of digests) are sent to all tasks, so that texts need no shuffle.
+BROADCAST_WORDINGS = 50_000
+
 # Every known wording holds one of these words, so that texts and lines without any are no licence.
 SCREEN = r"(?i)licen[cs]|permission"
 
@@ -66,6 +69,8 @@ def scan(documents: DataFrame, known: DataFrame, screen: str = SCREEN) -> DataFr
 
     `known` (licence, text) holds one row for each wording of a licence, which must match `screen`."""
     digests = known.select("licence", canonical_digest(F.col("text")).alias("digest")).where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
+    if known.count() <= BROADCAST_WORDINGS:
+        digests = F.broadcast(digests)
     whole = documents.select("doc_id", F.when(F.col("text").rlike(screen), canonical_digest(F.col("text"))).alias("digest")).join(digests, "digest", "left").select("doc_id", "licence")
     lines = documents.select("doc_id", F.explode(F.filter(F.split("text", "\n"), lambda line: line.rlike(screen))).alias("line")).select("doc_id", canonical_digest(F.col("line")).alias("digest"))
     notices = lines.join(digests, "digest").groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
