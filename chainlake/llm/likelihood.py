@@ -7,7 +7,7 @@ words are joined apart.
 
 1. Words are counted over all training texts.
 2. Baum-Welch: tasks sum expected counts of states and symbols, which are added up across partitions.
-   First rounds over a part of the texts find the states, and the last goes over all of them.
+   Every round goes over all training texts, whose symbols are stored once.
 3. Every text is cut into stretches, whose transfer matrices are scaled and multiplied in order: that is
    the forward recursion over the whole text, whatever its length.
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from .language import held_out
 from .tables import stored
-from .text import Words, blocks, hashes, mix, split, sums
+from .text import Words, blocks, hashes, mix, raw_bytes, split, sums
 
 STATES = 8
 COMMON = 4096
@@ -38,8 +38,9 @@ SYMBOLS = END + 1
 STRETCH = 256
 # Counts of so many of the commonest words are looked up in each task, 4 MB; those of all others are joined.
 LOOKED_UP = 1 << 18
-SEARCH_ROUNDS = 8
-SEARCH_TEXTS = 4000
+ROUNDS = 9
+# Symbols are taken in blocks of so many bytes, two for each.
+LINE_BYTES = 1 << 19
 
 
 def _groups(words: Words, at: np.ndarray) -> np.ndarray:
@@ -134,44 +135,59 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.
     line, start, length = stretches(symbols, first)
     order = np.argsort(-length, kind="stable")
     start, length = start[order], length[order]
-    emits, steps = np.ascontiguousarray(model.emits.T), int(length.max()) if len(length) else 0
-    live = [int(np.searchsorted(-length, -i, side="left")) for i in range(steps)]
-    ahead, state = [], np.tile(model.start(), (len(start), 1))
-    for i in range(steps):
-        state = (state[: live[i]] @ model.moves if i else state) * emits[line[start[: live[i]] + i]]
-        state /= state.sum(axis=1, keepdims=True)
-        ahead.append(state)
-    moves, emitted = np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS))
-    behind = np.ones((len(start), STATES))
-    for i in reversed(range(steps)):
-        share = ahead[i] * behind[: live[i]]
-        share /= share.sum(axis=1, keepdims=True)
-        at = line[start[: live[i]] + i]
-        for s in range(STATES):
-            emitted[s] += np.bincount(at, share[:, s], SYMBOLS)
-        if i:
-            onward = emits[at] * behind[: live[i]]
-            before = ahead[i - 1][: live[i]]
-            total = np.einsum("is,is->i", before @ model.moves, onward)
-            moves += model.moves * ((before / total[:, None]).T @ onward)
-            behind[: live[i]] = onward @ model.moves.T
-            behind[: live[i]] /= behind[: live[i]].sum(axis=1, keepdims=True)
-    return np.concatenate([moves.ravel(), emitted.ravel()])
-
-
-def baum_welch_round(texts: DataFrame, model: Model) -> None:
-    """Re-estimates the model in place from the expected counts over all texts."""
+    live = np.searchsorted(-length, -np.arange(length.max() if len(length) else 0), side="left")
+    # Symbol i of all stretches that have one stands in columns bounds[i] to bounds[i + 1].
+    bounds = np.concatenate([[0], np.cumsum(live)]).astype(np.int64)
+    steps = [slice(*pair) for pair in zip(bounds[:-1], bounds[1:])]
+    at = np.concatenate([line[start[:n] + i] for i, n in enumerate(live)] or [line])
+    # A row for each state. Shares are scaled at every step, so that single precision holds them; sums are double.
+    back = model.moves.astype(np.float32)
+    onward = model.emits.astype(np.float32).take(at, axis=1)
+    ahead, behind = np.empty_like(onward), np.ones_like(onward)
+    for i, now in enumerate(steps):
+        came = back.T @ ahead[:, bounds[i - 1] : bounds[i - 1] + live[i]] if i else model.start().astype(np.float32)[:, None]
+        state = came * onward[:, now]
+        scale = 1 / state.sum(axis=0)
+        np.multiply(state, scale, out=ahead[:, now])
+        onward[:, now] *= scale
+    # With the scales of the way ahead, ahead * behind adds up to 1 over the states.
+    moves = np.zeros((STATES, STATES))
+    for i in range(len(steps) - 1, 0, -1):
+        before = slice(bounds[i - 1], bounds[i - 1] + live[i])
+        after = onward[:, steps[i]] * behind[:, steps[i]]
+        moves += ahead[:, before] @ after.T
+        behind[:, before] = back @ after
+    ahead *= behind
+    return np.concatenate([(model.moves * moves).ravel(), *(np.bincount(at, share, SYMBOLS) for share in ahead)])
+
+
+def symbol_lines(texts: DataFrame, model: Model) -> DataFrame:
+    """The symbols of each text as 16-bit numbers, stored so that no round has to split and look up words."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STATES * (STATES + SYMBOLS))
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             words = split(batch.column("text"))
-            total += expected_counts(shared.value, shared.value.look_up(words)[1], words.first)
+            data = shared.value.look_up(words)[1].astype("<i2")
+            offsets = (2 * words.first).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])], names=["symbols"])
+
+    return stored(texts.select("text").mapInArrow(looked_up, "symbols binary"), "model-symbols")
+
+
+def baum_welch_round(lines: DataFrame, model: Model) -> None:
+    """Re-estimates the model in place from the expected counts over all lines of symbols."""
+    shared = lines.sparkSession.sparkContext.broadcast(model)
+
+    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(STATES * (STATES + SYMBOLS))
+        for batch in blocks(batches, "symbols", LINE_BYTES):
+            data, offsets = raw_bytes(batch.column("symbols"))
+            total += expected_counts(shared.value, data.view("<i2"), offsets // 2)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["cell", "value"])
 
     total = np.zeros(STATES * (STATES + SYMBOLS))
-    cells = texts.select("text").mapInArrow(expected, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    cells = lines.mapInArrow(expected, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
     total[cells["cell"]] = cells["value"]
     moves, emitted = total[: STATES**2].reshape(STATES, STATES) + 0.1, total[STATES**2 :].reshape(STATES, SYMBOLS)
     model.moves = moves / moves.sum(axis=1, keepdims=True)
@@ -196,11 +212,9 @@ def fit(texts: DataFrame, counts: DataFrame, seed: int = 1) -> Model:
     emits = rng.gamma(2.0, size=(STATES, SYMBOLS))
     model = Model(keys[order], top["n"].to_numpy(np.int64)[order], top["symbol"].to_numpy(np.int64)[order], sizes, number, moves, emits / emits.sum(axis=1, keepdims=True))
     if number:
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, SEARCH_TEXTS / number) * (1 << 30))
-        sample = stored(texts.where(part).select("text"), "model-texts")
-        for _ in range(SEARCH_ROUNDS):
-            baum_welch_round(sample, model)
-        baum_welch_round(texts, model)
+        lines = symbol_lines(texts, model)
+        for _ in range(ROUNDS):
+            baum_welch_round(lines, model)
     return model
 
 

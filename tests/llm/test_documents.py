@@ -1,6 +1,7 @@
 """Corpus operators on small tables against plain Python versions. All texts are made up for the tests."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -114,6 +115,30 @@ def test_base_likelihood_equals_plain_python(documents, rows):
         assert found[i]["n_known"] == sum(counts[x] > 0 for x in w) and found[i]["score"] < 0
 
 
+def test_every_round_of_the_likelihood_model_sees_all_texts(spark, monkeypatch):
+    texts, seen = spark.range(6000).selectExpr("id AS doc_id", "concat('word', id % 7) AS text"), []
+    monkeypatch.setattr(likelihood, "baum_welch_round", lambda lines, model: seen.append(lines.count()))
+    likelihood.fit(texts, likelihood.count_words(texts))
+    assert len(seen) > 1 and set(seen) == {6000}
+
+
+def test_expected_counts_equal_sums_over_all_paths():
+    rng = np.random.default_rng(3)
+    moves, emits = rng.random((likelihood.STATES, likelihood.STATES)), rng.random((likelihood.STATES, likelihood.SYMBOLS))
+    model = likelihood.Model(*[None] * 4, 3, moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=1, keepdims=True))
+    texts = [[5, 9], [], [9]]
+    found = likelihood.expected_counts(model, np.array(sum(texts, [])), np.array([0, 2, 2, 3]))
+    moved, emitted = np.zeros_like(moves), np.zeros_like(emits)
+    for line in ([*text, likelihood.END] for text in texts):
+        paths = list(itertools.product(range(likelihood.STATES), repeat=len(line)))
+        chance = [model.start()[p[0]] * np.prod([model.emits[s, x] for s, x in zip(p, line)]) * np.prod([model.moves[pair] for pair in itertools.pairwise(p)]) for p in paths]
+        for path, share in zip(paths, np.array(chance) / sum(chance)):
+            np.add.at(emitted, (list(path), line), share)
+            for pair in itertools.pairwise(path):
+                moved[pair] += share
+    assert found == pytest.approx(np.concatenate([moved.ravel(), emitted.ravel()]), abs=1e-5)
+
+
 def test_language_and_quality_cover_odd_texts(documents, rows):
     found = {r["doc_id"]: r for r in language.identified(documents, language.fit(documents)).collect()}
     assert len(found) == len(rows)
