@@ -8,8 +8,9 @@ Jensen-Shannon distance (square root of the divergence in bits: 0 equal, 1 disjo
 Short texts have noisy histograms, so each comparison counts only from a minimum length on.
 Only built-in functions run; nothing is shuffled but one row of sums per task and language.
 
-Defined results: a null, empty or blank text has all counts 0 and fails the base rules; a text without
-references to compare with passes the comparison; repeated rows are judged one by one.
+Defined results: a null, empty or blank text has all counts 0 and fails the base rules; a text whose
+language has too few documents for a reference passes the comparison, and one without a label is compared
+with all references; repeated rows are judged one by one.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
+# The mean of so many documents is far less noisy than the texts compared with it.
+LEAST_DOCUMENTS = 20
+
 # Distances beyond which a text is no ordinary language: base + noise / sqrt(words), as short texts have noisy histograms.
 MIN_COMPARED_WORDS = 50
 CHARACTER_LIMIT = (0.13, 0.75)
@@ -97,44 +101,40 @@ def _shares(counts: Column) -> Column:
     return F.transform(counts, lambda x: F.coalesce(F.try_divide(x.cast("double"), total), F.lit(0.0)))
 
 
-def references(measures: DataFrame, language: str = "lang", least_share: float = 0.01) -> list[tuple[list[float], list[float]]]:
-    """For every language of at least that share of the labelled documents, its two mean histograms.
-
-    The share bounds the number of languages, and so what the driver gets."""
-    n = F.count("*")
+def references(measures: DataFrame, language: str = "lang") -> DataFrame:
+    """One row with `_references`: language and mean histograms of every language with enough labelled documents."""
     names = ("characters", "common")
     width = {"characters": len(RARE_CLASSES) + 3, "common": len(COMMON_WORDS) + 1}
-    shares = measures.where(F.col(language).isNotNull() & (F.col("n_words") >= MIN_WORDS)).select(F.col(language), *(_shares(F.col(c)).alias(c) for c in names))
-    sums = stored(shares.groupBy(language).agg(n.alias("n"), *(F.avg(F.get(c, F.lit(i))).alias(f"{c}_{i}") for c in names for i in range(width[c]))), "language-references")
-    total = sums.agg(F.sum("n")).first()[0] or 0
-    rows = sums.where(F.col("n") >= least_share * total).orderBy(language).collect()
-    return [tuple([r[f"{c}_{i}"] for i in range(width[c])] for c in names) for r in rows]
+    shares = measures.where(F.col(language).isNotNull() & (F.col("n_words") >= MIN_WORDS)).select(F.col(language).alias("language"), *(_shares(F.col(c)).alias(c) for c in names))
+    means = shares.groupBy("language").agg(F.count("*").alias("n"), *(F.avg(F.get(c, F.lit(i))).alias(f"{c}_{i}") for c in names for i in range(width[c])))
+    known = means.where(F.col("n") >= LEAST_DOCUMENTS).select(F.struct("language", *(F.array(*(f"{c}_{i}" for i in range(width[c]))).alias(c) for c in names)).alias("reference"))
+    return stored(known.agg(F.sort_array(F.collect_list("reference")).alias("_references")), "language-references")
 
 
-def jensen_shannon(shares: Column, reference: list[float]) -> Column:
+def jensen_shannon(shares: Column, reference: Column) -> Column:
     """The distance of two distributions, from 0 to 1."""
 
     def part(p: Column, q: Column) -> Column:
         gain = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
         return (gain(p) + gain(q)) / 2
 
-    total = F.aggregate(F.zip_with(shares, F.array(*map(F.lit, reference)), part), F.lit(0.0), lambda a, b: a + b)
+    total = F.aggregate(F.zip_with(shares, reference, part), F.lit(0.0), lambda a, b: a + b)
     return F.sqrt(F.greatest(total, F.lit(0.0)))
 
 
 def judged(documents: DataFrame, language: str = "lang") -> DataFrame:
     """`documents` (text, lang, ...) with the counts, the distances to the nearest language, base_failed and kept."""
     measures = stored(measured(documents).drop("text"), "rule-measures")
-    nearest = {}
-    known = references(measures, language)
-    for i, name in enumerate(("characters", "common")):
-        distances = [jensen_shannon(F.col(f"_{name}"), r[i]) for r in known]
-        nearest[f"{name}_distance"] = F.least(*distances, F.lit(1.0)) if distances else F.lit(0.0)
-    shared = measures.withColumns({f"_{c}": _shares(F.col(c)) for c in ("characters", "common")}).withColumns(nearest)
+    compared = F.col(language).isNull() | F.exists("_references", lambda r: r["language"] == F.col(language))
+    shared = measures.crossJoin(F.broadcast(references(measures, language))).withColumns({f"_{c}": _shares(F.col(c)) for c in ("characters", "common")})
+    nearest = {
+        f"{c}_distance": F.when(compared, F.array_min(F.transform("_references", lambda r: jensen_shannon(F.col(f"_{c}"), r[c])))) for c in ("characters", "common")
+    }
+    shared = shared.withColumns({name: F.coalesce(distance, F.lit(0.0)) for name, distance in nearest.items()})
     beyond = [F.col(f"{c}_distance") > base + noise / F.sqrt("n_words") for c, (base, noise) in (("characters", CHARACTER_LIMIT), ("common", COMMON_WORD_LIMIT))]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     odd = (F.col("n_words") >= MIN_COMPARED_WORDS) & (beyond[0] | beyond[1])
-    return shared.withColumns({"base_failed": failed, "kept": ~failed & ~odd}).drop("_characters", "_common", "characters", "common")
+    return shared.withColumns({"base_failed": failed, "kept": ~failed & ~odd}).drop("_characters", "_common", "_references", "characters", "common")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,25 @@ def test_rule_counts_equal_plain_python(spark, documents, rows):
     assert (found[900]["n_dup_lines"], found[900]["n_repeat_words"], found[900]["n_symbols"]) == (1, 18, 2)
 
 
+@pytest.fixture(scope="module")
+def verdicts(spark):
+    """Which documents are kept of many in English, a few in Russian, fewer in Greek, and one of unusual words."""
+    rng = random.Random(7)
+
+    def text(letters, common=()):
+        return " ".join(rng.choice(common) if common and rng.random() < 0.4 else "".join(rng.choices(letters, k=5)) for _ in range(80))
+
+    rows = [(i, text("abcdefghi", ("the", "of", "and", "to")), "en") for i in range(4000)]
+    rows += [(5000 + i, text("абвгдежзи"), "ru") for i in range(30)] + [(6000 + i, text("αβγδεζηθι"), "el") for i in range(3)]
+    rows += [(7000, text("abcdefghi"), "en"), (7001, text("абвгдежзи"), None)]
+    judged = divergence.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    return {r["doc_id"]: r["kept"] for r in judged.select("doc_id", "kept").collect()}
+
+
+def test_small_languages_are_not_measured_against_large_ones(verdicts):
+    assert all(verdicts[i] for i in [*range(5000, 5030), *range(6000, 6003), 7001])
+
+
 def test_base_likelihood_equals_plain_python(documents, rows):
     teaches = F.col("doc_id") % 2 == 0
     found = {r["doc_id"]: r for r in likelihood.likelihoods(documents, teaches).collect()}
