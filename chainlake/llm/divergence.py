@@ -127,14 +127,15 @@ def judged(documents: DataFrame, language: str = "lang") -> DataFrame:
     measures = stored(measured(documents).drop("text"), "rule-measures")
     compared = F.col(language).isNull() | F.exists("_references", lambda r: r["language"] == F.col(language))
     shared = measures.crossJoin(F.broadcast(references(measures, language))).withColumns({f"_{c}": _shares(F.col(c)) for c in ("characters", "common")})
-    nearest = {
-        f"{c}_distance": F.when(compared, F.array_min(F.transform("_references", lambda r: jensen_shannon(F.col(f"_{c}"), r[c])))) for c in ("characters", "common")
-    }
-    shared = shared.withColumns({name: F.coalesce(distance, F.lit(0.0)) for name, distance in nearest.items()})
-    beyond = [F.col(f"{c}_distance") > base + noise / F.sqrt("n_words") for c, (base, noise) in (("characters", CHARACTER_LIMIT), ("common", COMMON_WORD_LIMIT))]
+    # Both distances are to the same language: the one whose limits the text meets best, or exceeds least.
+    limits = {c: base + noise / F.sqrt(F.greatest("n_words", F.lit(1))) for c, (base, noise) in (("characters", CHARACTER_LIMIT), ("common", COMMON_WORD_LIMIT))}
+    distances = F.transform("_references", lambda r: F.struct(*(jensen_shannon(F.col(f"_{c}"), r[c]).alias(c) for c in limits)))
+    ordered = F.transform(distances, lambda d: F.struct(F.greatest(*(d[c] - limit for c, limit in limits.items())).alias("beyond"), *(d[c].alias(c) for c in limits)))
+    shared = shared.withColumn("_nearest", F.when(compared, F.array_min(ordered)))
+    shared = shared.withColumns({f"{c}_distance": F.coalesce(F.col("_nearest")[c], F.lit(0.0)) for c in limits})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    odd = (F.col("n_words") >= MIN_COMPARED_WORDS) & (beyond[0] | beyond[1])
-    return shared.withColumns({"base_failed": failed, "kept": ~failed & ~odd}).drop("_characters", "_common", "_references", "characters", "common")
+    odd = (F.col("n_words") >= MIN_COMPARED_WORDS) & (F.coalesce(F.col("_nearest")["beyond"], F.lit(0.0)) > 0)
+    return shared.withColumns({"base_failed": failed, "kept": ~failed & ~odd}).drop("_characters", "_common", "_references", "_nearest", "characters", "common")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

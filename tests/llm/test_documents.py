@@ -123,6 +123,10 @@ def test_small_languages_are_not_measured_against_large_ones(verdicts):
     assert all(verdicts[i] for i in [*range(5000, 5030), *range(6000, 6003), 7001])
 
 
+def test_one_language_must_be_near_in_both_histograms(verdicts):
+    assert not verdicts[7000]
+
+
 def test_base_likelihood_equals_plain_python(documents, rows):
     teaches = F.col("doc_id") % 2 == 0
     found = {r["doc_id"]: r for r in likelihood.likelihoods(documents, teaches).collect()}
