@@ -198,6 +198,24 @@ def test_licences_ignore_spelling_and_copyright_lines(spark):
     assert found == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"])}
 
 
+def test_longer_licences_their_headers_and_reserved_rights_are_found(spark):
+    known = spark.createDataFrame(list(licences.KNOWN), "licence string, text string")
+    names = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense")
+    whole = {name: next(text for licence, text in licences.KNOWN if licence == name and len(text) > 1000) for name in names}
+    header = """Some text.
+
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# More text."""
+    texts = {**{name: f"Copyright (c) 2020 Nobody\nAll rights reserved.\n\n{text}" for name, text in whole.items()}, "header": header, "line": "Some text.\nAll rights reserved.", "same line": "Text.\n(c) 2020 Nobody. All rights reserved."}
+    found = {r["doc_id"]: (r["licence"], r["notices"]) for r in licences.scan(spark.createDataFrame(list(texts.items()), "doc_id string, text string"), known).collect()}
+    assert {name: found[name][0] for name in names} == {name: name for name in names}
+    assert found["header"] == (None, ["GPL-3.0"]) and found["line"] == found["same line"] == (None, ["All-Rights-Reserved"])
+
+
 def test_checksum_decides_what_is_held_out(documents):
     found = {r[0]: r[1] for r in documents.select("doc_id", language.held_out(3, 1)).collect()}
     assert found == {i: zlib.crc32(str(i).encode()) % 3 == 1 for i in found}
