@@ -44,11 +44,12 @@ def water_fill(sources: DataFrame, total: float) -> DataFrame:
     return sources.withColumn("target", target.cast("double"))
 
 
-def mix(documents: DataFrame, weights: DataFrame, share: float, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+def mix(documents: DataFrame, weights: DataFrame, share: float, max_epochs: float = 2.0, seed: int = 0, whole: bool = False) -> DataFrame:
     """`documents` (doc_id, source, text, ...) with size, source_size, target and taken, all in words.
 
     `weights` (source, weight) names every source once; `share` is the size of the mix as a part of
-    all words. taken = whole copies of the document, plus all or a part of its words once more."""
+    all words. taken = whole copies of the document, plus all or a part of its words once more. With `whole`,
+    no document is taken in part: where the target ends, a seeded draw takes or leaves each one."""
     step = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(STEPS))
     sized = documents.drop("source_size", "target", "taken").withColumns({"size": word_count(F.col("text")), "_step": step})
     steps = stored(sized.groupBy("source", "_step").agg(F.sum("size").alias("_words")), "mix-steps")
@@ -70,7 +71,9 @@ def mix(documents: DataFrame, weights: DataFrame, share: float, max_epochs: floa
         .agg(F.max("_step").alias("_last"), F.max_by(F.least(F.lit(1.0), (F.col("_rest") - F.col("_before")) / F.col("_words")), "_step").alias("_part"))
     )
     plan = stored(targets.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "_rest").withColumnRenamed("source", "_source"), "mix-plan")
-    once_more = F.when(F.col("_step") < F.col("_last"), F.col("size")).when(F.col("_step") == F.col("_last"), F.round(F.col("size") * F.col("_part"))).otherwise(0)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    last = F.when(draw < F.col("_part"), F.col("size")).otherwise(0) if whole else F.round(F.col("size") * F.col("_part"))
+    once_more = F.when(F.col("_step") < F.col("_last"), F.col("size")).when(F.col("_step") == F.col("_last"), last).otherwise(0)
     taken = (F.col("_copies") * F.col("size") + once_more).cast("long")
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))

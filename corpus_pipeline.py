@@ -37,7 +37,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents so that the sources get their shares of 150 % of all words."""
-    mixed = mixing.repeated(mixing.mix(docs, mixing.cycled_weights(docs), share=1.5))
+    mixed = mixing.repeated(mixing.mix(docs, mixing.cycled_weights(docs), share=1.5, whole=True))
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chainlake.llm import divergence, language, licences, likelihood, mixing, neighbours, packing, quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
@@ -92,6 +93,13 @@ def test_mix_meets_targets(documents, rows):
     assert copies == {r["doc_id"]: r["taken"] for r in mixed.collect() if r["taken"]}
 
 
+def test_the_pipeline_mixes_whole_texts(spark, documents, rows):
+    mixed = corpus_pipeline.mixed_documents(spark, documents.withColumn("n_chars", F.length("text")), "")
+    texts = {i: text for i, text, *_ in rows}
+    found = mixed.select("doc_id", "text").collect()
+    assert found and all(r["text"] == texts[r["doc_id"]] for r in found)
+
+
 def test_rule_counts_equal_plain_python(spark, documents, rows):
     line = "a repeated line of exactly nine words it is"
     more = spark.createDataFrame([(900, f"{line}\n{line}\nend # *", None, None, 1)], SCHEMA)
