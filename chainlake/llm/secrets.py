@@ -142,10 +142,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its secrets: how many of each pattern, where they are, and a digest of the patterns' spans."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = with_secrets(documents, fit(documents)).select("doc_id", "secrets")
+    of_kind = lambda kind: F.filter("secrets", lambda s: s["kind"] == kind)
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(written(F.filter("secrets", lambda s: s["kind"] != RANDOM)), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
