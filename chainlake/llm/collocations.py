@@ -47,6 +47,8 @@ TASK_KEYS = 3 << 20
 # Words of the corpus for each partition in which runs are merged.
 MERGED_WORDS = 2_000_000
 MOST_BITMAP_BITS = 28
+# Phrases of which a task remembers that it has named them.
+REMEMBERED_KEYS = 1_000_000
 
 
 class Phrases:
@@ -227,47 +229,65 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     return whole
 
 
-def spelled(texts: DataFrame, known: dict[int, np.ndarray]) -> DataFrame:
-    """(key, lang, phrase) of the phrases that the bitmaps hold; a task gives most of them once."""
-    shared = texts.sparkSession.sparkContext.broadcast(known)
+def spelled(texts: DataFrame, known: dict[int, np.ndarray], wanted: np.ndarray) -> DataFrame:
+    """(key, lang, phrase) of the wanted phrases; a task gives most of them once."""
+    shared = texts.sparkSession.sparkContext.broadcast((known, wanted))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        (known, wanted), seen = shared.value, set()
         for batch in blocks(batches):
             found = Phrases(batch.column("text"), batch.column("language").to_numpy().view(np.uint64), LONGEST)
-            language, rows = batch.column("lang"), []
-            for n, bits in shared.value.items():
-                at = np.flatnonzero(found.among(n, bits))
+            parts, rows = None, []
+            for n, bits in known.items():
+                # A phrase is looked up only if both of its parts are frequent, so that few rare ones slip through.
+                inside = found.among(n, bits)
+                parts = inside if parts is None else inside & parts[: len(inside)] & parts[1:]
+                at = np.flatnonzero(parts & found.among(n, wanted))
                 keys, first = np.unique(found.keys[n - 1][at], return_index=True)
-                new = ~np.isin(keys, seen)
-                rows += ((k, i, n) for k, i in zip(keys[new].tolist(), at[first[new]].tolist(), strict=True))
+                rows += ((k, i, n) for k, i in zip(keys.tolist(), at[first].tolist(), strict=True) if k not in seen)
             if not rows:
                 continue
-            keys, at, size = (np.array(x, t) for x, t in zip(zip(*rows, strict=True), (np.uint64, np.int64, np.int64), strict=True))
-            if len(seen) > BURST_KEYS * 8:
-                seen = np.zeros(0, np.uint64)
-            seen = np.concatenate([seen, keys])
-            phrases = [b" ".join(found.words.text(j) for j in range(i, i + n)).decode("utf-8", "replace") for i, n in zip(at.tolist(), size.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), language.take(pa.array(found.row[at])), pa.array(phrases)], names=["key", "lang", "phrase"])
+            if len(seen) > REMEMBERED_KEYS:
+                seen.clear()
+            seen.update(row[0] for row in rows)
+            phrases = [b" ".join(found.words.text(j) for j in range(i, i + n)).decode("utf-8", "replace") for _, i, n in rows]
+            keys, at = np.array([row[0] for row in rows], np.uint64), found.row[[row[1] for row in rows]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("lang").take(pa.array(at)), pa.array(phrases)], names=["key", "lang", "phrase"])
 
     return texts.mapInArrow(written, "key long, lang string, phrase string")
 
 
+def named(texts: DataFrame, phrases: DataFrame, known: dict[int, np.ndarray], words: int) -> DataFrame:
+    """(key, f, lang, phrase) of the counted phrases (key, f).
+
+    Common phrases lie in every part of the corpus, so most are named from a small part of it. Only those still without a
+    name are looked for in a larger part, and the last ones in all texts."""
+    share, names, left = min(1.0, 2 * MERGED_WORDS / max(words, 1)), [], phrases.select("key")
+    while True:
+        part = texts if share >= 1 else texts.where(F.rand(0) < share)
+        found = spelled(part, known, bitmap(left)).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+        names.append(stored(found.join(left, "key", "left_semi"), "phrase-names"))
+        if share >= 1:
+            return phrases.join(reduce(DataFrame.union, names), "key")
+        left, share = stored(left.join(names[-1], "key", "left_anti"), "phrases-without-name"), min(1.0, 32 * share)
+
+
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, f) of all phrases of up to four words that occur `least` times or more in a language, words
     joined by spaces and A to Z in lower case; and (lang, n), all word occurrences of each language."""
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select("text", lang.alias("lang"), F.xxhash64(lang).alias("language"))
     totals = stored(texts.groupBy("lang").agg(F.coalesce(F.sum(F.regexp_count("text", F.lit(WORDS))), F.lit(0)).cast("long").alias("n")), "words-by-language")
-    partitions = int((totals.agg(F.sum("n")).first()[0] or 0) / MERGED_WORDS) + 1
+    size = totals.agg(F.sum("n")).first()[0] or 0
+    partitions = size // MERGED_WORDS + 1
     words = count_phrases(texts, [1], {}, partitions, least)
     known = {1: bitmap(words)}
     pairs = count_phrases(texts, [2], known, partitions, least)
     known[2] = bitmap(pairs)
     longer = count_phrases(texts, [3, 4], known, partitions, least)
-    longer_known = bitmap(longer)
-    names = spelled(texts, known | {3: longer_known, 4: longer_known}).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
-    return stored(words.union(pairs).union(longer).join(names, "key").select("lang", "phrase", "f"), "phrases"), totals
+    known |= dict.fromkeys((3, 4), bitmap(longer))
+    counted = stored(words.union(pairs).union(longer), "counted-phrases")
+    return stored(named(texts, counted, known, size).select("lang", "phrase", "f"), "phrases"), totals
 
 
 def _exact(count: Column) -> Column:

@@ -37,7 +37,7 @@ LEAST_RATIO = math.log(1e6)
 # Weight, in pairs, of a character's own frequency.
 BACK_OFF = 10
 
-# The models learn from so many random strings, and from the words of so many documents.
+# The models learn from so many random strings, and from the words of about so many documents.
 SAMPLE_STRINGS = 3_000
 SAMPLE_DOCUMENTS = 3_000
 
@@ -75,11 +75,12 @@ def random_strings(spark: SparkSession, number: int = SAMPLE_STRINGS) -> DataFra
 
 
 def ordinary_strings(documents: DataFrame, number: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """The distinct words and identifiers of a seeded sample of documents, without what the patterns find."""
+    """The distinct words and identifiers of a seeded sample of about so many documents, without what the patterns find."""
     text = F.coalesce("text", F.lit(""))
     for pattern, _, _ in PATTERNS.values():
         text = F.regexp_replace(text, pattern, " ")
-    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(number)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = documents.where(draw < number / max(number, documents.count()))
     words = sample.select(F.explode(F.regexp_extract_all(text, F.lit(f"{STRING}{{3,}}"), F.lit(0))).alias("text"))
     return words.distinct().select("text", F.lit(False).alias("random"))
 

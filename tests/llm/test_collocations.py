@@ -50,6 +50,12 @@ def test_equals_plain_python(spark, rows, least, best):
     assert sorted(map(tuple, found)) == plain(rows, least, best)
 
 
+def test_names_are_found_in_ever_larger_parts(spark, rows, monkeypatch):
+    monkeypatch.setattr(collocations, "MERGED_WORDS", 50)
+    found = collocations.collocations(spark.createDataFrame(rows, "text string, lang string").repartition(3), 25, 3).collect()
+    assert sorted(map(tuple, found)) == plain(rows, 3, 25)
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
