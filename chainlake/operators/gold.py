@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chainlake.functions.delays import delay_days
-from chainlake.functions.timestamps import parse_iso_instant
+from chainlake.functions.timestamps import parse_iso_instant, utc_date
 from chainlake.schemas import INVENTORY_LOW, ORDER_CREATED, ORDER_DELAYED
 
 # Columns each metric needs besides event_type and the time; a metric whose
@@ -40,15 +40,15 @@ def _count_rows() -> Column:
     return F.count(F.lit(1))
 
 
-def orders_created(silver: DataFrame) -> DataFrame:
-    """Created orders and units per supplier and UTC event date.
+def orders_created(silver: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Created orders and units per supplier and UTC event date (and the columns ``within``).
 
     ``total_qty`` ignores null quantities and is 0 when all are null;
     negative and zero quantities are summed as they are.
     """
     return (
         silver.where(F.col("event_type") == ORDER_CREATED)
-        .groupBy("supplier", "date")
+        .groupBy(*within, "supplier", "date")
         .agg(
             _count_rows().alias("total_orders"),
             F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total_qty"),
@@ -155,6 +155,15 @@ def dated_gold(psilver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def landing_day_gold(silver: DataFrame, day: str = "landing_day") -> dict[str, DataFrame]:
+    """The three Gold tables within each landing day; ``silver`` has distinct records per value of ``day``."""
+    return {
+        "gold_orders_created": orders_created(silver, (day,)),
+        "gold_orders_delayed": _delay_aggregates([day, "supplier"], silver, with_parts=False),
+        "gold_inventory_alerts": _alert_aggregates([day, "sku"], silver),
+    }
+
+
 def supplier_daily_overview(silver: DataFrame) -> DataFrame:
     """Created orders, units and delays per named supplier and event date.
 
@@ -231,6 +240,93 @@ def delivery_promises(silver: DataFrame) -> DataFrame:
     )
 
 
+def replenishment_outlook(silver: DataFrame) -> DataFrame:
+    """Per SKU and date with low-stock alerts: orders and units still to come, and the next promised arrival.
+
+    A created order is to come from its own date until the day before the
+    arrival promised now. Orders are first added up by SKU, date and arrival.
+    What is open on a date is then a running total of orders placed less
+    orders arrived, so that the work per SKU depends on its dates and not on
+    its orders. An order without a known arrival does not count.
+    """
+    alerts = inventory_alerts_daily(silver.where(F.col("sku").isNotNull())).select("sku", "date", "low_stock_alerts")
+    created = silver.where((F.col("event_type") == ORDER_CREATED) & F.col("sku").isNotNull())
+    promised = delivery_promises(silver).select("order_id", "current_promise")
+    own = F.when(F.col("order_id").isNull(), _instant(created, "expected_delivery"))
+    arrival = utc_date(F.coalesce(own, F.col("current_promise")))
+    spans = (
+        created.join(promised, "order_id", "left")
+        .select("sku", "date", "qty", arrival.alias("arrival"))
+        .where(F.col("arrival") > F.col("date"))
+        .groupBy("sku", "date", "arrival")
+        .agg(_count_rows().alias("orders"), F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
+    )
+
+    steps = spans.select(
+        "sku",
+        F.inline(
+            F.array(
+                F.struct("date", "orders", "units"),
+                F.struct(F.col("arrival").alias("date"), (-F.col("orders")).alias("orders"), (-F.col("units")).alias("units")),
+            )
+        ),
+    ).withColumn("low_stock_alerts", F.lit(None).cast("bigint"))
+    nothing = F.lit(0).cast("bigint")
+    days = (
+        steps.unionByName(alerts.withColumns({"orders": nothing, "units": nothing}))
+        .groupBy("sku", "date")
+        .agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.max("low_stock_alerts").alias("low_stock_alerts"))
+    )
+    so_far = Window.partitionBy("sku").orderBy("date")
+    open_then = days.withColumns({"open_orders": F.sum("orders").over(so_far), "open_units": F.sum("units").over(so_far)})
+
+    arrivals = spans.groupBy("sku", "arrival").agg(F.min("date").alias("since"))
+    ahead = (F.col("since") <= F.col("date")) & (F.col("arrival") > F.col("date"))
+    following = alerts.join(arrivals, "sku").where(ahead).groupBy("sku", "date").agg(F.min("arrival").alias("next_arrival"))
+    return open_then.where(F.col("low_stock_alerts").isNotNull()).join(following, ["sku", "date"], "left").select(
+        "sku", "date", "low_stock_alerts", "open_orders", "open_units", "next_arrival"
+    )
+
+
+def critical_delays(silver: DataFrame) -> DataFrame:
+    """Postponed deliveries whose SKU ran low on stock while the goods were overdue, with those alerts.
+
+    A delivery is overdue from its old promised time until just before its new
+    one. The alerts in between are those before the new time less those before
+    the old one. Both counts are totals of earlier days plus a count within one
+    day, so that not even a SKU with most of the events meets in one task.
+    """
+    record = silver.columns
+    delays = delayed_rows(silver).where(F.col("sku").isNotNull() & (F.col("old_ts") < F.col("new_ts"))).drop("delay_days")
+    ends = delays.withColumn("at", F.explode(F.array("old_ts", "new_ts")))
+    alerts = silver.where((F.col("event_type") == INVENTORY_LOW) & F.col("sku").isNotNull()).select("sku", F.col("timestamp").alias("at"), F.col("timestamp").alias("alert"))
+    marks = ends.unionByName(alerts.where(F.col("at").isNotNull()), allowMissingColumns=True).withColumn("day", utc_date("at"))
+
+    # At one instant, ends come before alerts: an alert at the old time counts, one at the new time does not.
+    within = Window.partitionBy("sku", "day").orderBy("at", F.col("alert").asc_nulls_first())
+    seen = marks.withColumns(
+        {
+            "before": F.count("alert").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "following": F.min("alert").over(within.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        }
+    ).where(F.col("alert").isNull())
+    days = marks.groupBy("sku", "day").agg(F.count("alert").alias("alerts"), F.min("alert").alias("first"))
+    by_day = Window.partitionBy("sku").orderBy("day")
+    days = days.select(
+        "sku",
+        "day",
+        (F.sum("alerts").over(by_day) - F.col("alerts")).alias("on_earlier_days"),
+        F.min("first").over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("on_later_days"),
+    )
+    counted = F.col("before") + F.col("on_earlier_days")
+    of_old = F.col("at") == F.col("old_ts")
+    found = seen.join(days, ["sku", "day"]).groupBy(*record, "old_ts", "new_ts").agg(
+        (F.max(F.when(~of_old, counted)) - F.max(F.when(of_old, counted))).alias("alerts"),
+        F.min(F.when(of_old, F.coalesce("following", "on_later_days"))).alias("first_alert"),
+    )
+    return found.where(F.col("alerts") > 0).select("event_id", "supplier", "sku", "order_id", "old_ts", "new_ts", "alerts", "first_alert")
+
+
 def delay_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of delay days per supplier.
 

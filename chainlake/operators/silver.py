@@ -8,12 +8,14 @@ supplier accounts for a large share of the rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chainlake.functions.timestamps import is_iso_instant, parse_iso_instant, utc_date
-from chainlake.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
+from chainlake.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS, SILVER_SCHEMA
 
 # Landing metadata that is not part of an event record; it never takes part in
 # deduplication and is not carried into Silver.
@@ -66,10 +68,38 @@ def bronze_to_silver(bronze: DataFrame) -> DataFrame:
     numeric ids and types become text.
     """
     require_columns(bronze)
+    return _dated_records(complete_events(bronze))
+
+
+def _dated_records(events: DataFrame) -> DataFrame:
+    return events.select(*_event_columns(events)).dropDuplicates().withColumn("date", utc_date("timestamp"))
+
+
+def complete_events(bronze: DataFrame) -> DataFrame:
+    """Rows with an id, a type and a time, the time parsed and the other two as text."""
     complete = bronze.dropna(how="any", subset=REQUIRED_COLUMNS)
-    parsed = parse_event_time(complete).withColumns({c: F.col(c).cast("string") for c in ("event_id", "event_type")})
-    records = parsed.select(*_event_columns(parsed)).dropDuplicates()
-    return records.withColumn("date", utc_date("timestamp"))
+    return parse_event_time(complete).withColumns({c: F.col(c).cast("string") for c in ("event_id", "event_type")})
+
+
+def drifted_to_silver(parts: list[DataFrame]) -> DataFrame:
+    """Silver over Bronze parts that disagree on column types, as :func:`bronze_to_silver` defines it over all together.
+
+    Each part is checked and parsed in its own types and then cast to those of
+    Silver, so a record that landed in two forms counts once. A column that
+    only some parts have is null in the others; a required column that no
+    part has is an error.
+    """
+    have = {c for part in parts for c in part.columns}
+    missing = [c for c in REQUIRED_COLUMNS if c not in have]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    fields = [f for f in SILVER_SCHEMA.fields if f.name != "date"]
+
+    def aligned(part: DataFrame) -> DataFrame:
+        absent = {c: F.lit(None).cast("string") for c in EVENT_COLUMNS if c not in part.columns}
+        return complete_events(part.withColumns(absent)).select(*[F.col(f.name).cast(f.dataType) for f in fields])
+
+    return _dated_records(reduce(DataFrame.unionByName, map(aligned, parts)))
 
 
 def pipeline_silver(bronze: DataFrame) -> DataFrame:

@@ -84,8 +84,11 @@ def new_dimension_rows(dim: DataFrame, candidates: DataFrame, name_col: str) ->
 
 
 def resolve_ids(gold: DataFrame, dim: DataFrame, gold_col: str, name_col: str, id_col: str) -> DataFrame:
-    """Replace names or codes by dimension ids; rows with a null name drop out."""
-    ids = dim.select(F.col(name_col).alias(gold_col), F.col("id").alias(id_col))
+    """Replace names or codes by dimension ids; rows with a null name drop out.
+
+    A name with several ids stands for its smallest, so no fact counts twice.
+    """
+    ids = dim.groupBy(F.col(name_col).alias(gold_col)).agg(F.min("id").alias(id_col))
     return gold.where(F.col(gold_col).isNotNull()).join(ids, gold_col, "inner").drop(gold_col)
 
 

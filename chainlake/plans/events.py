@@ -446,3 +446,15 @@ def order_delivery_promises(spark: SparkSession, root: str) -> DataFrame:
     """Every created order's first and current delivery promise, and how far it slipped."""
     configure(spark)
     return gold.delivery_promises(silver.pipeline_silver(landed_events(spark, root)))
+
+
+def replenishment_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Units still on order and the next promised arrival, for each SKU and date with low-stock alerts."""
+    configure(spark)
+    return gold.replenishment_outlook(_pipeline_silver(spark, root))
+
+
+def critical_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Postponed deliveries whose SKU ran low on stock while the goods were overdue."""
+    configure(spark)
+    return gold.critical_delays(_pipeline_silver(spark, root))

@@ -9,7 +9,10 @@ days with the same values and keeps every id.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +24,7 @@ from chainlake.operators import gold, serving, silver
 from chainlake.operators.warehouse import (
     FACT_TABLES,
     INSERT,
+    KEEP,
     INVENTORY_ALERTS_DAILY,
     ORDERS_CREATED_DAILY,
     ORDERS_DELAYED_DAILY,
@@ -58,7 +62,7 @@ SCHEMAS = {
     "inventory_alerts_daily": INVENTORY_ALERTS_DAILY_SCHEMA,
 }
 FACTS = {f.name: f for f in FACT_TABLES}
-PENDING_SWAP_SCHEMA = StructType().add("staging", StringType())
+PENDING_SWAPS_SCHEMA = StructType().add("swaps", StringType())
 
 
 def _cast_to(df: DataFrame, name: str) -> DataFrame:
@@ -82,8 +86,7 @@ class Warehouse:
         """Create all five tables empty (a new warehouse)."""
         for name, schema in SCHEMAS.items():
             lake.create_empty(self.spark, self.path(name), schema, ["day"] if name in FACTS else None)
-            if name in FACTS:
-                self._note_swap(FACTS[name], None)
+        self._note([])
         return self
 
     def import_tables(self, source_dir: str, names: list[str]) -> Warehouse:
@@ -92,7 +95,6 @@ class Warehouse:
             df = _cast_to(read_table(self.spark, source_dir, name), name)
             if name in FACTS:
                 lake.replace_table(df, self.path(name), partition_by=["day"], sort_by=[FACTS[name].dim_key])
-                self._note_swap(FACTS[name], None)
             else:
                 lake.replace_table(df, self.path(name))
         return self
@@ -107,28 +109,46 @@ class Warehouse:
         return int(seen.get["n"])
 
     def merge(self, fact: FactTable, load: DataFrame, load_time: Column) -> tuple[int, int]:
-        """Merge a keyed load into a fact; return (inserted, updated) key counts.
-
-        When some of the load's days already hold rows, the merged days are
-        first written to a staging table and then replace their partitions in
-        the fact, so the fact is never read while its own files are being
-        replaced. A load that dies during the replacement loses nothing: the
-        next one starts by finishing it. Days that hold no rows yet are
-        written directly.
+        """Merge a keyed load into one fact; return (inserted, updated) key counts."""
+        return self.merge_all({fact.name: load}, load_time)[fact.name]
+
+    def merge_all(
+        self, loads: dict[str, DataFrame], load_time: Column, rebuild: list[dt.date] | None = None
+    ) -> dict[str, tuple[int, int]]:
+        """Merge a keyed load into each named fact, all of them or none; return (inserted, updated) key counts.
+
+        The merged days of all facts are first written to staging tables, then
+        one note commits to them, and then they replace their partitions. A
+        load that dies before the note changes nothing; one that dies later is
+        finished by the next. Only a single fact's days that hold no rows yet
+        are written directly.
+
+        With ``rebuild``, the facts hold on those days the rows of the load and
+        no others.
         """
-        self.finish_swap(fact)
+        self.finish_swap()
+        with ThreadPoolExecutor(len(loads)) as pool:
+            done = list(pool.map(lambda item: self._stage(FACTS[item[0]], item[1], load_time, rebuild, len(loads) > 1), loads.items()))
+        self._swap_in([swap for _, swap in done if swap])
+        return {name: counts for name, (counts, _) in zip(loads, done, strict=True)}
+
+    def _stage(
+        self, fact: FactTable, load: DataFrame, load_time: Column, rebuild: list[dt.date] | None, together: bool
+    ) -> tuple[tuple[int, int], dict | None]:
+        """Write a fact's merged days; return its key counts and what is left to swap in."""
         current = self.read(fact.name)
-        days = [r.day for r in load.select("day").distinct().collect()]
+        days = rebuild if rebuild is not None else [r.day for r in load.select("day").distinct().collect()]
         merged = merge_fact(current, load, fact, load_time, days)
+        if rebuild is not None:
+            merged = merged.where(F.col("_action") != KEEP)
         counts = Observation(f"{fact.name}_merge")
         metrics = [
             F.count_if(F.col("_action") == INSERT).alias("inserted"),
             F.count_if(F.col("_action") == UPDATE).alias("updated"),
         ]
-        occupied = not current.where(F.col("day").isin(days)).limit(1).isEmpty() if days else False
-        if not occupied:
-            # None of the load's days holds rows yet: nothing can be lost, so
-            # the merged rows go straight into their partitions.
+        stored = current.where(F.col("day").isin(days))
+        if not together and rebuild is None and (not days or stored.isEmpty()):
+            # Nothing can be lost, so the merged rows go straight into their partitions.
             lake.replace_partitions(
                 merged.select(*fact.columns, "_action"),
                 self.path(fact.name),
@@ -137,41 +157,51 @@ class Warehouse:
                 observe=(counts, metrics),
                 drop=["_action"],
             )
+            swap = None
         else:
             staging = work_dir(self.spark, f"staging-{fact.name}")
-            lake.replace_table(
-                merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics)
-            )
-            self._note_swap(fact, staging)
-            self._swap_in(fact, staging)
-        metrics = counts.get
-        return int(metrics["inserted"]), int(metrics["updated"])
-
-    def _pending_path(self, fact: FactTable) -> str:
-        return self.path(f"pending_swaps/{fact.name}")
+            lake.replace_table(merged, staging, partition_by=["day"], sort_by=[fact.dim_key], observe=(counts, metrics))
+            swap = {"fact": fact.name, "staging": staging, "emptied": []}
+            if rebuild is not None:
+                left = lake.read(self.spark, staging, SCHEMAS[fact.name]).select("day").distinct()
+                gone = stored.select("day").distinct().join(left, "day", "left_anti").collect()
+                swap["emptied"] = [r.day.isoformat() for r in gone]
+        return (int(counts.get["inserted"]), int(counts.get["updated"])), swap
+
+    def _note(self, swaps: list[dict]) -> None:
+        """Record which staged days are about to replace those of the facts, or that none are."""
+        note = self.spark.range(0, 1, 1, 1).select(F.lit(json.dumps(swaps)).alias("swaps"))
+        lake.replace_table(note, self.path("pending_swaps"))
+
+    def _swap_in(self, swaps: list[dict]) -> None:
+        if not swaps:
+            return
+        self._note(swaps)
 
-    def _note_swap(self, fact: FactTable, staging: str | None) -> None:
-        """Record the staged days that are about to replace those of a fact, or that none are."""
-        note = self.spark.range(0, 1, 1, 1).select(F.lit(staging).cast("string").alias("staging"))
-        lake.replace_table(note, self._pending_path(fact))
+        def replace(swap: dict) -> None:
+            fact = FACTS[swap["fact"]]
+            staged = lake.read(self.spark, swap["staging"], SCHEMAS[fact.name]).select(*fact.columns)
+            lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
+            for day in swap["emptied"]:
+                nothing = lake.empty(self.spark, SCHEMAS[fact.name]).drop("day")
+                lake.replace_table(nothing, f"{self.path(fact.name)}/day={day}")
 
-    def _swap_in(self, fact: FactTable, staging: str) -> None:
-        staged = lake.read(self.spark, staging, SCHEMAS[fact.name]).select(*fact.columns)
-        lake.replace_partitions(staged, self.path(fact.name), ["day"], spread=None)
-        self._note_swap(fact, None)
+        with ThreadPoolExecutor(len(swaps)) as pool:
+            list(pool.map(replace, swaps))
+        self._note([])
 
-    def finish_swap(self, fact: FactTable) -> None:
+    def finish_swap(self) -> None:
         """Complete the replacement of days that an interrupted load left half done, if any."""
         try:
-            notes = lake.read(self.spark, self._pending_path(fact), PENDING_SWAP_SCHEMA).collect()
+            notes = lake.read(self.spark, self.path("pending_swaps"), PENDING_SWAPS_SCHEMA).collect()
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":  # a warehouse from before loads took notes
+            if error.getCondition() != "PATH_NOT_FOUND":  # no load has taken a note yet
                 raise
             return
         for note in notes:
-            if note.staging is not None:
-                log.warning("finishing the interrupted load of %s from %s", fact.name, note.staging)
-                self._swap_in(fact, note.staging)
+            if swaps := json.loads(note.swaps):
+                log.warning("finishing the interrupted load of %s", ", ".join(swap["fact"] for swap in swaps))
+                self._swap_in(swaps)
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -231,12 +261,22 @@ def store_gold(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
     return stored
 
 
+def _fact_loads(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    suppliers, skus = wh.read(SUPPLIERS.name), wh.read(SKUS.name)
+    return {
+        ORDERS_CREATED_DAILY.name: created_load(tables["gold_orders_created"], suppliers),
+        ORDERS_DELAYED_DAILY.name: delayed_load(tables["gold_orders_delayed"], suppliers),
+        INVENTORY_ALERTS_DAILY.name: inventory_load(tables["gold_inventory_alerts"], skus),
+    }
+
+
 def publish(
     wh: Warehouse, tables: dict[str, DataFrame], load_time: Column | None = None, report: bool = True
 ) -> DataFrame | None:
     """Load dated Gold into the warehouse; report what each table received.
 
-    Dimensions are written before facts. Returns ``table_name, rows_before,
+    Dimensions are written before facts, and the three facts change together.
+    Returns ``table_name, rows_before,
     inserted, updated, rows_after``; with ``report=False`` the table counts
     are skipped (as a continuous refresh does each micro-batch) and nothing
     is returned.
@@ -249,17 +289,11 @@ def publish(
         SKUS.name: wh.upsert_dimension(SKUS, sku_candidates(tables)),
     }
     updated = {SUPPLIERS.name: 0, SKUS.name: 0}
-    suppliers, skus = wh.read(SUPPLIERS.name), wh.read(SKUS.name)
-    loads = {
-        ORDERS_CREATED_DAILY.name: created_load(tables["gold_orders_created"], suppliers),
-        ORDERS_DELAYED_DAILY.name: delayed_load(tables["gold_orders_delayed"], suppliers),
-        INVENTORY_ALERTS_DAILY.name: inventory_load(tables["gold_inventory_alerts"], skus),
-    }
-    for fact in FACT_TABLES:
-        inserted[fact.name], updated[fact.name] = wh.merge(fact, loads[fact.name], load_time)
+    for name, counts in wh.merge_all(_fact_loads(wh, tables), load_time).items():
+        inserted[name], updated[name] = counts
     if not report:
         return None
-    rows = [(name, before[name], inserted[name], updated[name], wh.count(name)) for name in SCHEMAS]
+    rows = [(name, before[name], inserted[name], updated[name], before[name] + inserted[name]) for name in SCHEMAS]
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint"
     )
@@ -415,6 +449,46 @@ def warehouse_drift_audit(spark: SparkSession, root: str) -> DataFrame:
     return fact_drift(stored, actual, psilver.select(F.col("date").alias("day")))
 
 
+def named_facts(wh: Warehouse) -> DataFrame:
+    """All rows of the three facts in one shape: table_name, day, member, events and measure."""
+    rows = []
+    for fact in FACT_TABLES:
+        dim = SUPPLIERS if fact.dim_key == "supplier_id" else SKUS
+        named = _with_name(wh.read(fact.name), wh.read(dim.name), fact.dim_key, dim.name_col, "member")
+        rows.append(_audited(named, fact, "day", "member"))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def repair_days(
+    wh: Warehouse, psilver: DataFrame, first_day: dt.date, last_day: dt.date, load_time: Column | None = None
+) -> list[dt.date]:
+    """Rebuild the daily facts of a range of days from all records; return the days rebuilt.
+
+    Only days with at least one record are rebuilt, so history whose events
+    are gone is kept. Stored rows of those days that no record supports are
+    removed; keys that stay keep their id and ``created_at``. The three facts
+    change together or not at all.
+    """
+    records = psilver.where(F.col("date").between(F.lit(first_day), F.lit(last_day)))
+    days = sorted(r.date for r in records.select("date").distinct().collect())
+    if not days:
+        return []
+    tables = store_gold(wh.spark, gold.dated_gold(records), work_dir(wh.spark, "repair-gold"))
+    wh.upsert_dimension(SUPPLIERS, supplier_candidates(tables))
+    wh.upsert_dimension(SKUS, sku_candidates(tables))
+    wh.merge_all(_fact_loads(wh, tables), load_time if load_time is not None else load_time_now(), rebuild=days)
+    return days
+
+
+def repair_warehouse_days(
+    spark: SparkSession, root: str, first_day: dt.date = dt.date(2026, 2, 20), last_day: dt.date = dt.date(2026, 3, 10)
+) -> DataFrame:
+    """Rebuild the daily facts of a range of days from all landed events; return all facts."""
+    wh = _new_warehouse(spark, root, list(SCHEMAS))
+    repair_days(wh, _stored_silver(spark, root), first_day, last_day)
+    return named_facts(wh)
+
+
 def gold_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Load the Gold of all landed events into the warehouse; report per table."""
     wh = _new_warehouse(spark, root, list(SCHEMAS))

@@ -8,6 +8,8 @@ rejects table with the raw value and the reason of their first failing check.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,3 +115,24 @@ def widen_folder(spark: SparkSession, root: str, schema: StructType = LANDED_SCH
             for f in schema.fields
         ]
     )
+
+
+def read_by_types(spark: SparkSession, root: str, threads: int = 16) -> list[DataFrame]:
+    """Every Parquet file under ``root``, one DataFrame for each set of columns and types that files store.
+
+    Spark reads the footer of each file to tell its types. The driver holds
+    the names of the files, so fold small ones together before there are
+    millions.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(root)
+    )
+    paths = sorted(r.path for r in files.select("path").collect())
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(threads) as pool:
+        for path, schema in zip(paths, pool.map(lambda p: spark.read.parquet(p).schema, paths), strict=True):
+            groups[tuple(sorted((f.name, f.dataType.simpleString()) for f in schema.fields))].append(path)
+    return [spark.read.parquet(*group) for group in groups.values()]
