@@ -240,6 +240,47 @@ def delivery_promises(silver: DataFrame) -> DataFrame:
     )
 
 
+def revision_history(records: DataFrame) -> DataFrame:
+    """Every state of each daily Gold figure, from distinct records with the date ``landed_on`` they became known.
+
+    Records are added up by figure and landing date first; running totals over
+    the landing dates then give each state, so late events cost one row each
+    time they change a figure. ``superseded_on`` is the next state's date.
+    """
+    kind = F.col("event_type")
+    metric = (
+        F.when(kind == ORDER_CREATED, "orders_created").when(kind == ORDER_DELAYED, "orders_delayed").when(kind == INVENTORY_LOW, "inventory_alerts")
+    )
+    records = records.withColumns({"old_ts": _instant(records, "old_delivery"), "new_ts": _instant(records, "new_delivery")})
+    delay = F.when(kind == ORDER_DELAYED, delay_days("old_ts", "new_ts"))
+    figure = ["metric", "member", "date"]
+    landed = (
+        records.withColumn("metric", metric)
+        .where(F.col("metric").isNotNull())
+        .groupBy("metric", F.when(kind == INVENTORY_LOW, F.col("sku")).otherwise(F.col("supplier")).alias("member"), "date", F.col("landed_on").alias("known_on"))
+        .agg(
+            _count_rows().alias("events"),
+            F.sum("qty").alias("qty"),
+            F.sum(delay).alias("delay_sum"),
+            F.count(delay).alias("delay_count"),
+            F.min("threshold").alias("threshold"),
+        )
+    )
+    later = Window.partitionBy(*figure).orderBy("known_on")
+    so_far = later.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda column: F.sum(column).over(so_far)
+    of = lambda name, value: F.when(F.col("metric") == name, value)
+    return landed.select(
+        *figure,
+        "known_on",
+        F.lead("known_on").over(later).alias("superseded_on"),
+        total("events").alias("events"),
+        of("orders_created", F.coalesce(total("qty"), F.lit(0))).alias("total_qty"),
+        of("orders_delayed", F.try_divide(total("delay_sum").cast("double"), total("delay_count"))).alias("avg_delay_days"),
+        of("inventory_alerts", F.min("threshold").over(so_far)).alias("min_threshold"),
+    )
+
+
 def replenishment_outlook(silver: DataFrame) -> DataFrame:
     """Per SKU and date with low-stock alerts: orders and units still to come, and the next promised arrival.
 

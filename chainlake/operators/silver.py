@@ -124,6 +124,12 @@ def quarantine(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def recoverable(rejects: DataFrame) -> DataFrame:
+    """Quarantined rows whose event time merely lacks an offset, with the time read as UTC."""
+    as_utc = F.concat("timestamp", F.lit("Z"))
+    return rejects.where((F.col("reason") == BAD_TIMESTAMP) & is_iso_instant(as_utc)).withColumn("timestamp", as_utc)
+
+
 def dedup_events(landed: DataFrame) -> DataFrame:
     """Collapse copies of one record, keeping the earliest ``received_at``.
 
@@ -134,6 +140,12 @@ def dedup_events(landed: DataFrame) -> DataFrame:
     return parsed.groupBy(*EVENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
 
 
+def first_landings(landed: DataFrame) -> DataFrame:
+    """The distinct records of pipeline Silver with ``landed_on``, the UTC date on which each first landed."""
+    complete = dedup_events(landed).dropna(how="any", subset=REQUIRED_COLUMNS)
+    return complete.withColumns({"date": utc_date("timestamp"), "landed_on": utc_date("received_at")}).drop("received_at")
+
+
 def dedup_first_per_key(landed: DataFrame) -> DataFrame:
     """Keep the first record of each ``event_id`` (opt-in; ids may be shared).
 

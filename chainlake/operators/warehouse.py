@@ -250,3 +250,23 @@ def integrity_report(
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+_OUTER_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+
+
+def member_spellings(registry: DataFrame, name_col: str, records: DataFrame, column: str, kind: str) -> DataFrame:
+    """Names that differ only in case or outer white space, with the spelling to keep.
+
+    ``records`` counts as used spellings those in ``column``. Kept is the one
+    registered first, else the most used, else the smallest text. Records are
+    counted by exact spelling before anything is compared.
+    """
+    used = records.groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("records"))
+    known = registry.groupBy(F.col(name_col).alias("spelling")).agg(F.min("id").alias("registered_id"))
+    both = known.join(used, "spelling", "full_outer").withColumns(
+        {"_same": F.upper(F.regexp_replace("spelling", _OUTER_SPACE, "")), "records": F.coalesce("records", F.lit(0))}
+    )
+    rank = F.struct(F.col("registered_id").isNull(), "registered_id", -F.col("records"), "spelling")
+    groups = both.where(F.col("_same") != "").groupBy("_same").agg(F.min_by("spelling", rank).alias("kept"), F.count(F.lit(1)).alias("_n"))
+    return both.join(groups.where("_n > 1"), "_same").select(F.lit(kind).alias("kind"), "spelling", "kept", "registered_id", "records")

@@ -458,3 +458,12 @@ def critical_delays(spark: SparkSession, root: str) -> DataFrame:
     """Postponed deliveries whose SKU ran low on stock while the goods were overdue."""
     configure(spark)
     return gold.critical_delays(_pipeline_silver(spark, root))
+
+
+def gold_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each daily Gold figure passed through as events landed, stored by metric."""
+    configure(spark)
+    history = gold.revision_history(silver.first_landings(landed_events(spark, root)))
+    path = work_dir(spark, "gold-history")
+    lake.replace_table(history, path, partition_by=["metric"], sort_by=["date", "member", "known_on"])
+    return lake.read(spark, path, history.schema)

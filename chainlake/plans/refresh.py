@@ -191,6 +191,37 @@ def refresh_batches(
     return results
 
 
+def recover_rejects(lk: Lake, wh: Warehouse | None, load_time: Column | None = None) -> DataFrame:
+    """Bring rejected rows whose time merely lacks an offset back, read as UTC; return the records this adds.
+
+    They enter Silver unless it holds them already, Gold and the daily facts
+    are recomputed for every date they touch, and last they leave the rejects
+    table. A recovery that dies can be repeated, and a second one adds nothing.
+    """
+    spark, path = lk.spark, work_dir(lk.spark, "recovered")
+    rejects = spark.read.parquet(lk.path("rejects"))
+    rows = silver.recoverable(rejects).drop("reason", "load_id")
+    records = silver.bronze_to_silver(rows)
+    days = touched_dates(rows)
+    stored = lk.silver().where(F.col("date").isin(days))
+    lake.replace_table(silver.unseen(records, stored, records.columns), path)
+    added = lake.read(spark, path, SILVER_SCHEMA)
+    if not days:
+        return added
+    lake.append_sorted(added, lk.path("silver"), ["date"], ["timestamp"])
+    tables, _ = refresh_gold(lk, days)
+    if wh is not None:
+        publish(wh, tables, load_time if load_time is not None else load_time_now(), report=False)
+    # What stays is staged first, as a table cannot be read while it is replaced.
+    staging = work_dir(spark, "kept-rejects")
+    kept = rejects.join(silver.recoverable(rejects).select("load_id").distinct(), "load_id", "left_semi")
+    recovered = (F.col("reason") == silver.BAD_TIMESTAMP) & is_iso_instant(F.concat("timestamp", F.lit("Z")))
+    lake.replace_table(kept.where(~F.coalesce(recovered, F.lit(False))), staging)
+    left = lake.read(spark, staging, rejects.schema)
+    lake.replace_partitions(left, lk.path("rejects"), ["load_id"], spread=None)
+    return added
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 
@@ -255,3 +286,9 @@ def strict_supplier_load(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "strict-silver")
     strict_load(spark, landed_events(spark, root), path, work_dir(spark, "refused-batches"))
     return lake.read(spark, path, SILVER_SCHEMA)
+
+
+def recover_quarantined_events(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh all layers, then recover rejected events without an offset; return the records added to Silver."""
+    lk, wh, _ = _run_full_refresh(spark, root, list(SCHEMAS))
+    return recover_rejects(lk, wh)

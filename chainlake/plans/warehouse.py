@@ -39,6 +39,7 @@ from chainlake.operators.warehouse import (
     new_dimension_rows,
     resolve_ids,
 )
+from chainlake.operators.warehouse import member_spellings as find_spellings
 from chainlake.schemas import (
     DATED_GOLD_SCHEMAS,
     INVENTORY_ALERTS_DAILY_SCHEMA,
@@ -489,6 +490,15 @@ def repair_warehouse_days(
     return named_facts(wh)
 
 
+def member_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier names and SKU codes that differ only in case or outer white space; nothing is changed."""
+    configure(spark)
+    records = silver.pipeline_silver(landed_events(spark, root))
+    suppliers = read_table(spark, root, SUPPLIERS.name), SUPPLIERS.name_col
+    skus = read_table(spark, root, SKUS.name), SKUS.name_col
+    return find_spellings(*suppliers, records, "supplier", "supplier").unionByName(find_spellings(*skus, records, "sku", "sku"))
+
+
 def gold_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Load the Gold of all landed events into the warehouse; report per table."""
     wh = _new_warehouse(spark, root, list(SCHEMAS))
