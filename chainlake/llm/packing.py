@@ -18,7 +18,8 @@ from __future__ import annotations
 import os
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import lru_cache
 
 import numpy as np
@@ -28,21 +29,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .text import blocks, hashes, split
+from .text import Words, blocks, hashes, mix, raw_bytes, split
 
 LENGTH = 4096
 OPEN_WINDOWS = 64
 # A window with less room than this is closed with padding, as shorter pieces are of no use.
 LEAST_PIECE = 16
-CACHED_WORDS = 250_000
+# A worker remembers the ids of the words it met last: of so many at least, and of twice as many at most.
+CACHED_WORDS = 400_000
 # Words tokenised at a time: the tokenizer's own result for a word takes many times the memory of its ids.
 BATCHED_WORDS = 4_000
 
+_LETTER = np.isin(np.arange(256), np.arange(ord("a"), ord("z") + 1))
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+
+
+def _cut_words(words: Words) -> Words:
+    """The words, cut between a letter and a punctuation mark, so that fewer of them differ."""
+    opens, closes = np.zeros((2, len(words.data) + 1), bool)
+    opens[1:-1] = closes[1:-1] = _LETTER[words.data[:-1]] & _MARK[words.data[1:]]
+    opens[words.start], closes[words.end] = True, True
+    start = np.flatnonzero(opens)
+    return Words(words.data, words.offsets, start, np.flatnonzero(closes), np.searchsorted(start, words.offsets))
+
 
 class WordTokens:
     """Token ids of texts, by tokenising each distinct word once.
 
-    Holds for tokenizers that never join characters across white space, as those that drop it."""
+    Holds for tokenizers that ignore case and white space, and that join no letter to a punctuation mark after it.
+    Names of special tokens, which do have a case, are tokenised as they are."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -50,19 +65,36 @@ class WordTokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[int, bytes] = {}  # ids as 32-bit numbers
+        self.earlier: dict[int, bytes] = {}
 
-    def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
-        """For every text its ids, then `end`."""
-        words = split(texts)
-        keys, at, which = np.unique(hashes(words), return_index=True, return_inverse=True)
-        keys = keys.tolist()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, keys: list[int], text: Callable[[int], bytes]) -> None:
+        """Sees to it that the ids of all keys are known; text(i) is the word of keys[i]."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        missing = [i for i, k in enumerate(keys) if k not in known]
+        known.update((keys[i], earlier[keys[i]]) for i in missing if keys[i] in earlier)
+        new = [i for i in missing if keys[i] not in known]
         for i in range(0, len(new), BATCHED_WORDS):
             some = new[i : i + BATCHED_WORDS]
-            found = self.tokenizer.encode_batch_fast([words.text(at[i]).decode("utf-8", "replace") for i in some], add_special_tokens=False)
-            self.known.update(zip((keys[i] for i in some), (array("I", x.ids).tobytes() for x in found), strict=True))
+            known.update(zip((keys[i] for i in some), self._ids([text(i).decode("utf-8", "replace") for i in some]), strict=True))
+
+    def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
+        """For every text its ids, then `end`."""
+        words = _cut_words(split(texts))
+        hashed, written = hashes(words), words
+        special = np.flatnonzero((words.data[:-1] == ord("<")) & (words.data[1:] == ord("|")))
+        if len(special):
+            # A word with the name of a special token is told from the same name in another case.
+            written = replace(words, data=raw_bytes(texts)[0])
+            of = np.unique(np.searchsorted(words.start, special, side="right") - 1)
+            hashed[of] = mix(hashed[of] ^ hashes(replace(written, start=words.start[of], end=words.end[of])))
+        keys, at, which = np.unique(hashed, return_index=True, return_inverse=True)
+        keys, at = keys.tolist(), at.tolist()
+        self._learn(keys, lambda i: written.text(at[i]))
         ids = [self.known[k] for k in keys] + [array("I", [end]).tobytes()]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)

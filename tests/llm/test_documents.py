@@ -28,6 +28,7 @@ def rows():
         changed[len(changed) // 2] = "changed"
         texts += [text.upper().lower(), " \n".join(changed)]
     texts += [None, "", " \t\n", "one two", "One  TWO", "x" * 5000, " ".join(words * 20), "12 34 !!"]
+    texts += ["<|ENDOFTEXT|> a<|endoftext|>b <|EndOfText|>", "<|endoftext|>", "It's, isn't?! o',x .;a 3.5,b é.à,", "end", ".,;"]
     return [(i, t, [None, "en", "fr"][i % 3], [None, "b", "a", "B"][i % 4], 7) for i, t in enumerate(texts)]
 
 
