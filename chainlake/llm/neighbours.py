@@ -1,4 +1,4 @@
-"""Near duplicates: an exact Jaccard join over sets of word shingles, by T-occurrence search.
+"""Near duplicates: an exact Jaccard join over sets of word shingles, by their rarest shingles.
 
 Two texts whose sets of sizes n and m have a Jaccard similarity of s share at least
 T = s / (1 + s) * (n + m) shingles. Of a set's inverted lists, DivideSkip merges the short ones and only
@@ -7,7 +7,7 @@ documents that meet in one are candidates, and the shingles left out are probed
 sets. No link can be missed, as two texts that never meet share fewer than T shingles.
 
 1. Copies, which have equal sets, collapse into one representative.
-2. A count of fixed size over all shingles orders them from rare to common.
+2. A count of bounded size over all shingles orders them from rare to common.
 3. Every list links its members to one centre, the member with the fewest rarer shingles.
 4. Only members of different components need to be compared any further: those outside of a list's
    largest component with all others. A group of copies thus costs links in proportion to its size.
@@ -34,7 +34,9 @@ from .tables import among, stored
 from .text import blocks, hashes, mix, split
 
 SHINGLE_WORDS = 5
-CELL_BITS = 18
+# Shingles are counted in so many cells. A shingle in one of a million documents is still told from a rare one.
+CELL_BITS = 22
+BLOCK_BITS = 12
 # A list expected to be longer than this is dealt out in parts, each with a centre of its own.
 LIST_ROWS = 50_000
 VERIFY_ROUNDS = 6
@@ -77,9 +79,9 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its set's size and digest; at the end a row for each cell of the shingle count."""
-    cells = np.zeros(1 << CELL_BITS, np.int64)
-    names = ["doc_id", "n_shingles", "digest_a", "digest_b", "cell"]
+    """A row for each document with its set's size and digest; at the end a row for each block of the shingle count."""
+    cells = np.zeros(1 << CELL_BITS, np.uint32)
+    names = ["doc_id", "n_shingles", "digest_a", "digest_b", "block", "counts"]
     for batch in blocks(batches):
         size, first, second = [], [], []
         for found in shingle_sets(batch.column("text")):
@@ -87,24 +89,44 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first.append(np.add.reduce(mix(found)))
             second.append(np.add.reduce(mix(found ^ np.uint64(0x5851F42D4C957F2D))))
             np.add.at(cells, (found >> np.uint64(64 - CELL_BITS)).astype(np.intp), 1)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size, pa.int64()), _signed(first), _signed(second), pa.nulls(len(size), pa.int32())], names=names)
-    used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size, pa.int64()), _signed(first), _signed(second), pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.binary())], names=names)
+    blocked = cells.reshape(-1, 1 << BLOCK_BITS)
+    used = np.flatnonzero(blocked.any(axis=1))
     none = pa.nulls(len(used), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, pa.array(cells[used]), none, none, pa.array(used.astype(np.int32))], names=names)
+    yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(used.astype(np.int32)), pa.array([blocked[i].tobytes() for i in used])], names=names)
 
 
-def postings(documents: DataFrame, counts: np.ndarray, similarity: Similarity) -> DataFrame:
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of all tasks added up, each as its number of binary digits."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+    if total:
+        levels = [np.frexp(counts.astype(np.float64))[1].astype(np.uint8).tobytes() for counts in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels)], names=["block", "levels"])
+
+
+def shingle_levels(summary: DataFrame) -> np.ndarray:
+    """For every cell how common its shingles are, in binary digits: 4 MB, whatever the corpus."""
+    levels = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint8)
+    counts = summary.where("block is not null").select("block", "counts").repartition("block")
+    for block, found in counts.mapInArrow(_levels, "block int, levels binary").collect():
+        levels[block] = np.frombuffer(found, np.uint8)
+    return levels.ravel()
+
+
+def postings(documents: DataFrame, levels: np.ndarray, similarity: Similarity) -> DataFrame:
     """(token, part, doc_id, n, rarer): each document in the lists of its rarest shingles; rarer: how many of its own are rarer."""
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
+    shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        level = np.frexp(counts.astype(np.float64))[1].astype(np.uint64) << np.uint64(58)
+        levels = shared.value
         for batch in blocks(batches):
             rows = []
             for doc, found in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
                 if n := len(found):
-                    order = np.sort(level[(found >> np.uint64(64 - CELL_BITS)).astype(np.intp)] | (found & np.uint64((1 << 58) - 1)))
+                    order = np.sort(levels[(found >> np.uint64(64 - CELL_BITS)).astype(np.intp)].astype(np.uint64) << np.uint64(58) | (found & np.uint64((1 << 58) - 1)))
                     # A partner has at least `percent` of n shingles, so that with fewer left the search may end.
                     rarest = order[: n * (100 - similarity.percent) // 100 + 1]
                     rows.append((doc, n, rarest))
@@ -170,17 +192,14 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of `documents` (doc_id long, text)."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summary = stored(documents.mapInArrow(_summaries, "doc_id long, n_shingles long, digest_a long, digest_b long, cell int"), "shingle-summaries")
-    counts = np.zeros(1 << CELL_BITS, np.int64)
-    for cell, n in summary.where("cell is not null").groupBy("cell").agg(F.sum("n_shingles")).collect():
-        counts[cell] = n
-    sized = summary.where("cell is null").drop("cell")
+    summary = stored(documents.mapInArrow(_summaries, "doc_id long, n_shingles long, digest_a long, digest_b long, block int, counts binary"), "shingle-summaries")
+    sized = summary.where("block is null").drop("block", "counts")
     digest = ["digest_a", "digest_b", "n_shingles"]
     first = sized.where("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1 and first is not null")
     copies = stored(sized.join(first, digest).where("doc_id <> first").select("doc_id", "first").distinct(), "copies")
 
     # Lists with one member, or without members of fitting sizes, link nothing.
-    rare = postings(among(documents.where("doc_id is not null"), copies.select("doc_id"), "left_anti"), counts, similarity)
+    rare = postings(among(documents.where("doc_id is not null"), copies.select("doc_id"), "left_anti"), shingle_levels(summary), similarity)
     whole = Window.partitionBy("token", "part")
     lists = rare.withColumns({"members": F.count("*").over(whole), "least": F.min("n").over(whole), "centre": F.min(F.struct("rarer", "doc_id", "n")).over(whole)})
     fits = similarity.linked(F.col("n") - F.col("rarer"), F.col("n") + F.col("least"))
