@@ -147,22 +147,50 @@ def postings(documents: DataFrame, levels: np.ndarray, similarity: Similarity) -
     return documents.select("doc_id", "text").mapInArrow(posted, "token long, part int, doc_id long, n int, rarer int")
 
 
+def outline(found: np.ndarray) -> bytes | None:
+    """How many of a set's sorted hashes fall into each of about size / 4 equal ranges; None if a byte can't hold a count."""
+    bits = max(4, (len(found) // 4).bit_length())
+    counts = np.bincount((found >> np.uint64(64 - bits)).astype(np.intp), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def most_shared(one: bytes, other: bytes) -> int:
+    """No two sets with these outlines share more elements than this."""
+    x, y = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.minimum(x, y.reshape(len(x), -1).sum(axis=1)).sum())
+
+
 def _sets(documents: DataFrame) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             found = list(shingle_sets(batch.column("text")))
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, _signed(np.concatenate(found)))], names=["doc_id", "shingles"])
+            columns = [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, _signed(np.concatenate(found))), pa.array([outline(x) for x in found], pa.binary()), pa.array([len(x) for x in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingles", "outline", "size"])
+
+    return documents.select("doc_id", "text").mapInArrow(listed, "doc_id long, shingles array<long>, outline binary, size long")
+
+
+def possible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) without those whose outlines rule a link out. An outline weighs a thirtieth of its set."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("outline").alias(f"{name}_outline"), F.col("size").alias(f"{name}_size"))
+
+    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outlines = zip(*(batch.column(f"{name}_outline").to_pylist() for name in "ab"), strict=True)
+            both = (batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()).tolist()
+            kept = [x is None or y is None or similarity.linked(most_shared(x, y), n) for (x, y), n in zip(outlines, both, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return documents.select("doc_id", "text").mapInArrow(listed, "doc_id long, shingles array<long>")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_outline", "b_outline", "a_size", "b_size").mapInArrow(left, "a long, b long")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Of the pairs (a, b) those that are linked, by their whole sets.
 
-    Sets weigh more than the texts they come from, so that many pairs are compared in rounds: each frees its
-    shuffle files before the next."""
-    pairs = stored(pairs, "pairs")
+    Sets weigh more than the texts they come from, so only pairs that their outlines leave possible fetch them,
+    and many pairs are compared in rounds: each frees its shuffle files before the next."""
+    pairs = stored(possible(pairs, sets, similarity), "pairs")
     rounds = VERIFY_ROUNDS if pairs.count() > 20_000 else 1
     part = F.pmod(F.xxhash64("b"), F.lit(rounds))
     return reduce(DataFrame.union, [stored(_compared(pairs.where(part == i), sets, similarity), "verified") for i in range(rounds)])

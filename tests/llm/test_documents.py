@@ -61,6 +61,19 @@ def test_near_duplicates_equal_brute_force(documents, rows):
     assert neighbours.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_outlines_never_rule_out_what_sets_share():
+    rng = np.random.default_rng(6)
+    for size in (1, 3, 40, 700, 9000):
+        for other in (1, 30, 800, 9000):
+            a, b = (np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in (size, other))
+            b = np.unique(np.concatenate([b, a[: len(a) // 2]]))
+            bound = neighbours.most_shared(neighbours.outline(a), neighbours.outline(b))
+            assert len(np.intersect1d(a, b)) <= bound <= min(len(a), len(b))
+    a, b = (rng.integers(0, 2**64, 2000, dtype=np.uint64) for _ in range(2))
+    assert neighbours.most_shared(neighbours.outline(a), neighbours.outline(b)) < 1600  # far from a link
+    assert neighbours.outline(np.arange(3000, dtype=np.uint64)) is None
+
+
 def test_packing_is_an_exact_round_trip(documents, rows):
     from tokenizers import Tokenizer
 
