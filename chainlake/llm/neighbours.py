@@ -90,7 +90,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             second.append(np.add.reduce(mix(found ^ np.uint64(0x5851F42D4C957F2D))))
             np.add.at(cells, (found >> np.uint64(64 - CELL_BITS)).astype(np.intp), 1)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size, pa.int64()), _signed(first), _signed(second), pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.binary())], names=names)
-    blocked = cells.reshape(-1, 1 << BLOCK_BITS)
+    # Two bytes a cell: beyond that a shingle is common anyway, and counts only set an order.
+    blocked = np.minimum(cells, 65_535).astype(np.uint16).reshape(-1, 1 << BLOCK_BITS)
     used = np.flatnonzero(blocked.any(axis=1))
     none = pa.nulls(len(used), pa.int64())
     yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(used.astype(np.int32)), pa.array([blocked[i].tobytes() for i in used])], names=names)
@@ -101,7 +102,7 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+            total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
     if total:
         levels = [np.frexp(counts.astype(np.float64))[1].astype(np.uint8).tobytes() for counts in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels)], names=["block", "levels"])
