@@ -466,4 +466,4 @@ def gold_revision_history(spark: SparkSession, root: str) -> DataFrame:
     history = gold.revision_history(silver.first_landings(landed_events(spark, root)))
     path = work_dir(spark, "gold-history")
     lake.replace_table(history, path, partition_by=["metric"], sort_by=["date", "member", "known_on"])
-    return lake.read(spark, path, history.schema)
+    return lake.read(spark, path, history.schema).select(*history.columns)
