@@ -59,7 +59,7 @@ def test_text_that_names_no_date_leaves_all_tables_unchanged(spark, wh):
     assert content(wh) == before
 
 
-@pytest.mark.parametrize("step", [0, 3, 4, 5, 7])
+@pytest.mark.parametrize("step", [0, 3, 4, 6])
 def test_a_batch_that_dies_at_any_step_changes_all_facts_or_none(spark, wh, monkeypatch, step):
     first = extract(spark, [("A", "2026-04-01", 1, 1)], [("A", "2026-04-01", 1, 1.0)], [("S", "2026-04-01", 1, 1)])
     second = extract(spark, [("A", "2026-04-01", 2, 2)], [("A", "2026-04-01", 2, 2.0)], [("S", "2026-04-01", 2, 2)])
