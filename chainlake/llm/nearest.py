@@ -2,8 +2,12 @@
 
 The tree is fitted on a bounded sample; then every vector is put into a leaf. A query walks the tree
 best bin first: a priority queue holds the branches seen so far by how near their centres are, and the
-nearest is opened next. How many leaves a query visits is calibrated: some queries are answered by brute
-force over all rows, and visits are widened until the tree finds enough of their true neighbours.
+nearest is opened next. Vectors get one more coordinate, which makes all of them equally long, so that the
+largest inner product is also the smallest distance: clusters are formed and visited by the same measure.
+
+How many leaves a query visits is calibrated: some queries are answered by brute force over all rows, and
+visits are widened until the tree finds enough of their true neighbours. A query whose leaves hold too few
+rows visits further ones.
 
 Leaves are split into parts of bounded size, as are the queries that visit one, so that many equal vectors
 neither meet in one task nor are compared by a single one.
@@ -27,17 +31,21 @@ from .tables import stored
 
 SAMPLE = 20_000
 BRANCHES = 8
-LEAF_SAMPLE = 60
+LEAF_SAMPLE = 24
 CALIBRATION_QUERIES = 64
-RECALL = 0.97
+RECALL = 0.95
 PART_ROWS = 4096
 FOUND = "query_id long, vec_id long, score double"
 
 
 class ClusterTree:
-    """k-means clusters of clusters. Node i has a centre and children; leaves are numbered from 0."""
+    """k-means clusters of clusters. Node i has a centre and children; leaves are numbered from 0.
+
+    `longest` is the length of the longest vector that will be placed."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 3):
+    def __init__(self, vectors: np.ndarray, longest: float, seed: int = 3):
+        self.longest = longest
+        vectors = self._lifted(vectors)
         self.rng = np.random.default_rng(seed)
         self.children: list[np.ndarray | None] = []
         self.centres: list[np.ndarray] = []
@@ -45,6 +53,12 @@ class ClusterTree:
         self.leaves = 0
         self._grow(vectors, vectors.mean(axis=0))
         self.table = np.array(self.centres)
+        self.squares = (self.table**2).sum(axis=1) / 2
+        self.rows = np.zeros(self.leaves, np.int64)  # that each leaf holds, once all are placed
+
+    def _lifted(self, rows: np.ndarray) -> np.ndarray:
+        more = np.sqrt(np.maximum(self.longest**2 - (rows**2).sum(axis=1), 0))
+        return np.column_stack([rows, more])
 
     def _grow(self, rows: np.ndarray, centre: np.ndarray) -> int:
         node = len(self.children)
@@ -68,6 +82,7 @@ class ClusterTree:
 
     def place(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each vector: the nearest centre at every level."""
+        rows = self._lifted(rows)
         out, todo = np.zeros(len(rows), np.int64), [(0, np.arange(len(rows)))]
         while todo:
             node, at = todo.pop()
@@ -78,16 +93,18 @@ class ClusterTree:
                 todo += [(int(child), at[near == i]) for i, child in enumerate(self.children[node])]
         return out
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first leaves that a best-bin-first walk reaches."""
-        near, queue, found = self.table @ query, [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, least: int = 0) -> list[int]:
+        """The first leaves that a best-bin-first walk reaches: so many, and more until they hold `least` rows."""
+        far = self.squares - self.table[:, :-1] @ (query * (self.longest / np.sqrt((query**2).sum())))
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < least):
             node = heapq.heappop(queue)[1]
             if self.children[node] is None:
                 found.append(self.leaf[node])
+                held += self.rows[self.leaf[node]]
             else:
                 for child in self.children[node].tolist():
-                    heapq.heappush(queue, (-near[child], child))
+                    heapq.heappush(queue, (far[child], child))
         return found
 
 
@@ -137,11 +154,10 @@ def search(queries: DataFrame, placed: DataFrame, tree: ClusterTree, leaves: int
     def walked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, vector in zip(batch["query_id"], batch["embedding"], strict=True):
-                yield pd.DataFrame({"query_id": name, "embedding": [vector] * leaves_of(vector), "leaf": tree.visit(np.asarray(vector, float), leaves)})
-
-    def leaves_of(vector: np.ndarray) -> int:
-        return min(leaves, tree.leaves)
+                found = shared.value.visit(np.asarray(vector, float), leaves, k + 1)  # one may be the query itself
+                yield pd.DataFrame({"query_id": name, "embedding": [vector] * len(found), "leaf": found})
 
+    shared = queries.sparkSession.sparkContext.broadcast(tree)
     visits = queries.select("query_id", "embedding").mapInPandas(walked, "query_id long, embedding array<float>, leaf long")
     spread = lambda name, parts: F.pmod(F.xxhash64(name), parts).cast("int")
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
@@ -161,7 +177,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
     """For each row of `vectors` (vec_id, embedding) that is a query, its k nearest other rows."""
     usable = F.exists("embedding", lambda x: x != 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull())
-    shape = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    sizes = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("count"), F.sqrt(F.max(square)).alias("longest"))
+    shape = sizes.orderBy(F.desc("count"), "size").first()
     if shape is None:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     rows = rows.where(F.size("embedding") == shape["size"])
@@ -169,7 +187,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
     sample = rows.where(draw(SAMPLE, shape["count"], 1)).select("vec_id", "embedding").toPandas().sort_values("vec_id")
     if not len(sample):
         sample = rows.select("vec_id", "embedding").limit(1).toPandas()
-    tree = ClusterTree(np.stack(sample["embedding"]).astype(np.float64))
+    tree = ClusterTree(np.stack(sample["embedding"]).astype(np.float64), shape["longest"])
     shared = vectors.sparkSession.sparkContext.broadcast(tree)
 
     def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,6 +196,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = R
                 yield batch.assign(leaf=shared.value.place(np.stack(batch["embedding"]).astype(np.float64)))
 
     placed = stored(rows.select("vec_id", "embedding").mapInPandas(put, "vec_id long, embedding array<float>, leaf long"), "leaves")
+    for row in placed.groupBy("leaf").count().collect():
+        tree.rows[row["leaf"]] = row["count"]
     queries = placed.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding")
     number = queries.count()
     trial = queries.where(F.pmod(F.xxhash64("query_id", F.lit(2)), F.lit(1 << 30)) < int(min(1.0, CALIBRATION_QUERIES / max(number, 1)) * (1 << 30))).toPandas()
