@@ -3,10 +3,10 @@
 A suffix automaton over labelled words of a language knows all their substrings. Parsing a text with
 it takes the longest known match again and again; the fewer such phrases, the closer the text is to
 the language. Phrases end at word boundaries, so that each distinct word of a block of texts is parsed
-once. The language that needs the fewest phrases per letter wins.
+once; scripts without blanks and encoded data are parsed in pieces of LONGEST_WORD bytes. The language that needs the fewest phrases per letter wins.
 
-The automata are fitted on a bounded sample (SAMPLE_TEXTS texts and SAMPLE_LETTERS letters of distinct
-words a language); every text is then scored whole, in one pass without a shuffle.
+The automata are fitted on a bounded sample (SAMPLE_TEXTS texts, SAMPLE_CHARACTERS characters of each, and
+SAMPLE_LETTERS letters of distinct words a language); every text is then scored whole, in one pass without a shuffle.
 
 Defined results: a null text, or one without any letter, is `und` with score 0; ties go to the first
 language by name; rows with a null language teach nothing; without any labelled text all are `und`.
@@ -26,6 +26,7 @@ from .text import blocks, hashes, split, sums
 SAMPLE_TEXTS = 300
 SAMPLE_CHARACTERS = 5_000
 SAMPLE_LETTERS = 15_000
+LONGEST_WORD = 512
 UNKNOWN = "und"
 
 _IN_WORD = np.zeros(256, dtype=bool)
@@ -92,7 +93,7 @@ def _words(texts: list[str]) -> bytes:
     """Distinct words of the texts up to the sample size, with blanks around each."""
     words, letters = {}, 0
     for text in texts:
-        found = split(pa.array([text]), _IN_WORD)
+        found = split(pa.array([text]), _IN_WORD, LONGEST_WORD)
         for i in range(len(found.start)):
             word = found.text(i)
             if word not in words:
@@ -125,7 +126,7 @@ def identified(documents: DataFrame, languages: dict[str, SuffixAutomaton]) -> D
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, automata = list(model.value), list(model.value.values())
         for batch in blocks(batches):
-            words = split(batch.column("text"), _IN_WORD)
+            words = split(batch.column("text"), _IN_WORD, LONGEST_WORD)
             _, at, which = np.unique(hashes(words), return_index=True, return_inverse=True)
             start, end = words.start[at], words.end[at]
             phrases = np.stack([sums(a.phrases(words.data, start, end)[which], words.first) for a in automata], axis=1)

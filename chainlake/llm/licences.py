@@ -90,6 +90,9 @@ def screen_of(wordings: Iterable[str]) -> str:
     return "(?i)" + "|".join(chosen)
 
 
+# A line that states a copyright, with what it says of rights at its end. The time to match grows with the line's length only.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\r\n]*(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d)(?:.*(all rights reserved)|.*+)[^\p{L}\r\n]*$"
+
 KNOWN = (*NOTICES, *_whole_texts())
 SCREEN = screen_of(text for _, text in KNOWN)
 
@@ -98,7 +101,7 @@ def canonical_digest(text: Column) -> Column:
     """The digest of a text's canonical form, null if nothing is left of it.
 
     That all rights are reserved counts only if the text says nothing else, as many licences follow such a line."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d).*?(all rights reserved)?[^\p{L}\n]*$", " $1 ")
+    lines = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " $1 ")
     plain = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS:
         plain = F.regexp_replace(plain, other, usual)

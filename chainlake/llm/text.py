@@ -84,8 +84,10 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split(column: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
-    """The words of every row of a string column; `in_word` tells for each byte whether words hold it."""
+def split(column: pa.Array, in_word: np.ndarray = _IN_WORD, longest: int | None = None) -> Words:
+    """The words of every row of a string column; `in_word` tells for each byte whether words hold it.
+
+    Words of more than `longest` bytes are cut into pieces of that size, each a word of its own."""
     data, offsets = raw_bytes(column)
     data = _LOWER[data]
     inside = in_word[data]
@@ -94,8 +96,13 @@ def split(column: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
     opens, closes = edge[:-1].copy(), edge[1:].copy()
     opens[1:] |= ~inside[:-1]
     closes[:-1] |= ~inside[1:]
-    start = np.flatnonzero(inside & opens)
-    return Words(data, offsets, start, np.flatnonzero(inside & closes) + 1, np.searchsorted(start, offsets))
+    start, end = np.flatnonzero(inside & opens), np.flatnonzero(inside & closes) + 1
+    if longest and len(start) and (end - start).max() > longest:
+        pieces = -((start - end) // longest)
+        which = np.repeat(np.arange(len(start)), pieces)
+        start = start[which] + longest * (np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        end = np.minimum(start + longest, end[which])
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets))
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -5,14 +5,16 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from chainlake.llm import divergence, language, licences, likelihood, mixing, neighbours, packing, quality
+from chainlake.llm import divergence, language, licences, likelihood, mixing, neighbours, packing, quality, text
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
 
@@ -241,3 +243,23 @@ def test_longer_licences_their_headers_and_reserved_rights_are_found(spark):
 def test_checksum_decides_what_is_held_out(documents):
     found = {r[0]: r[1] for r in documents.select("doc_id", language.held_out(3, 1)).collect()}
     assert found == {i: zlib.crc32(str(i).encode()) % 3 == 1 for i in found}
+
+
+def test_licences_and_languages_take_long_lines_and_words(spark):
+    """A line or word of a million characters takes about as long as many short ones."""
+    digits = "Copyright 2020 " + "1, " * 350_000
+    texts = [digits + "\nReleased under the MIT License.", digits + "all rights reserved.", "ab" * 500_000, "é" * 600_000 + " the cat"]
+    long = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame(list(licences.KNOWN), "licence string, text string")
+    started = time.monotonic()
+    found = {r["doc_id"]: r["licence"] for r in licences.scan(long, known).collect()}
+    assert found == {0: "MIT", 1: "All-Rights-Reserved", 2: None, 3: None}
+    models = {"en": language.SuffixAutomaton(b" the cat sat on a mat "), "xx": language.SuffixAutomaton(b" ababababababab ")}
+    assert language.identified(long, models).where("doc_id = 2").first()["lang_pred"] == "xx"
+    assert time.monotonic() - started < 60
+
+
+def test_long_words_are_cut_into_pieces():
+    words = text.split(pa.array(["abcdefg hi", None, "", "abc abcd"]), longest=3)
+    assert [words.text(i) for i in range(len(words.start))] == [b"abc", b"def", b"g", b"hi", b"abc", b"abc", b"d"]
+    assert words.first.tolist() == [0, 4, 4, 4, 7]
