@@ -22,6 +22,7 @@ import json
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -99,22 +100,22 @@ def fits(arguments: dict, schema: dict) -> bool:
     return True
 
 
-def order(links: pd.DataFrame) -> pd.DataFrame:
-    """Depths of the calls of one conversation (call_id, other) that can be ordered; ids that only others name have depth 0."""
+def order(links: Iterable[dict]) -> list[tuple[str, int]]:
+    """Ids and depths of the calls of one conversation (call_id, other) that can be ordered; ids that refer to none have depth 0."""
     followers, unmet = defaultdict(list), defaultdict(int)
-    for call, other in zip(links["call_id"], links["other"], strict=True):
-        followers[other].append(call)
-        unmet[call] += 1
+    for link in links:
+        followers[link["other"]].append(link["call_id"])
+        unmet[link["call_id"]] += 1
     depth, ready, placed = 0, [other for other in followers if other not in unmet], []
     while ready:
-        placed += [(links["conv_id"].iloc[0], call, depth) for call in ready]
+        placed += [(call, depth) for call in ready]
         then = []
         for call in (follower for call in ready for follower in followers.get(call, ())):
             unmet[call] -= 1
             if not unmet[call]:
                 then.append(call)
         depth, ready = depth + 1, then
-    return pd.DataFrame(placed, columns=[*KEYS, "depth"])
+    return placed
 
 
 def depths(calls: DataFrame) -> DataFrame:
@@ -123,8 +124,13 @@ def depths(calls: DataFrame) -> DataFrame:
     named = calls.select(*KEYS, F.explode("refers").alias("other")).dropna().distinct()
     links = stored(named.join(ids.withColumnRenamed("call_id", "other"), ["conv_id", "other"], "left_semi").select(*KEYS, "other"), "call-references")
     large = stored(links.groupBy("conv_id").count().where(F.col("count") > LINKS_AT_ONCE).select("conv_id"), "large-conversations")
-    types = ", ".join(f"{name} {ids.schema[name].dataType.simpleString()}" for name in KEYS)
-    placed = links.join(large, "conv_id", "left_anti").groupBy("conv_id").applyInPandas(order, f"{types}, depth int")
+
+    @F.pandas_udf("array<struct<call_id: string, depth: int>>")
+    def ordered(conversations: pd.Series) -> pd.Series:
+        return conversations.map(lambda links: [{"call_id": call, "depth": depth} for call, depth in order(links)])
+
+    gathered = links.join(large, "conv_id", "left_anti").groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "other")).alias("links"))
+    placed = gathered.select("conv_id", F.inline(ordered("links")))
     if not large.isEmpty():
         placed = placed.union(depths_by_joins(links.join(large, "conv_id", "left_semi")))
     free = ids.join(links, KEYS, "left_anti").withColumn("depth", F.lit(0))
