@@ -8,8 +8,9 @@ words are joined apart.
 1. Words are counted over all training texts.
 2. Baum-Welch: tasks sum expected counts of states and symbols, which are added up across partitions.
    Every round goes over all training texts, whose symbols are stored once.
-3. Every text is cut into stretches, whose transfer matrices are scaled and multiplied in order: that is
-   the forward recursion over the whole text, whatever its length.
+3. For speed a text is cut into stretches. Each has a matrix that leads from the state before it to the state
+   at its end; multiplied in order, they carry the recursions over the whole text, whatever its length.
+   Both training and scoring do so.
 
 Defined results: a null or empty text has the end as its only token; repeated rows count and are scored
 each; without training texts every token is unknown.
@@ -36,8 +37,12 @@ GROUPS = 1024
 END = COMMON + GROUPS
 SYMBOLS = END + 1
 STRETCH = 256
-# Counts of so many of the commonest words are looked up in each task, 4 MB; those of all others are joined.
+# Steps of a stretch between two scalings that each precision can hold.
+SCALED_EVERY = {np.float32: 4, np.float64: 16}
+# Counts of at most so many of the commonest words are looked up in each task, 4 MB; those of all others are joined.
 LOOKED_UP = 1 << 18
+# Words are told apart by count in so many steps for each doubling.
+COUNT_STEPS = 16
 ROUNDS = 9
 # Symbols are taken in blocks of so many bytes, two for each.
 LINE_BYTES = 1 << 19
@@ -102,27 +107,38 @@ def stretches(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return with_ends, start, np.minimum(np.repeat(bounds[1:], number) - start, STRETCH)
 
 
-def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each text's probability as a sequence of symbols."""
-    line, start, length = stretches(symbols, first)
+def passages(model: Model, line: np.ndarray, start: np.ndarray, length: np.ndarray, kind: type = np.float64) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix for each stretch, from the state before it to the state at its end, scaled; and the logarithm of its scale."""
     order = np.argsort(-length, kind="stable")
-    passed = np.tile(np.eye(STATES), (len(start), 1, 1))
-    scale = np.zeros(len(start))
-    emits = np.ascontiguousarray(model.emits.T)
-    for i in range(int(length.max()) if len(length) else 0):
+    passed = np.tile(np.eye(STATES, dtype=kind), (len(start), 1, 1))
+    scale = -np.log(SYMBOLS) * length[order]
+    # Chances relative to those of evenly spread symbols stay near 1, so that a few steps need no scaling.
+    moves, emits = model.moves.astype(kind), np.ascontiguousarray(SYMBOLS * model.emits.T, dtype=kind)
+    longest = int(length.max()) if len(length) else 0
+    for i in range(longest):
         live = int(np.searchsorted(-length[order], -i, side="left"))
-        now = (passed[:live].reshape(-1, STATES) @ model.moves).reshape(live, STATES, STATES) * emits[line[start[order[:live]] + i]][:, None, :]
-        total = now.sum(axis=(1, 2))
-        passed[:live] = now / total[:, None, None]
-        scale[:live] += np.log(total)
+        now = (passed[:live].reshape(-1, STATES) @ moves).reshape(live, STATES, STATES)
+        np.multiply(now, emits[line[start[order[:live]] + i]][:, None, :], out=passed[:live])
+        if i % SCALED_EVERY[kind] == 0 or i == longest - 1:
+            # The last time, stretches that ended since are scaled too.
+            rows = slice(None) if i == longest - 1 else slice(live)
+            total = passed[rows].sum(axis=(1, 2))
+            passed[rows] /= total[:, None, None]
+            scale[rows] += np.log(total)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
+    return passed[place], scale[place]
+
+
+def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each text's probability as a sequence of symbols."""
+    passed, scale = passages(model, *stretches(symbols, first))
     number = -(-(np.diff(first) + 1) // STRETCH)
     begin = np.cumsum(number) - number
     state, out = np.tile(model.start(), (len(number), 1)), np.zeros(len(number))
     for i in range(int(number.max()) if len(number) else 0):
         live = np.flatnonzero(number > i)
-        at = place[begin[live] + i]
+        at = begin[live] + i
         now = np.einsum("is,ist->it", state[live], passed[at])
         total = now.sum(axis=1)
         state[live] = now / total[:, None]
@@ -130,11 +146,34 @@ def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.n
     return out
 
 
+def borders(model: Model, line: np.ndarray, start: np.ndarray, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each stretch takes over from the rest of its text: the shares of the states before it, given all that
+    precedes, and the chance of all that follows by the state at its end. Text t has number[t] stretches."""
+    before, after = np.tile(model.start().astype(np.float32), (len(start), 1)), np.ones((len(start), STATES), np.float32)
+    several = np.repeat(number > 1, number)
+    if several.any():
+        passed = np.empty((len(start), STATES, STATES), np.float32)
+        passed[several] = passages(model, line, start[several], length[several], np.float32)[0]
+        begin = np.cumsum(number) - number
+        later = [begin[number > i] + i for i in range(1, int(number.max()))]
+        for at in later:
+            state = np.einsum("is,ist->it", before[at - 1], passed[at - 1])
+            before[at] = state / state.sum(axis=1, keepdims=True)
+        for at in reversed(later):
+            chance = np.einsum("ist,it->is", passed[at], after[at])
+            after[at - 1] = chance / (before[at] * chance).sum(axis=1, keepdims=True)
+    return before, after
+
+
 def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Expected moves between states, then emissions by state, over all stretches."""
+    """Expected moves between states, then emissions by state, over all texts."""
     line, start, length = stretches(symbols, first)
+    number = -(-(np.diff(first) + 1) // STRETCH)
+    entry, leave = borders(model, line, start, length, number)
+    goes_on = np.ones(len(start), dtype=bool)
+    goes_on[np.cumsum(number) - number] = False
     order = np.argsort(-length, kind="stable")
-    start, length = start[order], length[order]
+    start, length, entry, leave, goes_on = start[order], length[order], entry[order].T, leave[order].T, goes_on[order]
     live = np.searchsorted(-length, -np.arange(length.max() if len(length) else 0), side="left")
     # Symbol i of all stretches that have one stands in columns bounds[i] to bounds[i + 1].
     bounds = np.concatenate([[0], np.cumsum(live)]).astype(np.int64)
@@ -144,9 +183,9 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.
     back = model.moves.astype(np.float32)
     onward = model.emits.astype(np.float32).take(at, axis=1)
     ahead, behind = np.empty_like(onward), np.ones_like(onward)
+    behind[:, bounds[length - 1] + np.arange(len(length))] = leave
     for i, now in enumerate(steps):
-        came = back.T @ ahead[:, bounds[i - 1] : bounds[i - 1] + live[i]] if i else model.start().astype(np.float32)[:, None]
-        state = came * onward[:, now]
+        state = back.T @ (ahead[:, bounds[i - 1] : bounds[i - 1] + live[i]] if i else entry) * onward[:, now]
         scale = 1 / state.sum(axis=0)
         np.multiply(state, scale, out=ahead[:, now])
         onward[:, now] *= scale
@@ -157,6 +196,8 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.
         after = onward[:, steps[i]] * behind[:, steps[i]]
         moves += ahead[:, before] @ after.T
         behind[:, before] = back @ after
+    if steps:
+        moves += entry[:, goes_on] @ (onward[:, steps[0]] * behind[:, steps[0]])[:, goes_on].T
     ahead *= behind
     return np.concatenate([(model.moves * moves).ravel(), *(np.bincount(at, share, SYMBOLS) for share in ahead)])
 
@@ -195,12 +236,25 @@ def baum_welch_round(lines: DataFrame, model: Model) -> None:
     model.emits = smooth / smooth.sum(axis=1, keepdims=True)
 
 
+def commonest(counts: DataFrame) -> DataFrame:
+    """The words of the highest counts, at most LOOKED_UP of them; words of nearly equal counts are taken or left together."""
+    step = F.floor(F.log2("n") * COUNT_STEPS)
+    taken, least = 0, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > LOOKED_UP:
+            break
+        least = row["step"]
+    return counts.where(step >= least if least is not None else F.lit(False))
+
+
 def fit(texts: DataFrame, counts: DataFrame, seed: int = 1) -> Model:
     """A model of `texts` (doc_id, text), given their word counts."""
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toPandas().astype("int64")
-    top.loc[: COMMON - 1, "symbol"] = np.arange(min(COMMON, len(top)))
-    least = (int(top["n"].iloc[COMMON - 1]), int(top["word"].iloc[COMMON - 1])) if len(top) >= COMMON else (0, 0)
-    rare = (F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > least[1]))
+    top = commonest(counts).toPandas().astype("int64").sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    own = min(COMMON, len(top))
+    top.loc[: own - 1, "symbol"] = np.arange(own)
+    n, word = (int(top[c].iloc[own - 1]) for c in ("n", "word")) if own else (np.inf, 0)
+    rare = (F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word))
     sizes = np.full(GROUPS, 0.5)
     for symbol, n, kinds in counts.where(rare).groupBy("symbol").agg(F.sum("n"), F.count("*")).collect():
         sizes[symbol - COMMON] = n + 0.5 * (kinds + 1)

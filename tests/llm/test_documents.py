@@ -169,21 +169,32 @@ def test_every_round_of_the_likelihood_model_sees_all_texts(spark, monkeypatch):
     assert len(seen) > 1 and set(seen) == {6000}
 
 
-def test_expected_counts_equal_sums_over_all_paths():
+@pytest.mark.parametrize("stretch", [256, 2])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(monkeypatch, stretch):
+    monkeypatch.setattr(likelihood, "STRETCH", stretch)
     rng = np.random.default_rng(3)
     moves, emits = rng.random((likelihood.STATES, likelihood.STATES)), rng.random((likelihood.STATES, likelihood.SYMBOLS))
     model = likelihood.Model(*[None] * 4, 3, moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=1, keepdims=True))
-    texts = [[5, 9], [], [9]]
-    found = likelihood.expected_counts(model, np.array(sum(texts, [])), np.array([0, 2, 2, 3]))
-    moved, emitted = np.zeros_like(moves), np.zeros_like(emits)
+    texts = [[5, 9, 7, 9], [], [9], [8, 8]]
+    symbols, first = np.array(sum(texts, [])), np.array([0, 4, 4, 5, 7])
+    moved, emitted, total = np.zeros_like(moves), np.zeros_like(emits), []
     for line in ([*text, likelihood.END] for text in texts):
-        paths = list(itertools.product(range(likelihood.STATES), repeat=len(line)))
-        chance = [model.start()[p[0]] * np.prod([model.emits[s, x] for s, x in zip(p, line)]) * np.prod([model.moves[pair] for pair in itertools.pairwise(p)]) for p in paths]
-        for path, share in zip(paths, np.array(chance) / sum(chance)):
-            np.add.at(emitted, (list(path), line), share)
-            for pair in itertools.pairwise(path):
-                moved[pair] += share
-    assert found == pytest.approx(np.concatenate([moved.ravel(), emitted.ravel()]), abs=1e-5)
+        paths = np.array(list(itertools.product(range(likelihood.STATES), repeat=len(line))))
+        chance = model.start()[paths[:, 0]] * np.prod(model.emits[paths, line], axis=1) * np.prod(model.moves[paths[:, :-1], paths[:, 1:]], axis=1)
+        total.append(np.log(chance.sum()))
+        for i, symbol in enumerate(line):
+            np.add.at(emitted, (paths[:, i], symbol), chance / chance.sum())
+            if i:
+                np.add.at(moved, (paths[:, i - 1], paths[:, i]), chance / chance.sum())
+    assert likelihood.log_likelihood(model, symbols, first) == pytest.approx(total)
+    assert likelihood.expected_counts(model, symbols, first) == pytest.approx(np.concatenate([moved.ravel(), emitted.ravel()]), abs=1e-5)
+
+
+def test_commonest_words_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "LOOKED_UP", 10)
+    counts = spark.range(1000).selectExpr("id AS word", "0 AS symbol", "IF(id < 7, 50 + id * 50, 3) AS n")
+    assert sorted(r["word"] for r in likelihood.commonest(counts).collect()) == list(range(7))
+    assert likelihood.commonest(counts.where("n = 3")).count() == 0
 
 
 def test_language_and_quality_cover_odd_texts(documents, rows):
