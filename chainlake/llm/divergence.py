@@ -1,23 +1,25 @@
 """Quality rules for documents: counts of tell-tale features, and divergence from ordinary language.
 
 Two histograms describe a text: the classes of its characters, and how often it uses the commonest
-words of each language. A language's reference is the same pair of histograms over all documents
+words of each language. These words are learned: of each language, those that most of its labelled documents
+hold. A language's reference is the same pair of histograms over all documents
 labelled with it. A document is kept if some language's references lie near both of its histograms by
 Jensen-Shannon distance (square root of the divergence in bits: 0 equal, 1 disjoint).
 
 Short texts have noisy histograms, so each comparison counts only from a minimum length on.
-Only built-in functions run; nothing is shuffled but one row of sums per task and language.
+Only built-in functions run; nothing is shuffled but one row of sums per task and language, and word counts.
 
 Defined results: a null, empty or blank text has all counts 0 and fails the base rules; a text whose
 language has too few documents for a reference passes the comparison, and one without a label is compared
-with all references; repeated rows are judged one by one.
+with all references; repeated rows are judged one by one. Columns of the documents that are named like
+a result are replaced by it; all others but the text are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import GAP, WORD, stored
@@ -26,8 +28,8 @@ SYMBOLS = "#*$%&|<>"
 # Characters are counted in these classes, after lower-case letters and white space and before all others.
 RARE_CLASSES = ("[A-Z]+", "[0-9]+", r"[#*$%&|<>=_~^{}\[\]\\/@+]+", r"""[.,;:!?'"()-]+""")
 
-# The commonest words of English, German, French and Spanish.
-COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "der", "die", "und", "das", "ist", "ein", "le", "les", "des", "et", "la", "de", "que", "el", "los", "en", "un", "y")
+# So many of the commonest words of each language are counted.
+WORDS_EACH = 6
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -68,13 +70,24 @@ def repeated_words(keys: Column) -> Column:
     return F.coalesce(counted, F.lit(0))
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """`documents` (text, ...) with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the two
-    histograms `characters` and `common` as counts; a null text counts as empty."""
+def common_words(documents: DataFrame, language: str = "lang") -> list[str]:
+    """The words that most documents of a language hold, a few for every language with enough labelled documents.
+
+    Words are counted before the shuffle, and each task keeps only its first few of a language."""
+    words = F.explode(F.array_distinct(F.split("text", GAP)))
+    counts = documents.where(F.col(language).isNotNull()).select(F.col(language).alias("language"), words.alias("word")).where("word <> ''").groupBy("language", "word").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
+    first = counts.where(F.col("n") >= LEAST_DOCUMENTS).withColumn("place", place).where(F.col("place") <= WORDS_EACH)
+    return sorted(row["word"] for row in first.select("word").distinct().collect())
+
+
+def measured(documents: DataFrame, common: list[str]) -> DataFrame:
+    """`documents` (text, ...) with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and two histograms
+    as counts: `_characters` by class, and `_common` by word of `common`. A null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     split = documents.withColumns({"_words": F.filter(F.split(text, GAP), lambda w: w != ""), "_length": F.length(text), "_rest": F.regexp_replace(text, "[a-z]+", "")})
-    split = split.withColumns({"_rare": F.regexp_replace("_rest", GAP, ""), "_keys": F.transform("_words", lambda w: F.xxhash64(w)), "_known": F.filter("_words", lambda w: w.isin(*COMMON_WORDS))})
+    split = split.withColumns({"_rare": F.regexp_replace("_rest", GAP, ""), "_keys": F.transform("_words", lambda w: F.xxhash64(w)), "_known": F.filter("_words", lambda w: w.isin(*common))})
     # Lower-case letters and white space are gone from the rare characters, so that these passes are short.
     classes = [F.length("_rare") - F.length(F.regexp_replace("_rare", pattern, "")) for pattern in RARE_CLASSES]
     counts = {
@@ -83,15 +96,15 @@ def measured(documents: DataFrame) -> DataFrame:
         "n_symbols": F.length(F.regexp_replace("_rare", f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(F.col("_keys")).cast("long"),
-        "characters": F.array(F.col("_length") - F.length("_rest"), F.length("_rest") - F.length("_rare"), *classes),
-        "common": F.array(*(F.size("_known") - F.size(F.array_remove("_known", w)) for w in COMMON_WORDS)),
+        "_characters": F.array(F.col("_length") - F.length("_rest"), F.length("_rest") - F.length("_rare"), *classes),
+        "_common": F.array(*(F.size("_known") - F.size(F.array_remove("_known", w)) for w in common)).cast("array<int>"),
     }
     counted = split.withColumns(counts).drop("_words", "_length", "_rest", "_rare", "_keys", "_known")
     total = lambda counts: F.aggregate(counts, F.lit(0), lambda a, b: a + b)
     return counted.withColumns(
         {
-            "characters": F.concat("characters", F.array((F.col("word_chars") + F.get("characters", F.lit(1)) - total(F.col("characters"))).cast("int"))),
-            "common": F.concat("common", F.array((F.col("n_words") - total(F.col("common"))).cast("int"))),
+            "_characters": F.concat("_characters", F.array((F.col("word_chars") + F.get("_characters", F.lit(1)) - total(F.col("_characters"))).cast("int"))),
+            "_common": F.concat("_common", F.array((F.col("n_words") - total(F.col("_common"))).cast("int"))),
         }
     )
 
@@ -101,11 +114,11 @@ def _shares(counts: Column) -> Column:
     return F.transform(counts, lambda x: F.coalesce(F.try_divide(x.cast("double"), total), F.lit(0.0)))
 
 
-def references(measures: DataFrame, language: str = "lang") -> DataFrame:
+def references(measures: DataFrame, common: list[str], language: str = "lang") -> DataFrame:
     """One row with `_references`: language and mean histograms of every language with enough labelled documents."""
     names = ("characters", "common")
-    width = {"characters": len(RARE_CLASSES) + 3, "common": len(COMMON_WORDS) + 1}
-    shares = measures.where(F.col(language).isNotNull() & (F.col("n_words") >= MIN_WORDS)).select(F.col(language).alias("language"), *(_shares(F.col(c)).alias(c) for c in names))
+    width = {"characters": len(RARE_CLASSES) + 3, "common": len(common) + 1}
+    shares = measures.where(F.col(language).isNotNull() & (F.col("n_words") >= MIN_WORDS)).select(F.col(language).alias("language"), *(_shares(F.col(f"_{c}")).alias(c) for c in names))
     means = shares.groupBy("language").agg(F.count("*").alias("n"), *(F.avg(F.get(c, F.lit(i))).alias(f"{c}_{i}") for c in names for i in range(width[c])))
     known = means.where(F.col("n") >= LEAST_DOCUMENTS).select(F.struct("language", *(F.array(*(f"{c}_{i}" for i in range(width[c]))).alias(c) for c in names)).alias("reference"))
     return stored(known.agg(F.sort_array(F.collect_list("reference")).alias("_references")), "language-references")
@@ -124,9 +137,10 @@ def jensen_shannon(shares: Column, reference: Column) -> Column:
 
 def judged(documents: DataFrame, language: str = "lang") -> DataFrame:
     """`documents` (text, lang, ...) with the counts, the distances to the nearest language, base_failed and kept."""
-    measures = stored(measured(documents).drop("text"), "rule-measures")
+    common = common_words(documents, language)
+    measures = stored(measured(documents, common).drop("text"), "rule-measures")
     compared = F.col(language).isNull() | F.exists("_references", lambda r: r["language"] == F.col(language))
-    shared = measures.crossJoin(F.broadcast(references(measures, language))).withColumns({f"_{c}": _shares(F.col(c)) for c in ("characters", "common")})
+    shared = measures.crossJoin(F.broadcast(references(measures, common, language))).withColumns({f"_{c}": _shares(F.col(f"_{c}")) for c in ("characters", "common")})
     # Both distances are to the same language: the one whose limits the text meets best, or exceeds least.
     limits = {c: base + noise / F.sqrt(F.greatest("n_words", F.lit(1))) for c, (base, noise) in (("characters", CHARACTER_LIMIT), ("common", COMMON_WORD_LIMIT))}
     distances = F.transform("_references", lambda r: F.struct(*(jensen_shannon(F.col(f"_{c}"), r[c]).alias(c) for c in limits)))
@@ -135,7 +149,7 @@ def judged(documents: DataFrame, language: str = "lang") -> DataFrame:
     shared = shared.withColumns({f"{c}_distance": F.coalesce(F.col("_nearest")[c], F.lit(0.0)) for c in limits})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     odd = (F.col("n_words") >= MIN_COMPARED_WORDS) & (F.coalesce(F.col("_nearest")["beyond"], F.lit(0.0)) > 0)
-    return shared.withColumns({"base_failed": failed, "kept": ~failed & ~odd}).drop("_characters", "_common", "_references", "_nearest", "characters", "common")
+    return shared.withColumns({"base_failed": failed, "kept": ~failed & ~odd}).drop("_characters", "_common", "_references", "_nearest")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

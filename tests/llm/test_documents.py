@@ -130,16 +130,18 @@ def test_rule_counts_equal_plain_python(spark, documents, rows):
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
-    """Which documents are kept of many in English, a few in Russian, fewer in Greek, and one of unusual words."""
+    """Which documents are kept of many in English, some in Russian, a few in Greek, and two of random words."""
     rng = random.Random(7)
 
     def text(letters, common=()):
         return " ".join(rng.choice(common) if common and rng.random() < 0.4 else "".join(rng.choices(letters, k=5)) for _ in range(80))
 
     rows = [(i, text("abcdefghi", ("the", "of", "and", "to")), "en") for i in range(4000)]
-    rows += [(5000 + i, text("абвгдежзи"), "ru") for i in range(30)] + [(6000 + i, text("αβγδεζηθι"), "el") for i in range(3)]
-    rows += [(7000, text("abcdefghi"), "en"), (7001, text("абвгдежзи"), None)]
-    judged = divergence.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    rows += [(5000 + i, text("абвгдежзи", ("и", "в", "не", "на")), "ru") for i in range(30)] + [(6000 + i, text("αβγδεζηθι"), "el") for i in range(3)]
+    rows += [(7000, text("abcdefghi"), "en"), (7001, text("абвгдежзи", ("и", "в", "не", "на")), None), (7002, text("абвгдежзи"), None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns({"common": F.lit(7), "characters": F.lit("kept")})
+    judged = divergence.judged(documents)
+    assert judged.select("common", "characters").distinct().collect() == [(7, "kept")]
     return {r["doc_id"]: r["kept"] for r in judged.select("doc_id", "kept").collect()}
 
 
@@ -148,7 +150,15 @@ def test_small_languages_are_not_measured_against_large_ones(verdicts):
 
 
 def test_one_language_must_be_near_in_both_histograms(verdicts):
-    assert not verdicts[7000]
+    assert not verdicts[7000] and not verdicts[7002]
+
+
+def test_common_words_are_learned_from_each_language(spark):
+    texts = ["the cat of x{0}", "the dog of y{0}", "und der hund z{0}"]
+    rows = [(text.format(i), lang) for i in range(30) for text, lang in zip(texts, ("en", "en", "de"))] + [("rare words", "fr"), (None, "en"), ("the " * 99, None)]
+    found = divergence.common_words(spark.createDataFrame(rows, "text string, lang string"))
+    assert found == ["cat", "der", "dog", "hund", "of", "the", "und"]
+    assert divergence.common_words(spark.createDataFrame([], "text string, lang string")) == []
 
 
 def test_base_likelihood_equals_plain_python(documents, rows):
