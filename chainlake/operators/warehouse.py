@@ -196,20 +196,16 @@ def _any_null(df: DataFrame) -> Column:
     return any_null
 
 
-def _shared_value_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose value in ``cols`` is shared with another row (a pair counts 2)."""
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-
-
-def _ids_and_nulls(df: DataFrame) -> DataFrame:
-    """Two checks from one aggregation by id: rows sharing an id, and rows with a null anywhere."""
-    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.count_if(_any_null(df)).alias("nulls"))
-    both = per_id.agg(
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_id"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_value"),
+def _row_checks(df: DataFrame, keys: list[str], shared_keys: str) -> DataFrame:
+    """Three checks from one scan: rows sharing an id, rows sharing ``keys`` (a pair counts 2), and rows with a null anywhere."""
+    marked = df.select("id", *keys, _any_null(df).alias("_has_null"))
+    groups = marked.groupingSets([["id"], keys], "id", *keys).agg(
+        (F.grouping("id") == 0).alias("by_id"), F.count(F.lit(1)).alias("n"), F.count_if("_has_null").alias("nulls")
     )
-    return both.unpivot([], ["duplicate_id", "null_value"], "check_name", "violations")
+    shared = F.when(F.col("n") > 1, F.col("n"))
+    counts = {"duplicate_id": F.when(F.col("by_id"), shared), shared_keys: F.when(~F.col("by_id"), shared), "null_value": F.when(F.col("by_id"), F.col("nulls"))}
+    totals = groups.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(check) for check, n in counts.items()))
+    return totals.unpivot([], list(counts), "check_name", "violations")
 
 
 def _missing_dimension(fact: DataFrame, dim: DataFrame, fact_key: str) -> DataFrame:
@@ -233,13 +229,12 @@ def integrity_report(
         ("supplier_registry", suppliers, "duplicate_name", "name"),
         ("sku_registry", skus, "duplicate_code", "sku_code"),
     ):
-        parts += [(table, _ids_and_nulls(df)), (table, _shared_value_rows(df, [name]).withColumn("check_name", F.lit(check)))]
+        parts.append((table, _row_checks(df, [name], check)))
     for fact in FACT_TABLES:
         df = facts[fact.name]
         dim = suppliers if fact.dim_key == "supplier_id" else skus
         parts += [
-            (fact.name, _ids_and_nulls(df)),
-            (fact.name, _shared_value_rows(df, fact.keys).withColumn("check_name", F.lit("duplicate_key"))),
+            (fact.name, _row_checks(df, fact.keys, "duplicate_key")),
             (fact.name, _missing_dimension(df, dim, fact.dim_key).withColumn("check_name", F.lit("missing_dimension"))),
         ]
     rows = [

@@ -28,21 +28,17 @@ NOT_OBJECT = "not_object"
 BAD_TIMESTAMP = "bad_timestamp"
 
 _JSON = "_json"
-_CORRUPT = "_corrupt_record"
 
-# Parse options: strict JSON (no single quotes); text that is not one JSON
-# object lands in the corrupt-record field instead of the event fields.
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# Strict JSON: no single quotes, no NaN.
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A value is parsed between brackets and before this mark: it is one JSON value only if two elements are found.
+_END = "#end"
 
-def _variant_schema(fields: list[tuple[str, DataType]]) -> str:
+
+def _items_schema(fields: list[tuple[str, DataType]]) -> str:
     """Every declared field parsed as a variant, so its JSON type stays visible."""
-    return ", ".join(f"`{name}` variant" for name, _ in fields) + f", `{_CORRUPT}` string"
+    return "array<struct<" + ", ".join(f"`{name}`: variant" for name in [*(name for name, _ in fields), _END]) + ">>"
 
 
 def _field(name: str) -> Column:
@@ -67,18 +63,19 @@ def _integral_field(name: str) -> Column:
 
 
 def _one_value(text: Column) -> Column:
-    """Whether a text is exactly one JSON value: between brackets and before a marker, it must be one element."""
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>", options)
-    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == "#end"), F.lit(False))
+    """Whether a text is exactly one JSON value of any kind."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _PARSE_OPTIONS)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == _END), F.lit(False))
 
 
 def with_json(df: DataFrame, value_col: str, fields: list[tuple[str, DataType]] = EVENT_FIELDS) -> DataFrame:
     """Add the parsed value: one struct of variant fields, null unless the
     value is UTF-8 text of exactly one JSON object."""
     text = F.col(value_col).cast("string")
-    parsed = F.from_json(text, _variant_schema(_with_required(fields)), _PARSE_OPTIONS)
-    return df.withColumn(_JSON, F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & _one_value(text), parsed))
+    marked = F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]')))
+    items = F.from_json(marked, _items_schema(_with_required(fields)), _PARSE_OPTIONS)
+    whole = F.filter(F.array(items), lambda found: (F.size(found) == 2) & F.get(found, F.lit(1))[_END].isNotNull())
+    return df.withColumn(_JSON, F.get(F.get(whole, F.lit(0)), F.lit(0)))
 
 
 def _with_required(fields: list[tuple[str, DataType]]) -> list[tuple[str, DataType]]:
