@@ -45,8 +45,8 @@ def test_tables_are_read_a_fixed_number_of_times(spark):
     plans = {f: f(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
              for f in (events.daily_dashboard_kpis, warehouse.check_integrity)}
     assert plans[events.daily_dashboard_kpis].count("FileScan") == 2  # all days, and their records
-    # Two reads for the checks of each dimension; three for those of each fact, and one of its dimension.
-    assert plans[warehouse.check_integrity].count("FileScan") == 2 * 2 + 3 * 4
+    # One read for the row checks of each table; one more of each fact, and one of its dimension, for missing ids.
+    assert plans[warehouse.check_integrity].count("FileScan") == 2 + 3 * 3
 
 
 def test_aggregations_are_partial_before_the_shuffle(spark):
