@@ -36,9 +36,14 @@ OPEN_WINDOWS = 64
 # A window with less room than this is closed with padding, as shorter pieces are of no use.
 LEAST_PIECE = 16
 # A worker remembers the ids of the words it met last: of so many at least, and of twice as many at most.
-CACHED_WORDS = 400_000
+# Most words of a large corpus are rare; those that come again soon are far fewer.
+CACHED_WORDS = 150_000
 # Words tokenised at a time: the tokenizer's own result for a word takes many times the memory of its ids.
 BATCHED_WORDS = 4_000
+# Bytes of text taken at a time, as the arrays made of them take some fifty times as much.
+BLOCK_BYTES = 1 << 18
+# Sequences handed to Spark at a time.
+BATCHED_SEQUENCES = 64
 
 _LETTER = np.isin(np.arange(256), np.arange(ord("a"), ord("z") + 1))
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
@@ -186,7 +191,7 @@ def pack(documents: DataFrame, tokenizer: str, end: int, length: int = LENGTH, w
 
         def sequences() -> Iterator[list]:
             nonlocal id_type
-            for batch in blocks(batches):
+            for batch in blocks(batches, size=BLOCK_BYTES):
                 id_type = batch.column("doc_id").type
                 for document, tokens in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"), end), strict=True):
                     yield from packer.add(document, tokens)
@@ -202,7 +207,7 @@ def pack(documents: DataFrame, tokenizer: str, end: int, length: int = LENGTH, w
                 rows.append((document, start, len(tokens), total, number, offset, tokens.astype("<u4").tobytes()))
                 offset += len(tokens)
             number += 1
-            if len(rows) >= 2000:
+            if number % BATCHED_SEQUENCES == 0:
                 yield batch_of(rows)
                 rows = []
         if rows:

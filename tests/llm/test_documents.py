@@ -76,6 +76,14 @@ def test_outlines_never_rule_out_what_sets_share():
     assert neighbours.outline(np.arange(3000, dtype=np.uint64)) is None
 
 
+def test_packing_remembers_a_bounded_number_of_words():
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for start in range(0, 600_000, 20_000):
+        texts = pa.array([" ".join(np.base_repr(i, 36) for i in range(start, start + 20_000))])
+        assert len(next(tokens.encode(texts, 2))) > 20_000
+        assert len(tokens.known) + len(tokens.earlier) < 350_000
+
+
 def test_packing_is_an_exact_round_trip(documents, rows):
     from tokenizers import Tokenizer
 
