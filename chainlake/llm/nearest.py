@@ -9,8 +9,11 @@ How many leaves a query visits is calibrated: some queries are answered by brute
 visits are widened until the tree finds enough of their true neighbours. A query whose leaves hold too few
 rows visits further ones.
 
-Leaves are split into parts of bounded size, as are the queries that visit one, so that many equal vectors
-neither meet in one task nor are compared by a single one.
+Neighbouring leaves are kept together on shelves of about equal size. A query goes once to each shelf that holds
+one of its leaves, and is compared there with the rows of those leaves alone. A shelf with many equal vectors is
+split, so that they do not meet in one task. Where vectors form no clusters, a high recall needs a fixed share of all rows, and
+comparisons grow with the square of the table; what is sent between tasks grows with the table as long as a
+shelf is no longer than `SHELF_ROWS`.
 
 Defined results: vectors that are null, zero, of another length than most, or that hold null, NaN or infinite components take no
 part; equal scores go to the smaller id; with fewer candidates than asked for, all are returned; an
@@ -32,9 +35,14 @@ from .tables import stored
 SAMPLE = 20_000
 BRANCHES = 8
 LEAF_SAMPLE = 24
+# Larger samples get larger leaves instead of more than some times this number, as each walk passes most of them.
+LEAVES = 256
 CALIBRATION_QUERIES = 64
 RECALL = 0.95
-PART_ROWS = 4096
+SHELVES = 32
+SHELF_ROWS = 65_536
+# Products of queries and rows held at a time.
+PRODUCTS = 1 << 20
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -47,6 +55,7 @@ class ClusterTree:
         self.longest = longest
         vectors = self._lifted(vectors)
         self.rng = np.random.default_rng(seed)
+        self.full = max(LEAF_SAMPLE, len(vectors) // LEAVES)
         self.children: list[np.ndarray | None] = []
         self.centres: list[np.ndarray] = []
         self.leaf: list[int] = []
@@ -65,7 +74,7 @@ class ClusterTree:
         self.children.append(None)
         self.centres.append(centre)
         self.leaf.append(-1)
-        parts = self._cluster(rows) if len(rows) > LEAF_SAMPLE else []
+        parts = self._cluster(rows) if len(rows) > self.full else []
         if len(parts) > 1:
             self.children[node] = np.array([self._grow(p, p.mean(axis=0)) for p in parts])
         else:
@@ -113,21 +122,39 @@ def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best rows for each query, scored in double precision in the same order of summation for all."""
+    """The k best rows for each query, scored in double precision in the same order of summation for all.
+
+    If the rows have a leaf, a query is compared with those in its `leaves` only."""
+    if "leaf" in rows:
+        rows = rows.sort_values("leaf")
+        leaves, first = np.unique(rows["leaf"], return_index=True)
+        slices = list(zip(first, [*first[1:], len(rows)], strict=True))
     ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"]).astype(np.float64)
-    out = []
-    for start in range(0, len(queries), 256):
-        some = queries.iloc[start : start + 256]
-        wanted = np.stack(some["embedding"]).astype(np.float64)
-        rough = wanted @ vectors.T
-        for name, query, near in zip(some["query_id"], wanted, rough, strict=True):
-            near[ids == name] = -np.inf
-            keep = min(k, len(near))
-            least = np.partition(near, len(near) - keep)[len(near) - keep]
-            at = np.flatnonzero((near >= least - 1e-9 * (1 + abs(least))) & (near > -np.inf)) if least > -np.inf else np.flatnonzero(near > -np.inf)
-            score = (vectors[at] * query).sum(axis=1)
-            order = np.lexsort((ids[at], -score))[:k]
-            out.append(pd.DataFrame({"query_id": name, "vec_id": ids[at][order], "score": score[order]}))
+    keep, size, out = min(k, len(ids)), max(1, PRODUCTS // len(ids)), []
+    for start in range(0, len(queries), size):
+        some = queries.iloc[start : start + size]
+        names, wanted = some["query_id"].to_numpy(), np.stack(some["embedding"]).astype(np.float64)
+        if "leaf" in rows:
+            rough = np.full((len(some), len(ids)), -np.inf)
+            lengths = some["leaves"].map(len).to_numpy()
+            visits = np.zeros((len(leaves), len(some)), bool)
+            asked = np.concatenate(some["leaves"].to_list())
+            at = np.minimum(np.searchsorted(leaves, asked), len(leaves) - 1)
+            here = leaves[at] == asked
+            visits[at[here], np.repeat(np.arange(len(some)), lengths)[here]] = True
+            for (a, b), visitors in zip(slices, visits, strict=True):
+                rough[visitors, a:b] = wanted[visitors] @ vectors[a:b].T
+        else:
+            rough = wanted @ vectors.T
+        rough[names[:, None] == ids] = -np.inf
+        least = np.partition(rough, len(ids) - keep, axis=1)[:, len(ids) - keep]
+        query, row = np.nonzero((rough >= (least - 1e-9 * (1 + abs(least)))[:, None]) & (rough > -np.inf))
+        # Equal vectors can make these many.
+        score = [(vectors[row[i : i + 8192]] * wanted[query[i : i + 8192]]).sum(axis=1) for i in range(0, len(row), 8192)]
+        score = np.concatenate([np.zeros(0), *score])
+        order = np.lexsort((ids[row], -score, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]  # `query` ascends already
+        out.append(pd.DataFrame({"query_id": names[query[order]], "vec_id": ids[row[order]], "score": score[order]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
@@ -148,27 +175,39 @@ def by_brute_force(queries: pd.DataFrame, rows: DataFrame, k: int) -> DataFrame:
     return ranked_best(rows.select("vec_id", "embedding").mapInPandas(compared, FOUND), k)
 
 
+def shelves(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For leaves that hold so many rows, the shelf of each, and into how many parts each shelf is split."""
+    size = min(SHELF_ROWS, max(1, -(-int(rows.sum()) // SHELVES)))
+    shelf = np.unique((np.cumsum(rows) - rows) // size, return_inverse=True)[1]
+    held = np.bincount(shelf, weights=rows).astype(np.int64)
+    return shelf, np.maximum(1, held // size)
+
+
 def search(queries: DataFrame, placed: DataFrame, tree: ClusterTree, leaves: int, k: int) -> DataFrame:
     """The k best of `placed` (vec_id, embedding, leaf) for queries (query_id, embedding), visiting so many leaves each."""
+    spark = queries.sparkSession
+    shelf, parts = shelves(tree.rows)
+    crowds = max(1, -(-queries.count() // SHELF_ROWS))
 
     def walked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for name, vector in zip(batch["query_id"], batch["embedding"], strict=True):
-                found = shared.value.visit(np.asarray(vector, float), leaves, k + 1)  # one may be the query itself
-                yield pd.DataFrame({"query_id": name, "embedding": [vector] * len(found), "leaf": found})
-
-    shared = queries.sparkSession.sparkContext.broadcast(tree)
-    visits = queries.select("query_id", "embedding").mapInPandas(walked, "query_id long, embedding array<float>, leaf long")
-    spread = lambda name, parts: F.pmod(F.xxhash64(name), parts).cast("int")
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    asked = stored(visits, "visits")
-    crowds = asked.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("crowds"))
-    plan = sizes.join(crowds, "leaf")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    left = asked.join(plan, "leaf").withColumn("crowd", spread("query_id", F.col("crowds"))).withColumn("part", every("parts"))
-    right = placed.join(plan, "leaf").withColumn("part", spread("vec_id", F.col("parts"))).withColumn("crowd", every("crowds"))
-    keys = ["leaf", "part", "crowd"]
-    both = left.select(*keys, "query_id", "embedding").groupBy(keys).cogroup(right.select(*keys, "vec_id", "embedding").groupBy(keys))
+                visited = np.sort(shared.value.visit(np.asarray(vector, float), leaves, k + 1))  # one may be the query itself
+                on, first = np.unique(shelf[visited], return_index=True)
+                found += [(name, vector, int(s), some) for s, some in zip(on, np.split(visited, first[1:]), strict=True)]
+            yield pd.DataFrame(found, columns=["query_id", "embedding", "shelf", "leaves"])
+
+    shared = spark.sparkContext.broadcast(tree)
+    spread = lambda name, n: F.pmod(F.xxhash64(name), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n.cast("int") - 1))
+    plan = spark.createDataFrame([(i, int(s), int(parts[s])) for i, s in enumerate(shelf)], "leaf long, shelf int, parts int")
+    split = F.broadcast(plan.select("shelf", "parts").distinct())
+    visits = queries.select("query_id", "embedding").mapInPandas(walked, "query_id long, embedding array<float>, shelf int, leaves array<int>")
+    left = visits.join(split, "shelf").withColumn("crowd", spread("query_id", F.lit(crowds))).withColumn("part", every(F.col("parts")))
+    right = placed.join(F.broadcast(plan), "leaf").withColumn("part", spread("vec_id", F.col("parts"))).withColumn("crowd", every(F.lit(crowds)))
+    keys = ["shelf", "part", "crowd"]
+    both = left.select(*keys, "query_id", "embedding", "leaves").groupBy(keys).cogroup(right.select(*keys, "vec_id", "embedding", "leaf").groupBy(keys))
     found = both.applyInPandas(lambda q, r: best(q, r, k) if len(q) and len(r) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}), FOUND)
     return ranked_best(found, k)
 

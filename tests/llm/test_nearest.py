@@ -59,3 +59,22 @@ def test_a_walk_goes_on_until_its_leaves_hold_enough_rows(clustered):
     for query in rows[::100]:
         assert tree.rows[tree.visit(query, 1, 200)].sum() >= 200
     assert len(tree.visit(rows[0], 1, 10**9)) == tree.leaves
+
+
+def test_a_tree_of_more_rows_has_larger_leaves_not_more():
+    rows = np.random.default_rng(2).normal(size=(16_000, 8))
+    few, many = nearest.ClusterTree(rows[:4000], 9.0), nearest.ClusterTree(rows, 9.0)
+    assert many.leaves < 1.5 * few.leaves
+
+
+def test_split_shelves_and_crowds_give_the_same_neighbours(spark, clustered, monkeypatch):
+    """A third of the rows are copies of the longest vector, so that their shelf is split."""
+    longest = max(clustered.values(), key=np.linalg.norm)
+    same = {i: longest if i % 3 == 0 else v for i, v in clustered.items()}
+    vectors = spark.createDataFrame([(i, v.tolist(), "") for i, v in same.items()], SCHEMA).repartition(4)
+    found = lambda: sorted(map(tuple, nearest.nearest(vectors, F.col("vec_id") % 20 == 0).collect()))
+    whole = found()
+    assert len(whole) == 150 * 20
+    assert [r[2] for r in whole if r[0] == 60] == [i for i in range(0, 63, 3) if i != 60]
+    monkeypatch.setattr(nearest, "SHELF_ROWS", 70)
+    assert found() == whole
