@@ -46,11 +46,13 @@ def kafka_messages(
     return reader.load()
 
 
-def landing_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 10) -> DataFrame:
+def landing_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 200) -> DataFrame:
     """JSONL files dropped into ``folder`` as a stream of raw lines.
 
     The file source records processed files in the checkpoint, so each file
     is read once across restarts; ``max_files_per_trigger`` bounds a batch.
+    Every batch has fixed costs of about a second (offsets, commits, listing),
+    so a bound of few small files would leave a stream behind its input.
     """
     return (
         spark.readStream.format("text")

@@ -115,6 +115,16 @@ def test_landing_folder_processes_each_file_once(spark, tmp_path, rows):
     assert [r.reason for r in spark.read.parquet(f"{out}/rejects").collect()] == ["not_object"]
 
 
+def test_a_batch_takes_many_small_files(spark, tmp_path, rows):
+    landing, out = tmp_path / "landing", str(tmp_path)
+    landing.mkdir()
+    for k in range(40):
+        (landing / f"part-{k:04d}.jsonl").write_bytes((rows[0][1] or b"{}") + b"\n")
+    streams = landing_to_bronze(landing_lines(spark, str(landing)), f"{out}/bronze", f"{out}/rejects", f"{out}/ck", ONCE)
+    drain(streams)
+    assert [[p.numInputRows for p in s.recentProgress if p.numInputRows] for s in streams] == [[40], [40]]
+
+
 def test_compaction_keeps_records_and_folds_copies(spark, tmp_path, rows):
     topic = str(tmp_path / "topic")
     store = EventStore(spark, str(tmp_path / "store")).create()
